@@ -1,0 +1,24 @@
+"""Broadcast only what is proven small.
+
+Lookup tables (editions, crosswalk, register, holidays, dimensions) are small
+by nature, but their size is still checked before Spark is told to ship them
+to every executor. Above the bound the join falls back to a shuffle join that
+AQE may still convert at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    the table turns out to be large.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
