@@ -1,0 +1,75 @@
+"""Compare a Spark result with a reference SQL statement run on DuckDB."""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duck(base: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(base, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return float(v)
+    if hasattr(v, "as_integer_ratio") and not isinstance(v, float):
+        return float(v)
+    return v
+
+
+def _key(row):
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, ""))
+        elif isinstance(v, float):
+            out.append((1, "nan" if math.isnan(v) else f"{round(v, 3):.3f}"))
+        else:
+            out.append((2, str(v)))
+    return tuple(out)
+
+
+def rows_equal(a, b) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
+def diff(spark_rows, sql_rows, limit: int = 5) -> list[str]:
+    left = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
+    right = sorted((tuple(_norm(v) for v in r) for r in sql_rows), key=_key)
+    problems = []
+    if len(left) != len(right):
+        problems.append(f"row count {len(left)} != {len(right)}")
+    for x, y in zip(left, right):
+        if len(x) != len(y) or not all(rows_equal(p, q) for p, q in zip(x, y)):
+            problems.append(f"{x} != {y}")
+            if len(problems) >= limit:
+                break
+    return problems
+
+
+def check(df, sql: str, base: str) -> None:
+    cols = df.columns
+    spark_rows = [tuple(r) for r in df.collect()]
+    con = duck(base)
+    rel = con.sql(sql)
+    assert [c.lower() for c in rel.columns] == [c.lower() for c in cols], (rel.columns, cols)
+    problems = diff(spark_rows, rel.fetchall())
+    assert not problems, "\n".join(problems)
