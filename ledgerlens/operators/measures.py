@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 from ..functions import dates as D
 from . import rules as R
 
-IS_AC = F.col("scenario") == "AC"
-IS_FC = F.col("scenario") == "FC"
+def is_ac() -> Column:
+    return F.col("scenario") == "AC"
+
+
+def is_fc() -> Column:
+    return F.col("scenario") == "FC"
 
 
 def dated(ledger: DataFrame) -> DataFrame:
@@ -79,11 +83,11 @@ def spine_year_grid(rows: DataFrame, basis: str = "FY", completed_before: _dt.da
 
 def by_year(rows: DataFrame, basis: str = "FY") -> DataFrame:
     """AC, FC, total and PY sums per account and year label, in one aggregate."""
-    ac_py = rows.where(IS_AC).select(
+    ac_py = rows.where(is_ac()).select(
         "account", F.lit("py").alias("kind"), D.prior_year_date(F.col("period")).alias("period"), "value")
     spine_end = F.make_date(rows.agg(F.max(F.year("period"))).scalar(), F.lit(12), F.lit(31))
     ac_py = ac_py.where(F.col("period") <= spine_end)
-    own = rows.select("account", F.when(IS_AC, "ac").when(IS_FC, "fc").otherwise("other").alias("kind"),
+    own = rows.select("account", F.when(is_ac(), "ac").when(is_fc(), "fc").otherwise("other").alias("kind"),
                       "period", "value")
     both = own.unionByName(ac_py).withColumn("year", D.year_label(F.col("period"), basis))
     k = F.col("kind")
@@ -140,7 +144,7 @@ def year_basis(ledger: DataFrame, basis: str | None = "CY") -> DataFrame:
     grid = grid.select("account", "m", D.year_label(F.col("m"), b).alias("year"),
                        D.month_short(F.col("m")).alias("month"), D.month_sort(F.col("m"), b).cast("long").alias("month_sort"))
     sums = rows.groupBy("account", F.trunc("period", "month").alias("m")).agg(
-        csum(IS_AC).alias("ac"), csum(IS_FC).alias("fc"))
+        csum(is_ac()).alias("ac"), csum(is_fc()).alias("fc"))
     return grid.join(sums, ["account", "m"], "left").select("account", "year", "month", "month_sort", "ac", "fc")
 
 
@@ -149,9 +153,9 @@ def selected_year_sums(rows: DataFrame, year: str, elapsed_until: Column | None
     """AC, PY and FC of one selected year per ``by`` group, in one aggregate over all rows."""
     by = by or ["account"]
     py_date = D.prior_year_date(F.col("period"))
-    ac = IS_AC & in_year(F.col("period"), year)
-    fc = IS_FC & in_year(F.col("period"), year)
-    py = IS_AC & in_year(py_date, year)
+    ac = is_ac() & in_year(F.col("period"), year)
+    fc = is_fc() & in_year(F.col("period"), year)
+    py = is_ac() & in_year(py_date, year)
     if elapsed_until is not None:
         fc = fc & (F.col("period") <= elapsed_until)
         py = py & (py_date <= elapsed_until)
@@ -170,7 +174,7 @@ def monthly_trend(ledger: DataFrame, year: str = R.DEFAULT_YEAR, basis: str = "F
     grid = accounts(rows).select("account", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_sort"))
     grid = grid.withColumn("m", F.add_months(F.lit(first), F.col("month_sort") - 1))
     sums = rows.where(in_year(F.col("period"), year)).groupBy(
-        "account", F.trunc("period", "month").alias("m")).agg(csum(IS_AC).alias("ac"), csum(IS_FC).alias("fc"))
+        "account", F.trunc("period", "month").alias("m")).agg(csum(is_ac()).alias("ac"), csum(is_fc()).alias("fc"))
     return grid.join(sums, ["account", "m"], "left").select(
         "account", D.month_short(F.col("m")).alias("month"), F.col("month_sort").cast("long"), "ac", "fc")
 
@@ -205,7 +209,7 @@ def kpi_variance(ledger: DataFrame, year: str = R.DEFAULT_YEAR, elapsed_only: bo
 
 def actuals_span(ledger: DataFrame) -> DataFrame:
     """'Actuals: Jul 2015 - Jun 2024' per account, over AC rows with a period."""
-    ac = IS_AC & F.col("period").isNotNull()
+    ac = is_ac() & F.col("period").isNotNull()
     agg = ledger.groupBy("account").agg(F.min(F.when(ac, F.col("period"))).alias("first"),
                                          F.max(F.when(ac, F.col("period"))).alias("last"))
     first = F.coalesce(F.date_format("first", "MMM yyyy"), F.lit(""))
