@@ -12,7 +12,7 @@ from ..functions.dates import to_date_value
 from ..operators import calendar as CAL
 from ..operators import rules as R
 from ..sources.tables import read_source
-from .ledger_jobs import typed_ledger
+from .ledger_jobs import CSV_LEDGER_LOAD_SQL, typed_ledger
 
 
 def spine(spark: SparkSession, base: str) -> DataFrame:
@@ -125,3 +125,149 @@ def has_actuals(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF) -> DataFr
     ledger = typed_ledger(spark, base)
     dates = CAL.reporting_dates(CAL.date_spine(ledger, "period"), to_date_value(as_of))
     return CAL.with_has_actuals(dates, ledger)
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same calendars in plain SQL over the typed export, for the tests (DuckDB
+# dialect). Defaults: as of 2024-06-20, July fiscal start, weekday base 0.
+
+
+SPINE_CTE = """
+typed AS ({typed}),
+bounds AS (SELECT min(year(period)) AS lo, max(year(period)) AS hi FROM typed WHERE period IS NOT NULL),
+spine AS (
+  SELECT CAST(g.d AS DATE) AS date
+  FROM bounds, generate_series(make_date(bounds.lo, 1, 1), make_date(bounds.hi, 12, 31), INTERVAL 1 DAY) AS g(d)
+  WHERE bounds.lo IS NOT NULL),
+p AS (SELECT DATE '2024-06-20' AS t)
+""".format(typed=CSV_LEDGER_LOAD_SQL)
+
+DATE_SPINE_SQL = "WITH " + SPINE_CTE + "SELECT date FROM spine"
+
+CALENDAR_YEAR_QUARTER_SQL = "WITH " + SPINE_CTE + """
+SELECT date, year(date) AS year, year(date) - year(t) AS year_offset, year(date) < year(t) AS year_completed,
+  quarter(date) AS quarter_number, 'Q' || quarter(date) AS quarter,
+  CAST(date_trunc('quarter', date) AS DATE) AS quarter_start,
+  CAST(date_trunc('quarter', date) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS quarter_end,
+  'Q' || quarter(date) || ' ' || year(date) AS quarter_year,
+  year(date) * 10 + quarter(date) AS quarter_key,
+  (4 * year(date) + quarter(date)) - (4 * year(t) + quarter(t)) AS quarter_offset,
+  CAST(date_trunc('quarter', date) AS DATE) < CAST(date_trunc('quarter', t) AS DATE) AS quarter_completed
+FROM spine, p
+"""
+
+CALENDAR_MONTH_SQL = "WITH " + SPINE_CTE + """
+SELECT date, month(date) AS month, CAST(date_trunc('month', date) AS DATE) AS month_start,
+  last_day(date) AS month_end, strftime(date, '%b %Y') AS month_year,
+  year(date) * 100 + month(date) AS month_key,
+  (12 * year(date) + month(date)) - (12 * year(t) + month(t)) AS month_offset,
+  last_day(date) < last_day(t) AS month_completed,
+  strftime(date, '%B') AS month_name, strftime(date, '%b') AS month_short,
+  left(strftime(date, '%B'), 1) || repeat(chr(8203), month(date)) AS month_initial,
+  day(date) AS day_of_month
+FROM spine, p
+"""
+
+CALENDAR_ISO_WEEK_SQL = "WITH " + SPINE_CTE + """
+SELECT date, week(date) AS week_number,
+  CAST(date - CAST(isodow(date) - 1 AS INTEGER) AS DATE) AS week_start,
+  CAST(date + CAST(7 - isodow(date) AS INTEGER) AS DATE) AS week_end,
+  'W' || lpad(CAST(week(date) AS VARCHAR), 2, '0') || ' ' || isoyear(date) AS week_year,
+  isoyear(date) * 100 + week(date) AS week_key,
+  ((date - CAST(isodow(date) - 1 AS INTEGER)) - (t - CAST(isodow(t) - 1 AS INTEGER))) // 7 AS week_offset,
+  (date + CAST(7 - isodow(date) AS INTEGER)) < (t + CAST(7 - isodow(t) AS INTEGER)) AS week_completed
+FROM spine, p
+"""
+
+CALENDAR_DAY_SQL = "WITH " + SPINE_CTE + """
+SELECT date, isodow(date) - 1 AS weekday_number, strftime(date, '%A') AS weekday_name,
+  left(strftime(date, '%A'), 1) || repeat(chr(8203), isodow(date) - 1) AS weekday_initial,
+  CAST(strftime(date, '%Y%m%d') AS BIGINT) AS date_key,
+  date - t AS day_offset, date > t AS after_today
+FROM spine, p
+"""
+
+BUSINESS_DAYS_SQL = "WITH " + SPINE_CTE + """
+SELECT date, isodow(date) <= 5 AS is_weekday,
+  date IN (SELECT holiday FROM holidays WHERE holiday IS NOT NULL) AS is_holiday,
+  isodow(date) <= 5 AND date NOT IN (SELECT holiday FROM holidays WHERE holiday IS NOT NULL) AS is_business_day,
+  CASE WHEN date IN (SELECT holiday FROM holidays WHERE holiday IS NOT NULL) THEN 'Holiday'
+       WHEN isodow(date) > 5 THEN 'Weekend' ELSE 'Weekday' END AS day_type
+FROM spine
+"""
+
+CALENDAR_ISO_YEAR_QUARTER_SQL = "WITH " + SPINE_CTE + """,
+x AS (SELECT date, isoyear(date) AS iy, CASE WHEN week(date) <= 13 THEN 1 WHEN week(date) <= 26 THEN 2
+                                            WHEN week(date) <= 39 THEN 3 ELSE 4 END AS iq,
+             isoyear(t) AS ty, CASE WHEN week(t) <= 13 THEN 1 WHEN week(t) <= 26 THEN 2
+                                    WHEN week(t) <= 39 THEN 3 ELSE 4 END AS tq
+      FROM spine, p)
+SELECT date, iy AS iso_year, iq AS iso_quarter_number, 'Q' || iq AS iso_quarter,
+  'Q' || iq || ' ' || iy AS iso_quarter_year, iy * 10 + iq AS iso_quarter_key,
+  iy - ty AS iso_year_offset, (4 * iy + iq) - (4 * ty + tq) AS iso_quarter_offset
+FROM x
+"""
+
+_FISCAL_CTE = """,
+f AS (SELECT date, year(date) + CASE WHEN month(date) >= 7 THEN 1 ELSE 0 END AS fy,
+             (month(date) + 5) % 12 + 1 AS fp, t,
+             year(t) + CASE WHEN month(t) >= 7 THEN 1 ELSE 0 END AS tfy,
+             (month(t) + 5) % 12 + 1 AS tfp
+      FROM spine, p),
+g AS (SELECT *, (fp + 2) // 3 AS fq, (tfp + 2) // 3 AS tfq,
+             make_date(fy - 1, 7, 1) AS fstart, make_date(tfy - 1, 7, 1) AS tstart FROM f),
+w AS (SELECT *,
+        ((date - CAST(isodow(date) - 1 AS INTEGER)) - (fstart - CAST(isodow(fstart) - 1 AS INTEGER))) // 7 + 1 AS fw,
+        ((t - CAST(isodow(t) - 1 AS INTEGER)) - (tstart - CAST(isodow(tstart) - 1 AS INTEGER))) // 7 + 1 AS tfw
+      FROM g)
+"""
+
+FISCAL_PERIODS_SQL = "WITH " + SPINE_CTE + _FISCAL_CTE + """
+SELECT date, 'FY' || fy AS fiscal_year, fy - tfy AS fiscal_year_offset, fy < tfy AS fiscal_year_completed,
+  fp AS fiscal_period_number, 'FP' || lpad(CAST(fp AS VARCHAR), 2, '0') || ' ' || fy AS fiscal_period,
+  fy * 100 + fp AS fiscal_period_key, 'FQ' || fq || ' ' || fy AS fiscal_quarter, fy * 10 + fq AS fiscal_quarter_key
+FROM w
+"""
+
+FISCAL_WEEKS_SQL = "WITH " + SPINE_CTE + _FISCAL_CTE + """
+SELECT date, fw AS fiscal_week_number, 'FW' || lpad(CAST(fw AS VARCHAR), 2, '0') || ' ' || fy AS fiscal_week,
+  fy * 100 + fw AS fiscal_week_key
+FROM w
+"""
+
+CURRENT_PERIOD_FLAGS_SQL = "WITH " + SPINE_CTE + _FISCAL_CTE + """
+SELECT date, fy = tfy AS is_current_fy, fy = tfy AND fq = tfq AS is_current_fq,
+  fy = tfy AND fp = tfp AS is_current_fp, fy = tfy AND fw = tfw AS is_current_fw
+FROM w
+"""
+
+PRIOR_YTD_FLAG_SQL = "WITH " + SPINE_CTE + """
+SELECT date, year(date) = year(t) - 1 AND dayofyear(date) <= dayofyear(t) AS is_pytd FROM spine, p
+"""
+
+PRIOR_FISCAL_YTD_FLAG_SQL = "WITH " + SPINE_CTE + _FISCAL_CTE + """
+SELECT date, fy = tfy - 1 AND (date - fstart) <= (t - tstart) AS is_pfytd FROM w
+"""
+
+NETWORK_DAYS_SQL = "WITH " + SPINE_CTE + """
+SELECT date, sum(CASE WHEN isodow(date) <= 5 AND date NOT IN (SELECT holiday FROM holidays WHERE holiday IS NOT NULL)
+                      THEN 1 ELSE 0 END) OVER (ORDER BY date) AS network_days
+FROM spine
+"""
+
+REPORTING_DATES_SQL = "WITH " + SPINE_CTE + _FISCAL_CTE + """
+SELECT date, year(date) AS cy_sort, 'CY' || year(date) AS cy, year(date) - year(t) AS cy_offset,
+  year(date) < year(t) AS cy_completed, fy AS fy_sort, 'FY' || fy AS fy, fy - tfy AS fy_offset,
+  fy < tfy AS fy_completed, month(date) AS month_cy_sort, strftime(date, '%b') AS month_cy,
+  fp AS month_fy_sort, strftime(date, '%b') AS month_fy
+FROM w
+"""
+
+HAS_ACTUALS_SQL = "WITH " + SPINE_CTE + _FISCAL_CTE + """,
+m AS (SELECT max(period) AS last_ac FROM typed WHERE scenario = 'AC' AND period IS NOT NULL)
+SELECT date, year(date) AS cy_sort, 'CY' || year(date) AS cy, year(date) - year(t) AS cy_offset,
+  year(date) < year(t) AS cy_completed, fy AS fy_sort, 'FY' || fy AS fy, fy - tfy AS fy_offset,
+  fy < tfy AS fy_completed, month(date) AS month_cy_sort, strftime(date, '%b') AS month_cy,
+  fp AS month_fy_sort, strftime(date, '%b') AS month_fy, coalesce(date <= m.last_ac, false) AS has_actuals
+FROM w, m
+"""

@@ -15,6 +15,7 @@ from ..operators import measures as M
 from ..operators import rules as R
 from ..operators import star as ST
 from ..sources.tables import read_source
+from .ledger_jobs import CSV_LEDGER_LOAD_SQL as _TYPED
 from .ledger_jobs import typed_ledger
 
 
@@ -118,3 +119,195 @@ def refresh_audit(spark: SparkSession, base: str, instant: str = "2024-06-20T12:
     from ..sources.tables import table_path
 
     return refresh_stamp(read_ledger_text(spark, table_path(base, "ledger_export")), instant, zone)
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same reports in plain SQL (DuckDB dialect) over the typed export, for the
+# tests: FILTER clauses and GROUPING SETS instead of the DataFrame plans.
+# Defaults: FY2024, as of 2024-06-20, July fiscal start.
+
+
+_ROWS = """typed AS ({typed}),
+r AS (SELECT *, year(period) + CASE WHEN month(period) >= 7 THEN 1 ELSE 0 END AS fyn,
+             CAST(period + INTERVAL 12 MONTH AS DATE) AS py_date
+      FROM typed WHERE period IS NOT NULL),
+b AS (SELECT min(year(period)) AS lo, max(year(period)) AS hi FROM r),
+acc AS (SELECT DISTINCT account FROM r)""".format(typed=_TYPED)
+
+_FY_GRID = """,
+grid AS (SELECT acc.account, t.y AS fyn FROM acc, b, range(b.lo, b.hi + 2) AS t(y)),
+s AS (SELECT account, fyn, sum(value) AS total_value,
+             sum(value) FILTER (WHERE scenario = 'AC') AS ac, sum(value) FILTER (WHERE scenario = 'FC') AS fc
+      FROM r GROUP BY account, fyn),
+py AS (SELECT account, year(py_date) + CASE WHEN month(py_date) >= 7 THEN 1 ELSE 0 END AS fyn, sum(value) AS py
+       FROM r, b WHERE scenario = 'AC' AND py_date <= make_date(b.hi, 12, 31) GROUP BY ALL)
+"""
+
+TOTAL_VALUE_SQL = "WITH " + _ROWS + _FY_GRID + """
+SELECT grid.account, 'FY' || grid.fyn AS fy, s.total_value FROM grid LEFT JOIN s USING (account, fyn)
+"""
+
+ACTUAL_VS_FORECAST_SQL = "WITH " + _ROWS + _FY_GRID + """
+SELECT grid.account, 'FY' || grid.fyn AS fy, s.ac, s.fc FROM grid LEFT JOIN s USING (account, fyn)
+"""
+
+PRIOR_YEAR_SQL = "WITH " + _ROWS + _FY_GRID + """
+SELECT grid.account, 'FY' || grid.fyn AS fy, py.py FROM grid LEFT JOIN py USING (account, fyn)
+"""
+
+COMPLETED_YEARS_SQL = "WITH " + _ROWS + _FY_GRID + """
+SELECT grid.account, 'FY' || grid.fyn AS fy,
+  CASE WHEN grid.fyn < 2024 THEN s.ac END AS ac_completed, CASE WHEN grid.fyn < 2024 THEN s.fc END AS fc_completed
+FROM grid LEFT JOIN s USING (account, fyn)
+"""
+
+PREVIOUS_YEARS_SQL = "WITH " + _ROWS + _FY_GRID + """
+SELECT grid.account, 'FY' || grid.fyn AS year, s.ac, s.fc
+FROM grid LEFT JOIN s USING (account, fyn) WHERE grid.fyn < 2024
+"""
+
+YEAR_BASIS_SQL = "WITH " + _ROWS + """,
+months AS (SELECT CAST(g.m AS DATE) AS m FROM b,
+           generate_series(make_date(b.lo, 1, 1), make_date(b.hi, 12, 1), INTERVAL 1 MONTH) AS g(m)),
+s AS (SELECT account, CAST(date_trunc('month', period) AS DATE) AS m,
+             sum(value) FILTER (WHERE scenario = 'AC') AS ac, sum(value) FILTER (WHERE scenario = 'FC') AS fc
+      FROM r GROUP BY ALL)
+SELECT acc.account, 'CY' || year(months.m) AS year, strftime(months.m, '%b') AS month, month(months.m) AS month_sort,
+  s.ac, s.fc
+FROM acc CROSS JOIN months LEFT JOIN s ON s.account = acc.account AND s.m = months.m
+"""
+
+_SELECTED = """,
+sel AS (SELECT account,
+          sum(value) FILTER (WHERE scenario = 'AC' AND period >= DATE '2023-07-01' AND period < DATE '2024-07-01') AS ac,
+          sum(value) FILTER (WHERE scenario = 'AC' AND py_date >= DATE '2023-07-01' AND py_date < DATE '2024-07-01') AS py,
+          sum(value) FILTER (WHERE scenario = 'FC' AND period >= DATE '2023-07-01' AND period < DATE '2024-07-01') AS fc
+        FROM r GROUP BY account)
+"""
+
+KPI_OVERVIEW_SQL = "WITH " + _ROWS + _SELECTED + """
+SELECT account, 'FY2024' AS year, ac, py, fc FROM sel
+"""
+
+KPI_VARIANCE_SQL = "WITH " + _ROWS + _SELECTED + """
+SELECT account, ac, fc, py, ac - fc AS ac_minus_fc,
+  CASE WHEN fc <> 0 THEN (ac - fc) / abs(fc) END AS ac_vs_fc,
+  ac - py AS ac_minus_py, CASE WHEN py <> 0 THEN (ac - py) / abs(py) END AS ac_vs_py
+FROM sel
+"""
+
+MONTHLY_TREND_SQL = "WITH " + _ROWS + """,
+months AS (SELECT i AS month_sort, CAST(DATE '2023-07-01' + to_months(CAST(i - 1 AS INTEGER)) AS DATE) AS m
+           FROM range(1, 13) AS t(i)),
+s AS (SELECT account, CAST(date_trunc('month', period) AS DATE) AS m,
+             sum(value) FILTER (WHERE scenario = 'AC') AS ac, sum(value) FILTER (WHERE scenario = 'FC') AS fc
+      FROM r GROUP BY ALL)
+SELECT acc.account, strftime(months.m, '%b') AS month, months.month_sort, s.ac, s.fc
+FROM acc CROSS JOIN months LEFT JOIN s ON s.account = acc.account AND s.m = months.m
+"""
+
+COMPONENT_DRILLDOWN_SQL = "WITH " + _ROWS + """
+SELECT CASE grouping(account, series_group, series) WHEN 0 THEN 'series' WHEN 1 THEN 'group' ELSE 'account' END
+         AS level,
+  account, series_group, series,
+  sum(value) FILTER (WHERE scenario = 'AC' AND py_date >= DATE '2023-07-01' AND py_date < DATE '2024-07-01') AS py,
+  sum(value) FILTER (WHERE scenario = 'AC' AND period >= DATE '2023-07-01' AND period < DATE '2024-07-01') AS ac,
+  sum(value) FILTER (WHERE scenario = 'FC' AND period >= DATE '2023-07-01' AND period < DATE '2024-07-01') AS fc
+FROM r
+GROUP BY GROUPING SETS ((account), (account, series_group), (account, series_group, series))
+"""
+
+ACTUALS_SPAN_SQL = "WITH typed AS ({typed})".format(typed=_TYPED) + """
+SELECT account, 'Actuals: ' || coalesce(strftime(min(period) FILTER (WHERE scenario = 'AC'), '%b %Y'), '')
+  || ' - ' || coalesce(strftime(max(period) FILTER (WHERE scenario = 'AC'), '%b %Y'), '') AS caption
+FROM typed GROUP BY account
+"""
+
+_SORT_LISTS = """,
+ao(label, pos) AS (VALUES ('Waste Generation', 1), ('Fee and Tax', 2), ('Metro Tonnage', 3), ('Metro Loads', 4),
+                          ('Wet Allocation', 5), ('Com Enhancement', 6)),
+go(label, pos) AS (VALUES ('Wet', 1), ('Dry', 2), ('Central', 3), ('South', 4), ('Metro', 5), ('Private', 6)),
+so_all AS (
+  SELECT * FROM (VALUES ('Central', 1), ('South', 2), ('Metro', 3), ('Private', 4), ('MSW', 5),
+                        ('Res Organics', 6), ('Com Organics', 7), ('Clean wood', 8), ('Yard debris', 9),
+                        ('Staffed', 10), ('Automated', 11), ('Minimum', 12)) AS v(label, pos)
+  UNION ALL SELECT series_label, 12 + row_number() OVER (ORDER BY series_id) FROM facility_register
+  UNION ALL SELECT 'Special', 13 + count(*) FROM facility_register),
+so AS (SELECT label, min(pos) AS pos FROM so_all GROUP BY label)
+"""
+
+_KEYED_DIM = """,
+dim AS (SELECT DISTINCT series_id, account, series_group, series FROM typed),
+keyed AS (
+  SELECT dim.*, coalesce(ao.pos, 99) AS account_sort, coalesce(go.pos, 99) AS group_sort,
+         coalesce(so.pos, 99) AS series_sort
+  FROM dim LEFT JOIN ao ON dim.account = ao.label LEFT JOIN go ON dim.series_group = go.label
+           LEFT JOIN so ON dim.series = so.label)
+"""
+
+_ORDER_TABLES = _SORT_LISTS + _KEYED_DIM
+
+SERIES_DIMENSION_SQL = "WITH typed AS ({typed})".format(typed=_TYPED) + _ORDER_TABLES + """
+SELECT series_id, account, series_group, series, account_sort, group_sort, series_sort FROM keyed
+"""
+
+DIMENSION_KEY_CHECK_SQL = "WITH typed AS ({typed})".format(typed=_TYPED) + """,
+dim AS (SELECT DISTINCT series_id, account, series_group, series FROM typed)
+SELECT series_id, count(*) AS label_sets FROM dim GROUP BY series_id HAVING series_id IS NULL OR count(*) > 1
+"""
+
+ACTUALS_EXIST_SQL = "WITH typed AS ({typed})".format(typed=_TYPED) + """
+SELECT series_id, account, series_group, series,
+  CAST(max(CASE WHEN scenario = 'AC' THEN 1 ELSE 0 END) AS INTEGER) AS actuals_exist
+FROM typed GROUP BY series_id, account, series_group, series
+"""
+
+STAR_JOIN_SQL = "WITH typed AS ({typed})".format(typed=_TYPED) + _ORDER_TABLES + """,
+single AS (SELECT * FROM keyed WHERE series_id IN (
+             SELECT series_id FROM keyed WHERE series_id IS NOT NULL GROUP BY series_id HAVING count(*) = 1))
+SELECT t.scenario, t.period, t.series_id, t.value, s.account, s.series_group, s.series,
+  s.account_sort, s.group_sort, s.series_sort, 'CY' || year(t.period) AS cy,
+  'FY' || (year(t.period) + CASE WHEN month(t.period) >= 7 THEN 1 ELSE 0 END) AS fy
+FROM typed t LEFT JOIN single s ON t.series_id = s.series_id
+WHERE t.period IS NOT NULL
+"""
+
+SELECTION_LABELS_SQL = "WITH typed AS ({typed})".format(typed=_TYPED) + """,
+dim AS (SELECT DISTINCT account, series_group, series FROM typed),
+sel AS (
+  SELECT NULL::VARCHAR AS account, NULL::VARCHAR AS series_group, NULL::VARCHAR AS series
+  UNION SELECT account, NULL, NULL FROM dim WHERE account IS NOT NULL
+  UNION SELECT account, series_group, NULL FROM dim WHERE account IS NOT NULL AND series_group IS NOT NULL
+  UNION SELECT account, series_group, series FROM dim
+        WHERE account IS NOT NULL AND series_group IS NOT NULL AND series IS NOT NULL)
+SELECT account, series_group, series,
+  coalesce(account, 'All') || coalesce('>' || series_group, '') || coalesce('>' || series, '') AS title,
+  'FY2024 Actuals (AC) vs Prev Yr (PY) & Forecasts (FC)' AS overview_subtitle,
+  'FY2024 Components: (PY, AC and FC)' AS components_subtitle,
+  'FY2024 X month: (AC, FC)' AS curr_year_subtitle,
+  'Previous Fiscal Years: (AC, FC)' AS all_year_subtitle
+FROM sel
+"""
+
+DISPLAY_ORDER_SQL = "WITH " + _ROWS + _SORT_LISTS + """,
+d AS (""" + COMPONENT_DRILLDOWN_SQL.split("WITH " + _ROWS, 1)[1] + """),
+k AS (
+  SELECT d.*, coalesce(ao.pos, 99) AS account_sort,
+    CASE WHEN level = 'account' THEN 0 ELSE coalesce(go.pos, 99) END AS group_sort,
+    CASE WHEN level <> 'series' THEN 0 ELSE coalesce(so.pos, 99) END AS series_sort
+  FROM d LEFT JOIN ao ON d.account = ao.label LEFT JOIN go ON d.series_group = go.label
+         LEFT JOIN so ON d.series = so.label)
+SELECT *, row_number() OVER (ORDER BY account_sort, account NULLS FIRST, group_sort, series_group NULLS FIRST,
+                                      series_sort, series NULLS FIRST) AS display_rank
+FROM k
+"""
+
+REFRESH_AUDIT_SQL = """
+SELECT timezone('America/Los_Angeles', TIMESTAMPTZ '2024-06-20 12:00:00+00') AS refreshed_at,
+  CAST(timezone('America/Los_Angeles', TIMESTAMPTZ '2024-06-20 12:00:00+00') AS DATE) AS refresh_date,
+  strftime(timezone('America/Los_Angeles', TIMESTAMPTZ '2024-06-20 12:00:00+00'), '%H:%M:%S') AS refresh_time,
+  'Last refresh: ' || strftime(timezone('America/Los_Angeles', TIMESTAMPTZ '2024-06-20 12:00:00+00'),
+                               '%-m/%-d/%Y %-I:%M:%S %p') AS caption,
+  count(*) AS rows_loaded
+FROM ledger_export
+"""
