@@ -15,7 +15,9 @@ from ..operators import rules as R
 from ..operators import trends as TR
 from ..sources.sinks import replace_table, run_folder
 from ..sources.tables import read_source
-from .ledger_jobs import build_from_folder, typed_ledger
+from .ledger_jobs import (
+    CROSSWALK_CTE, CSV_LEDGER_LOAD_SQL, GOVERNING_FORECAST_SQL, KPI_LEDGER_SQL, build_from_folder, typed_ledger,
+)
 
 
 def _both(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
@@ -133,3 +135,178 @@ def ledger_reconciliation(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF)
     exported = L.closed_months(typed_ledger(spark, base), as_of).where(
         F.col("period").isNotNull() & F.col("scenario").isin("AC", "FC"))
     return TR.reconcile(built, exported)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect) of the same reports, for the tests.
+
+
+SOURCE_QUARANTINE_SQL = """
+SELECT DISTINCT 'deliveries' AS source, delivery_id AS record_id, 'bad_period' AS reason FROM deliveries
+WHERE year IS NULL OR month IS NULL OR month NOT BETWEEN 1 AND 12
+UNION SELECT DISTINCT 'deliveries', delivery_id, 'no_value' FROM deliveries WHERE tons IS NULL
+UNION SELECT DISTINCT 'fees', fee_id, 'bad_period' FROM fees WHERE submission_date IS NULL
+UNION SELECT DISTINCT 'fees', fee_id, 'no_value' FROM fees WHERE units IS NULL
+"""
+
+DUPLICATE_RECORD_REPORT_SQL = """
+SELECT 'deliveries' AS source, delivery_id AS record_id, count(*) AS copies,
+  count(DISTINCT (year, month, entity, material, origin, tons, loaded_at)) = 1 AS identical,
+  min(tons) * (count(*) - 1) AS amount_counted_twice
+FROM deliveries GROUP BY delivery_id HAVING count(*) > 1
+UNION ALL
+SELECT 'fees', fee_id, count(*),
+  count(DISTINCT (submission_date, entity, rate_type, revenue_type, units, loaded_at)) = 1,
+  min(units) * (count(*) - 1)
+FROM fees GROUP BY fee_id HAVING count(*) > 1
+"""
+
+UNMAPPED_VALUES_SQL = """
+WITH v AS (
+  SELECT 'deliveries' AS table_name, 'material' AS column_name, material AS value FROM deliveries
+  WHERE lower(rtrim(material)) NOT IN ('wet msw', 'dry msw', 'dry residual') OR material IS NULL
+  UNION ALL SELECT 'deliveries', 'origin', origin FROM deliveries
+  WHERE lower(rtrim(origin)) NOT IN ('in-district', 'out-of-district') OR origin IS NULL
+  UNION ALL SELECT 'deliveries', 'entity', entity FROM deliveries WHERE entity IS NULL
+  UNION ALL SELECT 'fees', 'rate_type', rate_type FROM fees
+  WHERE lower(rtrim(rate_type)) NOT IN ('full et', 'tonnage fee', 'transaction fee', 'minimum fee', 'ef')
+     OR rate_type IS NULL
+  UNION ALL SELECT 'fees', 'revenue_type', revenue_type FROM fees
+  WHERE revenue_type IS NULL OR NOT (
+    lower(rtrim(revenue_type)) IN ('msw', 'res organics', 'com organics', 'clean wood', 'yard debris',
+                                   'other revenue wastes')
+    OR lower(rtrim(revenue_type)) LIKE '%staff' OR lower(rtrim(revenue_type)) LIKE '%auto')
+  UNION ALL SELECT 'fees', 'entity', entity FROM fees WHERE entity IS NULL)
+SELECT table_name, column_name, value, count(*) AS rows FROM v GROUP BY ALL
+"""
+
+_MONTHLY_ROWS = """
+m AS (
+  SELECT 'deliveries' AS source, make_date(year, month, 1) AS month, entity, tons AS amount,
+         CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS loaded_on
+  FROM deliveries WHERE year IS NOT NULL AND month BETWEEN 1 AND 12
+  UNION ALL
+  SELECT 'fees', CAST(date_trunc('month', submission_date) AS DATE), entity, units,
+         CAST(loaded_at AT TIME ZONE 'UTC' AS DATE)
+  FROM fees WHERE submission_date IS NOT NULL)
+"""
+
+LATE_ARRIVAL_REPORT_SQL = "WITH " + _MONTHLY_ROWS + """
+SELECT source, month, count(*) AS total_rows,
+  count(*) FILTER (WHERE loaded_on > last_day(month + INTERVAL 1 MONTH)) AS late_rows,
+  sum(amount) FILTER (WHERE loaded_on > last_day(month + INTERVAL 1 MONTH)) AS late_amount,
+  max(loaded_on - last_day(month)) AS max_lag_days
+FROM m GROUP BY source, month
+"""
+
+ENTITY_MONTHLY_TOTALS_SQL = "WITH " + _MONTHLY_ROWS + """,
+d AS (SELECT lower(rtrim(entity)) AS entity_key, month, sum(amount) AS tons FROM m
+      WHERE source = 'deliveries' AND entity IS NOT NULL GROUP BY ALL),
+f AS (SELECT lower(rtrim(entity)) AS entity_key, month, sum(amount) AS fee_units FROM m
+      WHERE source = 'fees' AND entity IS NOT NULL GROUP BY ALL)
+SELECT coalesce(d.entity_key, f.entity_key) AS entity_key, coalesce(d.month, f.month) AS month, d.tons, f.fee_units
+FROM d FULL JOIN f ON d.entity_key = f.entity_key AND d.month = f.month
+"""
+
+TOP_ENTITIES_BY_TONS_SQL = """
+WITH d AS (
+  SELECT entity, make_date(year, month, 1) AS period, tons FROM deliveries
+  WHERE year IS NOT NULL AND month BETWEEN 1 AND 12 AND entity IS NOT NULL
+    AND lower(rtrim(material)) IN ('wet msw', 'dry msw', 'dry residual')),
+s AS (SELECT 'FY' || (year(period) + CASE WHEN month(period) >= 7 THEN 1 ELSE 0 END) AS fy, entity, sum(tons) AS tons
+      FROM d WHERE period >= DATE '2015-07-01' GROUP BY ALL HAVING sum(tons) IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY fy ORDER BY tons DESC, entity COLLATE "C" ASC) AS rank FROM s)
+SELECT fy, CAST(rank AS INTEGER) AS rank, entity, tons FROM k WHERE rank <= 10
+"""
+
+_TYPED_ROWS = "typed AS ({typed})".format(typed=CSV_LEDGER_LOAD_SQL)
+
+ROLLING_TWELVE_MONTH_ACTUALS_SQL = "WITH " + _TYPED_ROWS + """,
+ac AS (SELECT account, CAST(date_trunc('month', period) AS DATE) AS month, value FROM typed
+       WHERE scenario = 'AC' AND period IS NOT NULL AND period < DATE '2024-06-01'),
+mm AS (SELECT account, month, sum(value) AS ac FROM ac GROUP BY ALL),
+grid AS (SELECT account, CAST(g.m AS DATE) AS month
+         FROM (SELECT account, min(month) AS lo, max(month) AS hi FROM mm GROUP BY account) b,
+              generate_series(b.lo, b.hi, INTERVAL 1 MONTH) AS g(m))
+SELECT g.account, g.month, mm.ac,
+  (SELECT sum(x.ac) FROM mm x WHERE x.account = g.account AND x.month > g.month - INTERVAL 12 MONTH
+     AND x.month <= g.month) AS r12_ac,
+  (SELECT count(*) FROM mm x WHERE x.account = g.account AND x.month > g.month - INTERVAL 12 MONTH
+     AND x.month <= g.month) AS months_with_data
+FROM grid g LEFT JOIN mm ON mm.account = g.account AND mm.month = g.month
+"""
+
+FISCAL_YTD_VS_PRIOR_SQL = "WITH " + _TYPED_ROWS + """,
+s AS (SELECT account,
+        sum(value) FILTER (WHERE scenario = 'AC' AND period BETWEEN DATE '2023-07-01' AND DATE '2024-06-20') AS ytd_ac,
+        sum(value) FILTER (WHERE scenario = 'AC' AND period >= DATE '2022-07-01'
+                             AND period - DATE '2022-07-01' <= DATE '2024-06-20' - DATE '2023-07-01'
+                             AND period < DATE '2023-07-01') AS prior_ytd_ac
+      FROM typed GROUP BY account)
+SELECT account, ytd_ac, prior_ytd_ac, ytd_ac - prior_ytd_ac AS change,
+  CASE WHEN prior_ytd_ac <> 0 THEN (ytd_ac - prior_ytd_ac) / abs(prior_ytd_ac) END AS change_pct
+FROM s
+"""
+
+VARIANCE_ALERTS_SQL = "WITH " + _TYPED_ROWS + """,
+s AS (SELECT account, series_id, series, sum(value) FILTER (WHERE scenario = 'AC') AS ac,
+             sum(value) FILTER (WHERE scenario = 'FC') AS fc
+      FROM typed WHERE period >= DATE '2024-05-01' AND period < DATE '2024-06-01'
+      GROUP BY account, series_id, series)
+SELECT account, series_id, series, ac, fc, (ac - fc) / abs(fc) AS variance FROM s
+WHERE ac IS NOT NULL AND fc IS NOT NULL AND fc <> 0 AND abs((ac - fc) / abs(fc)) > 0.10
+"""
+
+LEDGER_RECONCILIATION_SQL = "WITH " + _TYPED_ROWS + """,
+built AS (SELECT scenario, account, CAST(date_trunc('month', period) AS DATE) AS month, sum(value) AS built_value
+          FROM (""" + KPI_LEDGER_SQL + """) GROUP BY ALL),
+export AS (SELECT scenario, account, CAST(date_trunc('month', period) AS DATE) AS month, sum(value) AS export_value
+           FROM typed WHERE period IS NOT NULL AND scenario IN ('AC', 'FC')
+             AND (scenario = 'FC' OR period < DATE '2024-06-01') GROUP BY ALL)
+SELECT coalesce(b.scenario, e.scenario) AS scenario, coalesce(b.account, e.account) AS account,
+  coalesce(b.month, e.month) AS month, b.built_value, e.export_value, b.built_value - e.export_value AS difference
+FROM built b FULL JOIN export e ON b.scenario = e.scenario AND b.account = e.account AND b.month = e.month
+"""
+
+VINTAGE_REVISION_SQL = "WITH " + CROSSWALK_CTE + """,
+v AS (SELECT f.vintage_id, vt.start_date, cwa.account, CAST(date_trunc('month', f.forecast_date) AS DATE) AS month,
+             sum(f.series_value) AS value
+      FROM forecasts f JOIN vintages vt ON f.vintage_id = vt.vintage_id JOIN cwa ON f.series_code = cwa.code
+      WHERE vt.start_date IS NOT NULL GROUP BY ALL)
+SELECT a.vintage_id, a.account, a.month, a.value, p.vintage_id AS previous_vintage_id, a.value - p.value AS change
+FROM v a LEFT JOIN LATERAL (
+  SELECT b.vintage_id, b.value FROM v b
+  WHERE b.account = a.account AND b.month = a.month
+    AND (b.start_date < a.start_date OR (b.start_date = a.start_date AND b.vintage_id < a.vintage_id))
+  ORDER BY b.start_date DESC, b.vintage_id DESC LIMIT 1) p ON true
+"""
+
+FORECAST_ERROR_BY_VINTAGE_SQL = "WITH " + CROSSWALK_CTE + """,
+a AS (SELECT account, CAST(date_trunc('month', period) AS DATE) AS month, sum(value) AS A
+      FROM (""" + KPI_LEDGER_SQL + """) WHERE scenario = 'AC' GROUP BY ALL),
+g AS (""" + GOVERNING_FORECAST_SQL + """),
+f AS (SELECT g.vintage_id, cwa.account, CAST(date_trunc('month', g.forecast_date) AS DATE) AS month,
+             sum(g.series_value) AS F
+      FROM g JOIN cwa ON g.series_code = cwa.code GROUP BY ALL)
+SELECT f.vintage_id, f.account, count(*) AS n_months, avg(abs(a.A - f.F) / abs(a.A)) AS mape,
+  avg((f.F - a.A) / abs(a.A)) AS bias
+FROM f JOIN a ON f.account = a.account AND f.month = a.month
+WHERE a.A IS NOT NULL AND f.F IS NOT NULL AND a.A <> 0
+GROUP BY f.vintage_id, f.account
+"""
+
+SMOOTHED_ACTUALS_SQL = """
+WITH RECURSIVE ledger AS (""" + KPI_LEDGER_SQL + """),
+mm AS (SELECT account, CAST(date_trunc('month', period) AS DATE) AS month, coalesce(sum(value), 0) AS y
+       FROM ledger WHERE scenario = 'AC' GROUP BY ALL),
+grid AS (SELECT b.account, CAST(g.m AS DATE) AS month, row_number() OVER (PARTITION BY b.account ORDER BY g.m) AS i
+         FROM (SELECT account, min(month) AS lo, max(month) AS hi FROM mm GROUP BY account) b,
+              generate_series(b.lo, b.hi, INTERVAL 1 MONTH) AS g(m)),
+ys AS (SELECT grid.account, grid.month, grid.i, coalesce(mm.y, 0) AS y
+       FROM grid LEFT JOIN mm ON grid.account = mm.account AND grid.month = mm.month),
+s AS (SELECT account, month, i, y, y AS smoothed FROM ys WHERE i = 1
+      UNION ALL
+      SELECT ys.account, ys.month, ys.i, ys.y, 0.3 * ys.y + 0.7 * s.smoothed
+      FROM s JOIN ys ON ys.account = s.account AND ys.i = s.i + 1)
+SELECT account, month, y AS actual, smoothed FROM s
+"""
