@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import dates as D
-from ..functions.joins import bounded_broadcast
 
 ZWSP = "\u200b"  # zero-width space, pads initials so that each stays unique
 
@@ -116,7 +115,7 @@ def with_business_days(df: DataFrame, holidays: DataFrame | None, d: str = "date
     if holidays is None:
         out = df.withColumn("is_holiday", F.lit(None).cast("boolean"))
     else:
-        h = bounded_broadcast(holiday_dates(holidays).withColumn("h_flag", F.lit(True)))
+        h = holiday_dates(holidays).withColumn("h_flag", F.lit(True))
         out = df.join(h, x == h["h_date"], "left").drop("h_date")
         out = out.withColumn("is_holiday", F.coalesce(F.col("h_flag"), F.lit(False))).drop("h_flag")
     weekday = F.weekday(F.col(d)) < 5

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 from . import rules as R
 
 FORECAST_COLUMNS = ["vintage_id", "forecast_date", "series_code", "series_value"]
@@ -32,7 +31,7 @@ def vintage_windows(vintages: DataFrame, fy_start_month: int = R.FY_START_MONTH)
 
 def governing_forecasts(forecasts: DataFrame, windows: DataFrame) -> DataFrame:
     """Forecast rows of a qualifying edition dated inside that edition's window."""
-    w = bounded_broadcast(windows.withColumnRenamed("vintage_id", "w_vintage_id"))
+    w = windows.withColumnRenamed("vintage_id", "w_vintage_id")
     joined = forecasts.join(
         w,
         (forecasts["vintage_id"] == w["w_vintage_id"])
@@ -45,7 +44,6 @@ def governing_forecasts(forecasts: DataFrame, windows: DataFrame) -> DataFrame:
 def map_codes(forecasts: DataFrame, code_map: DataFrame, accounts: list[str] | None = None) -> DataFrame:
     """One row per forecast row and mapped series; unmapped and NULL codes drop out."""
     cw = code_map if accounts is None else code_map.where(F.col("account").isin(accounts))
-    cw = bounded_broadcast(cw)
     return forecasts.join(cw, "series_code", "inner").select(
         "vintage_id", "forecast_date", "series_code", "account", "series_id",
         "series_group", "series", "series_value",

@@ -113,9 +113,25 @@ CROSSWALK_SCHEMA = T.StructType([
 ])
 
 
+def _sql_literal(v) -> str:
+    if v is None:
+        return "NULL"
+    if isinstance(v, (int, float)):
+        return repr(v)
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def constant_table(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A small table of literal rows, planned as a local relation whose size the planner knows."""
+    values = ", ".join("(" + ", ".join(_sql_literal(v) for v in row) + ")" for row in rows)
+    names = ", ".join(f.name for f in schema.fields)
+    casts = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema.fields)
+    return spark.sql(f"SELECT {casts} FROM VALUES {values} AS t({names})")
+
+
 def crosswalk(spark: SparkSession, register: DataFrame) -> DataFrame:
     """Code-to-series map: the fixed list plus one row per registered facility."""
-    fixed = spark.createDataFrame(FORECAST_CROSSWALK, CROSSWALK_SCHEMA)
+    fixed = constant_table(spark, FORECAST_CROSSWALK, CROSSWALK_SCHEMA)
     facilities = register.select(
         F.col("forecast_code").cast("long").alias("series_code"),
         F.lit(COM_ENHANCEMENT).alias("account"),

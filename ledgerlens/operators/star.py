@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import dates as D
-from ..functions.joins import bounded_broadcast
 from . import rules as R
 
 LABELS = ["series_id", "account", "series_group", "series"]
@@ -78,7 +77,7 @@ def unique_members(dim: DataFrame) -> DataFrame:
 def star(ledger: DataFrame, dim: DataFrame, fy_start_month: int = R.FY_START_MONTH) -> DataFrame:
     """Attach labels, sort keys and year labels to every dated fact, never multiplying or losing one."""
     facts = fact(ledger.where(F.col("period").isNotNull()))
-    members = bounded_broadcast(unique_members(dim))
+    members = unique_members(dim)
     out = facts.join(members, "series_id", "left")
     return out.select(
         "scenario", "period", "series_id", "value", "account", "series_group", "series", *SORT_KEYS,

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, to_date_value
-from ..functions.joins import bounded_broadcast
 from ..functions.text import is_one_of
 from ..operators import forecast as FC
 from ..operators import ledger as L
@@ -122,8 +121,8 @@ def forecast_error_by_vintage(spark: SparkSession, base: str, as_of=R.DEFAULT_AS
 def vintage_revision(spark: SparkSession, base: str) -> DataFrame:
     """How each edition revised the previous edition's forecast per account and month."""
     register = read_source(spark, base, "facility_register")
-    editions = bounded_broadcast(read_source(spark, base, "vintages").where(F.col("start_date").isNotNull())
-                                 .select("vintage_id", "start_date"))
+    editions = read_source(spark, base, "vintages").where(F.col("start_date").isNotNull()).select(
+        "vintage_id", "start_date")
     mapped = FC.map_codes(read_source(spark, base, "forecasts"), R.crosswalk(spark, register))
     return TR.vintage_revision(mapped, editions)
 

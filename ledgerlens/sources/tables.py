@@ -66,8 +66,7 @@ def table_path(base: str, name: str) -> str:
 def read_source(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one source table with its declared schema, columns in contract order."""
     schema = SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(base, name))
-    return df.select([f.name for f in schema.fields])
+    return spark.read.schema(schema).parquet(table_path(base, name)).select([f.name for f in schema.fields])
 
 
 def read_sources(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
