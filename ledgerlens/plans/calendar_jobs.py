@@ -127,7 +127,7 @@ def has_actuals(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF) -> DataFr
     return CAL.with_has_actuals(dates, ledger)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL twins
 # The same calendars in plain SQL over the typed export, for the tests (DuckDB
 # dialect). Defaults: as of 2024-06-20, July fiscal start, weekday base 0.
 

@@ -136,7 +136,7 @@ def ledger_reconciliation(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF)
     return TR.reconcile(built, exported)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL twins
 # Plain SQL (DuckDB dialect) of the same reports, for the tests.
 
 

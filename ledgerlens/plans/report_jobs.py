@@ -121,7 +121,7 @@ def refresh_audit(spark: SparkSession, base: str, instant: str = "2024-06-20T12:
     return refresh_stamp(read_ledger_text(spark, table_path(base, "ledger_export")), instant, zone)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL twins
 # The same reports in plain SQL (DuckDB dialect) over the typed export, for the
 # tests: FILTER clauses and GROUPING SETS instead of the DataFrame plans.
 # Defaults: FY2024, as of 2024-06-20, July fiscal start.

@@ -1,4 +1,4 @@
-"""Source tables and their declared column contracts.
+"""Source tables and their declared column schemas.
 
 Every table is read with an explicit schema; nothing is inferred. The readers
 take a folder (local, HDFS or object store) holding one Parquet dataset per
@@ -51,7 +51,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# The typed ledger, the central contract between the build and the reporting model.
+# The typed ledger, the hand-off between the build and the reporting model.
 LEDGER_SCHEMA = _schema(
     ("scenario", S), ("period", D), ("series_id", S), ("account", S),
     ("series_group", S), ("series", S), ("value", DB),
@@ -64,7 +64,7 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one source table with its declared schema, columns in contract order."""
+    """Read one source table with its declared schema, columns in declared order."""
     schema = SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(base, name)).select([f.name for f in schema.fields])
 

@@ -26,7 +26,7 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_sql(spark, request, name, folder):
-    from tests.oracle import check
+    from tests.sqlcheck import check
 
     base = request.getfixturevalue(folder)
     check(getattr(J, name)(spark, base), CASES[name], base)
