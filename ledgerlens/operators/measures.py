@@ -63,6 +63,12 @@ def accounts(rows: DataFrame) -> DataFrame:
     return rows.select("account").distinct()
 
 
+def year_span(rows: DataFrame) -> tuple[Column, Column]:
+    """First and last calendar year of the rows' periods, as one scalar subquery used twice."""
+    span = rows.agg(F.struct(F.min(F.year("period")).alias("lo"), F.max(F.year("period")).alias("hi"))).scalar()
+    return span["lo"], span["hi"]
+
+
 def spine_year_grid(rows: DataFrame, basis: str = "FY", completed_before: _dt.date | None = None) -> DataFrame:
     """Every account of ``rows`` times every year of the date spine, as a year label ``year``.
 
@@ -71,8 +77,7 @@ def spine_year_grid(rows: DataFrame, basis: str = "FY", completed_before: _dt.da
     are scalar subqueries and the years are generated per account, so no
     cross join is planned.
     """
-    lo = rows.agg(F.min(F.year("period"))).scalar()
-    hi = rows.agg(F.max(F.year("period"))).scalar()
+    lo, hi = year_span(rows)
     last = hi if basis == "CY" else hi + 1
     grid = accounts(rows).select("account", F.explode(F.sequence(lo, last)).alias("year_number"))
     if completed_before is not None:
@@ -85,7 +90,7 @@ def by_year(rows: DataFrame, basis: str = "FY") -> DataFrame:
     """AC, FC, total and PY sums per account and year label, in one aggregate."""
     ac_py = rows.where(is_ac()).select(
         "account", F.lit("py").alias("kind"), D.prior_year_date(F.col("period")).alias("period"), "value")
-    spine_end = F.make_date(rows.agg(F.max(F.year("period"))).scalar(), F.lit(12), F.lit(31))
+    spine_end = F.make_date(year_span(rows)[1], F.lit(12), F.lit(31))
     ac_py = ac_py.where(F.col("period") <= spine_end)
     own = rows.select("account", F.when(is_ac(), "ac").when(is_fc(), "fc").otherwise("other").alias("kind"),
                       "period", "value")
@@ -136,8 +141,7 @@ def year_basis(ledger: DataFrame, basis: str | None = "CY") -> DataFrame:
     """Monthly AC and FC per account on the chosen basis, for every month of the spine."""
     b = basis_of(basis)
     rows = dated(ledger)
-    lo = rows.agg(F.min(F.year("period"))).scalar()
-    hi = rows.agg(F.max(F.year("period"))).scalar()
+    lo, hi = year_span(rows)
     months = F.sequence(F.make_date(lo, F.lit(1), F.lit(1)), F.make_date(hi, F.lit(12), F.lit(1)),
                         F.expr("INTERVAL 1 MONTH"))
     grid = accounts(rows).select("account", F.explode(months).alias("m"))

@@ -37,4 +37,5 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Reading back with the known schema skips a footer-scanning job.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
