@@ -45,6 +45,14 @@ def with_sort_keys(df: DataFrame, register: DataFrame) -> DataFrame:
     })
 
 
+def label_sort_keys(dim: DataFrame) -> DataFrame:
+    """One row per hierarchy level and label of the dimension with its display position."""
+    parts = [dim.select(F.lit(level).alias("level"), F.col(label).alias("label"), F.col(key).alias("sort"))
+             for level, label, key in [("account", "account", "account_sort"), ("group", "series_group", "group_sort"),
+                                       ("series", "series", "series_sort")]]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
+
+
 def label_sets(ledger: DataFrame) -> DataFrame:
     """Distinct label sets with a flag for whether any AC row carries them (NULLs group together)."""
     return ledger.groupBy(*LABELS).agg(

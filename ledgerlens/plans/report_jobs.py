@@ -33,6 +33,16 @@ def dimension_key_check(spark: SparkSession, base: str) -> DataFrame:
     return ST.key_violations(ST.label_sets(typed_ledger(spark, base)))
 
 
+def fact_table(spark: SparkSession, base: str) -> DataFrame:
+    """The fact: typed ledger rows without their three labels, not re-aggregated."""
+    return ST.fact(typed_ledger(spark, base))
+
+
+def display_sort_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Sort position of every account, group and series label found in the ledger (99 when unlisted)."""
+    return ST.label_sort_keys(_dim(spark, base))
+
+
 def star_join(spark: SparkSession, base: str) -> DataFrame:
     """Every dated fact with its labels, sort keys and year labels; blank member when ambiguous."""
     ledger = typed_ledger(spark, base)
@@ -247,6 +257,14 @@ keyed AS (
 
 _ORDER_TABLES = _SORT_LISTS + _KEYED_DIM
 
+FACT_TABLE_SQL = "SELECT scenario, period, series_id, value FROM ({typed})".format(typed=_TYPED)
+
+DISPLAY_SORT_KEYS_SQL = "WITH typed AS ({typed})".format(typed=_TYPED) + _ORDER_TABLES + """
+SELECT DISTINCT 'account' AS level, account AS label, account_sort AS sort FROM keyed
+UNION SELECT DISTINCT 'group', series_group, group_sort FROM keyed
+UNION SELECT DISTINCT 'series', series, series_sort FROM keyed
+"""
+
 SERIES_DIMENSION_SQL = "WITH typed AS ({typed})".format(typed=_TYPED) + _ORDER_TABLES + """
 SELECT series_id, account, series_group, series, account_sort, group_sort, series_sort FROM keyed
 """

@@ -17,6 +17,8 @@ CASES = {
     "component_drilldown": J.COMPONENT_DRILLDOWN_SQL,
     "actuals_span": J.ACTUALS_SPAN_SQL,
     "series_dimension": J.SERIES_DIMENSION_SQL,
+    "fact_table": J.FACT_TABLE_SQL,
+    "display_sort_keys": J.DISPLAY_SORT_KEYS_SQL,
     "dimension_key_check": J.DIMENSION_KEY_CHECK_SQL,
     "actuals_exist": J.ACTUALS_EXIST_SQL,
     "star_join": J.STAR_JOIN_SQL,
