@@ -16,17 +16,6 @@ from pyspark.sql import functions as F
 MONTHS_SHORT = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 
-def as_col(x) -> Column:
-    """A Column from a Column, a column name, a date or an ISO date string."""
-    if isinstance(x, Column):
-        return x
-    if isinstance(x, _dt.date):
-        return F.lit(x)
-    if isinstance(x, str) and len(x) == 10 and x[4] == "-" and x[7] == "-":
-        return F.lit(_dt.date.fromisoformat(x))
-    return F.col(x)
-
-
 def to_date_value(x) -> _dt.date:
     """Parse a date argument given as ``date`` or ISO text."""
     if isinstance(x, _dt.datetime):
