@@ -4,7 +4,10 @@ A row is too late when it was loaded (UTC date) more than ``late_days`` days
 after the last day of its submission month; too-late and undated rows never
 enter the totals and go to a side table instead. Lateness depends only on the
 row itself, so the result does not depend on how rows are split into batches.
-The aggregate's state is one row per month and rate type.
+The aggregate's state is one row per month and rate type, so the totals are
+emitted in complete mode; an event-time watermark would not help, because
+lateness is judged per row against its own month rather than against the
+stream's progress.
 """
 
 from __future__ import annotations

@@ -3,7 +3,10 @@
 Both sources are classified with the same rules as the nightly build and
 summed by ledger key in one streaming aggregate (update mode). Each
 micro-batch upserts the changed ledger rows into a versioned table, so a late
-row for an old month updates that month's row. Progress (offsets and
+row for an old month updates that month's row. No watermark is set: a row may
+arrive any time after its month and must still count, and the aggregate's
+state is one row per ledger key (periods times series), which grows with the
+calendar, not with the data volume. Progress (offsets and
 aggregate state) lives in the checkpoint folder: stopping and restarting the
 job neither loses nor repeats rows.
 """
@@ -36,7 +39,12 @@ def start(spark: SparkSession, deliveries: DataFrame, fees: DataFrame, register:
     table = f"{folder}/ledger"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch.sparkSession, table, batch, KEY, batch_id, batch_id - 1 if batch_id > 0 else None)
+        # The batch feeds both the key set and the new rows; keep it so the aggregate runs once.
+        batch.persist()
+        try:
+            store.upsert(batch.sparkSession, table, batch, KEY, batch_id, batch_id - 1 if batch_id > 0 else None)
+        finally:
+            batch.unpersist()
 
     writer = (sums.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", f"{folder}/_progress"))
