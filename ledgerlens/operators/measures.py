@@ -30,8 +30,28 @@ def is_fc() -> Column:
     return F.col("scenario") == "FC"
 
 
-def dated(ledger: DataFrame) -> DataFrame:
-    return ledger.where(F.col("period").isNotNull())
+Filters = dict[str, list] | None
+
+
+def member_filter(column: str, values: list) -> Column:
+    """Keep rows whose ``column`` is one of ``values``; a None in ``values`` selects NULL members."""
+    present = [v for v in values if v is not None]
+    cond = F.col(column).isin(present) if present else F.lit(False)
+    return cond | F.col(column).isNull() if None in values else cond
+
+
+def dated(ledger: DataFrame, filters: Filters = None) -> DataFrame:
+    """Rows with a period, narrowed by dashboard selections.
+
+    ``filters`` maps a column (account, series_group, series, series_id, or a
+    date column such as period) to the selected values. A selection on
+    ``scenario`` is ignored: AC, FC and PY each set their own scenario.
+    """
+    rows = ledger.where(F.col("period").isNotNull())
+    for column, values in (filters or {}).items():
+        if column != "scenario":
+            rows = rows.where(member_filter(column, list(values)))
+    return rows
 
 
 def basis_of(basis: str | None) -> str:
@@ -107,23 +127,23 @@ def on_grid(rows: DataFrame, basis: str = "FY", completed_before: _dt.date | Non
     return grid.join(by_year(rows, basis), ["account", "year"], "left")
 
 
-def total_value(ledger: DataFrame) -> DataFrame:
-    g = on_grid(dated(ledger))
+def total_value(ledger: DataFrame, filters: Filters = None) -> DataFrame:
+    g = on_grid(dated(ledger, filters))
     return g.select("account", F.col("year").alias("fy"), "total_value")
 
 
-def actual_vs_forecast(ledger: DataFrame) -> DataFrame:
-    g = on_grid(dated(ledger))
+def actual_vs_forecast(ledger: DataFrame, filters: Filters = None) -> DataFrame:
+    g = on_grid(dated(ledger, filters))
     return g.select("account", F.col("year").alias("fy"), "ac", "fc")
 
 
-def prior_year(ledger: DataFrame) -> DataFrame:
-    g = on_grid(dated(ledger))
+def prior_year(ledger: DataFrame, filters: Filters = None) -> DataFrame:
+    g = on_grid(dated(ledger, filters))
     return g.select("account", F.col("year").alias("fy"), "py")
 
 
-def completed_years(ledger: DataFrame, as_of) -> DataFrame:
-    rows = dated(ledger)
+def completed_years(ledger: DataFrame, as_of, filters: Filters = None) -> DataFrame:
+    rows = dated(ledger, filters)
     g = on_grid(rows)
     done = F.substring("year", 3, 8).cast("int") < D.fiscal_year(F.lit(as_of))
     return g.select("account", F.col("year").alias("fy"),
@@ -131,16 +151,16 @@ def completed_years(ledger: DataFrame, as_of) -> DataFrame:
                     F.when(done, F.col("fc")).alias("fc_completed"))
 
 
-def previous_years(ledger: DataFrame, as_of, basis: str = "FY") -> DataFrame:
+def previous_years(ledger: DataFrame, as_of, basis: str = "FY", filters: Filters = None) -> DataFrame:
     b = basis_of(basis)
-    g = on_grid(dated(ledger), b, completed_before=as_of)
+    g = on_grid(dated(ledger, filters), b, completed_before=as_of)
     return g.select("account", "year", "ac", "fc")
 
 
-def year_basis(ledger: DataFrame, basis: str | None = "CY") -> DataFrame:
+def year_basis(ledger: DataFrame, basis: str | None = "CY", filters: Filters = None) -> DataFrame:
     """Monthly AC and FC per account on the chosen basis, for every month of the spine."""
     b = basis_of(basis)
-    rows = dated(ledger)
+    rows = dated(ledger, filters)
     lo, hi = year_span(rows)
     months = F.sequence(F.make_date(lo, F.lit(1), F.lit(1)), F.make_date(hi, F.lit(12), F.lit(1)),
                         F.expr("INTERVAL 1 MONTH"))
@@ -166,14 +186,15 @@ def selected_year_sums(rows: DataFrame, year: str, elapsed_until: Column | None
     return rows.groupBy(*by).agg(csum(ac).alias("ac"), csum(py).alias("py"), csum(fc).alias("fc"))
 
 
-def kpi_overview(ledger: DataFrame, year: str = R.DEFAULT_YEAR) -> DataFrame:
-    sums = selected_year_sums(dated(ledger), year)
+def kpi_overview(ledger: DataFrame, year: str = R.DEFAULT_YEAR, filters: Filters = None) -> DataFrame:
+    sums = selected_year_sums(dated(ledger, filters), year)
     return sums.select("account", F.lit(year).alias("year"), "ac", "py", "fc")
 
 
-def monthly_trend(ledger: DataFrame, year: str = R.DEFAULT_YEAR, basis: str = "FY") -> DataFrame:
+def monthly_trend(ledger: DataFrame, year: str = R.DEFAULT_YEAR, basis: str = "FY",
+                  filters: Filters = None) -> DataFrame:
     """AC and FC per account and month of the selected year; all twelve months appear."""
-    rows = dated(ledger)
+    rows = dated(ledger, filters)
     first, _ = year_bounds(year)
     grid = accounts(rows).select("account", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_sort"))
     grid = grid.withColumn("m", F.add_months(F.lit(first), F.col("month_sort") - 1))
@@ -183,13 +204,13 @@ def monthly_trend(ledger: DataFrame, year: str = R.DEFAULT_YEAR, basis: str = "F
         "account", D.month_short(F.col("m")).alias("month"), F.col("month_sort").cast("long"), "ac", "fc")
 
 
-def component_drilldown(ledger: DataFrame, year: str = R.DEFAULT_YEAR) -> DataFrame:
+def component_drilldown(ledger: DataFrame, year: str = R.DEFAULT_YEAR, filters: Filters = None) -> DataFrame:
     """PY, AC and FC at account, group and series level; subtotals per account, no grand total.
 
     Rows are summed once at series level, then rolled up; the level comes from
     ``grouping_id`` so a NULL label of a real row never passes for a subtotal.
     """
-    leaf = selected_year_sums(dated(ledger), year, by=["account", "series_group", "series"])
+    leaf = selected_year_sums(dated(ledger, filters), year, by=["account", "series_group", "series"])
     rolled = leaf.rollup("account", "series_group", "series").agg(
         F.grouping_id().alias("gid"), F.sum("py").alias("py"), F.sum("ac").alias("ac"), F.sum("fc").alias("fc"))
     level = F.when(F.col("gid") == 0, "series").when(F.col("gid") == 1, "group").when(F.col("gid") == 3, "account")
@@ -198,8 +219,8 @@ def component_drilldown(ledger: DataFrame, year: str = R.DEFAULT_YEAR) -> DataFr
 
 
 def kpi_variance(ledger: DataFrame, year: str = R.DEFAULT_YEAR, elapsed_only: bool = False,
-                 latest_actual: Column | None = None) -> DataFrame:
-    rows = dated(ledger)
+                 latest_actual: Column | None = None, filters: Filters = None) -> DataFrame:
+    rows = dated(ledger, filters)
     until = latest_actual if elapsed_only else None
     s = selected_year_sums(rows, year, until)
 

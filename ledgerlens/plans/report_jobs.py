@@ -54,29 +54,29 @@ def actuals_exist(spark: SparkSession, base: str) -> DataFrame:
     return ST.label_sets(typed_ledger(spark, base))
 
 
-def total_value(spark: SparkSession, base: str) -> DataFrame:
+def total_value(spark: SparkSession, base: str, filters: M.Filters = None) -> DataFrame:
     """Sum over all scenarios per account and fiscal year."""
-    return M.total_value(typed_ledger(spark, base))
+    return M.total_value(typed_ledger(spark, base), filters)
 
 
-def actual_vs_forecast(spark: SparkSession, base: str) -> DataFrame:
+def actual_vs_forecast(spark: SparkSession, base: str, filters: M.Filters = None) -> DataFrame:
     """AC and FC side by side per account and fiscal year."""
-    return M.actual_vs_forecast(typed_ledger(spark, base))
+    return M.actual_vs_forecast(typed_ledger(spark, base), filters)
 
 
-def prior_year(spark: SparkSession, base: str) -> DataFrame:
+def prior_year(spark: SparkSession, base: str, filters: M.Filters = None) -> DataFrame:
     """PY per account and fiscal year from actuals moved forward a year."""
-    return M.prior_year(typed_ledger(spark, base))
+    return M.prior_year(typed_ledger(spark, base), filters)
 
 
-def completed_years(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF) -> DataFrame:
+def completed_years(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF, filters: M.Filters = None) -> DataFrame:
     """AC and FC of completed fiscal years only."""
-    return M.completed_years(typed_ledger(spark, base), to_date_value(as_of))
+    return M.completed_years(typed_ledger(spark, base), to_date_value(as_of), filters)
 
 
-def year_basis(spark: SparkSession, base: str, basis: str | None = "CY") -> DataFrame:
+def year_basis(spark: SparkSession, base: str, basis: str | None = "CY", filters: M.Filters = None) -> DataFrame:
     """Monthly AC and FC per account on a calendar or fiscal basis."""
-    return M.year_basis(typed_ledger(spark, base), basis)
+    return M.year_basis(typed_ledger(spark, base), basis, filters)
 
 
 def actuals_span(spark: SparkSession, base: str) -> DataFrame:
@@ -89,24 +89,27 @@ def selection_labels(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR,
     return M.selection_labels(_dim(spark, base), year, basis)
 
 
-def kpi_overview(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR) -> DataFrame:
-    """Flagship view: AC, PY and FC per account for one year."""
-    return M.kpi_overview(typed_ledger(spark, base), year)
+def kpi_overview(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR, filters: M.Filters = None) -> DataFrame:
+    """Flagship view: AC, PY and FC per account for one year, optionally for selected members."""
+    return M.kpi_overview(typed_ledger(spark, base), year, filters)
 
 
-def monthly_trend(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR, basis: str = "FY") -> DataFrame:
+def monthly_trend(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR, basis: str = "FY",
+                  filters: M.Filters = None) -> DataFrame:
     """AC and FC per account and month of one year."""
-    return M.monthly_trend(typed_ledger(spark, base), year, basis)
+    return M.monthly_trend(typed_ledger(spark, base), year, basis, filters)
 
 
-def previous_years(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF, basis: str = "FY") -> DataFrame:
+def previous_years(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF, basis: str = "FY",
+                   filters: M.Filters = None) -> DataFrame:
     """AC and FC per account for every completed year."""
-    return M.previous_years(typed_ledger(spark, base), to_date_value(as_of), basis)
+    return M.previous_years(typed_ledger(spark, base), to_date_value(as_of), basis, filters)
 
 
-def component_drilldown(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR) -> DataFrame:
+def component_drilldown(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR,
+                        filters: M.Filters = None) -> DataFrame:
     """PY, AC and FC at account, group and series level with account subtotals."""
-    return M.component_drilldown(typed_ledger(spark, base), year)
+    return M.component_drilldown(typed_ledger(spark, base), year, filters)
 
 
 def display_order(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR) -> DataFrame:
@@ -115,10 +118,11 @@ def display_order(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR) ->
     return M.display_order(report, read_source(spark, base, "facility_register"))
 
 
-def kpi_variance(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR, elapsed_only: bool = False) -> DataFrame:
+def kpi_variance(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR, elapsed_only: bool = False,
+                 filters: M.Filters = None) -> DataFrame:
     """AC versus FC and AC versus PY, absolute and relative, per account."""
     ledger = typed_ledger(spark, base)
-    return M.kpi_variance(ledger, year, elapsed_only, CAL.latest_actual(ledger))
+    return M.kpi_variance(ledger, year, elapsed_only, CAL.latest_actual(ledger), filters)
 
 
 def refresh_audit(spark: SparkSession, base: str, instant: str = "2024-06-20T12:00:00Z",

@@ -87,3 +87,16 @@ def test_calendar_values(spark):
         D(2021, 7, 5): ("W27 2021", "FQ1 2022", "FP01 2022", "FW02 2022", 0),
         D(2021, 10, 15): ("W41 2021", "FQ2 2022", "FP04 2022", "FW16 2022", 0),
     }
+
+
+def test_member_filters(built):
+    ledger, _ = built
+    wet = M.kpi_overview(ledger, "FY2022", {"series_group": ["Wet"], "scenario": ["FC"]})
+    r = wet.where(F.col("account") == "Waste Generation").first()
+    # AC, PY and FC each set their own scenario, so a scenario selection changes nothing
+    assert (r.ac, r.py, r.fc) == (120, 190, 125)
+    central = M.component_drilldown(ledger, "FY2022", {"series": ["Central"]})
+    assert {(x.level, x.account) for x in central.where("level = 'account'").collect()} == {
+        ("account", a) for a in ["Waste Generation", "Wet Allocation", "Com Enhancement"]}
+    nulls = M.total_value(ledger, {"series_id": [None]})
+    assert nulls.count() == 0
