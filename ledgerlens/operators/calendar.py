@@ -26,13 +26,20 @@ def _pad2(c: Column) -> Column:
     return F.lpad(c.cast("string"), 2, "0")
 
 
+def spine_bounds(dated: DataFrame, date_col: str = "period") -> tuple[Column, Column]:
+    """First and last day of the spine over ``dated``: 1 January of the earliest year, 31 December of the latest.
+
+    Both come from one scalar subquery, so every use of them shares a single
+    scan of the dated table.
+    """
+    span = dated.agg(F.struct(F.min(F.year(date_col)).alias("lo"), F.max(F.year(date_col)).alias("hi"))).scalar()
+    return F.make_date(span["lo"], F.lit(1), F.lit(1)), F.make_date(span["hi"], F.lit(12), F.lit(31))
+
+
 def date_spine(dated: DataFrame, date_col: str = "period") -> DataFrame:
-    """Every day from 1 January of the earliest year to 31 December of the latest year."""
-    bounds = dated.where(F.col(date_col).isNotNull()).agg(
-        F.min(F.year(date_col)).alias("lo"), F.max(F.year(date_col)).alias("hi"))
-    return bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence(F.make_date("lo", F.lit(1), F.lit(1)), F.make_date("hi", F.lit(12), F.lit(31)))).alias("date")
-    )
+    """Every day from 1 January of the earliest year to 31 December of the latest year (none without dates)."""
+    first, last = spine_bounds(dated, date_col)
+    return dated.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("date"))
 
 
 def with_year_quarter(df: DataFrame, as_of, d: str = "date") -> DataFrame:
@@ -264,10 +271,13 @@ def full_calendar(
     holidays: DataFrame | None = None,
     weekday_base: int = 0,
     network_days: bool = True,
+    first_day: Column | None = None,
 ) -> DataFrame:
     """The complete calendar: every attribute above, with final types and column order.
 
     Without a fiscal start the fiscal columns are left out entirely.
+    ``first_day`` is where the business-day count starts (the spine's first
+    day when not given).
     """
     s = D.valid_fy_start(fy_start_month) if fy_start_month is not None else 1
     df = (spine.transform(with_year_quarter, as_of).transform(with_month, as_of)
@@ -281,7 +291,7 @@ def full_calendar(
     else:
         cols = [c for c in cols if c not in FISCAL_COLUMNS]
     if network_days:
-        start = spine.agg(F.min("date")).scalar()
+        start = first_day if first_day is not None else spine.agg(F.min("date")).scalar()
         df = with_network_days(df, holidays, start)
         cols.append("network_days")
     return df.select(cols)

@@ -102,17 +102,20 @@ def prior_fiscal_ytd_flag(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF,
 
 def network_days(spark: SparkSession, base: str, use_holidays: bool = True) -> DataFrame:
     """Running count of business days from the first calendar day."""
-    sp = spine(spark, base)
+    ledger = typed_ledger(spark, base)
     holidays = read_source(spark, base, "holidays") if use_holidays else None
-    start = sp.agg({"date": "min"}).scalar()
-    return _select(CAL.with_network_days(sp, holidays, start), ["network_days"])
+    first, _ = CAL.spine_bounds(ledger)
+    return _select(CAL.with_network_days(CAL.date_spine(ledger), holidays, first), ["network_days"])
 
 
 def full_calendar(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF, fy_start_month: int | None = 7,
                   use_holidays: bool = True, weekday_base: int = 0) -> DataFrame:
     """The complete Gregorian, ISO and fiscal calendar with final types and column order."""
     holidays = read_source(spark, base, "holidays") if use_holidays else None
-    return CAL.full_calendar(spine(spark, base), to_date_value(as_of), fy_start_month, holidays, weekday_base)
+    ledger = typed_ledger(spark, base)
+    first, _ = CAL.spine_bounds(ledger)
+    return CAL.full_calendar(CAL.date_spine(ledger), to_date_value(as_of), fy_start_month, holidays, weekday_base,
+                             first_day=first)
 
 
 def reporting_dates(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF) -> DataFrame:
