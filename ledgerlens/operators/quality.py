@@ -22,7 +22,7 @@ SOURCES = {
 
 
 def _period(df: DataFrame, source: str) -> Column:
-    return delivery_period(df) if source == "deliveries" else F.col("submission_date")
+    return delivery_period() if source == "deliveries" else F.col("submission_date")
 
 
 def failure_reasons(source: str) -> Column:
@@ -134,7 +134,7 @@ def approx_distinct_entities(deliveries: DataFrame, fees: DataFrame, rsd: float
 
 def approx_tons_quantiles(deliveries: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 95th percentile of report tons per scope material and fiscal year."""
-    period = delivery_period(deliveries)
+    period = delivery_period()
     rows = deliveries.where(period.isNotNull() & F.col("tons").isNotNull()
                             & is_one_of("material", *R.SCOPE_MATERIALS))
     rows = rows.select(canonical("material", R.SCOPE_MATERIALS).alias("material"),

@@ -22,7 +22,6 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.dates import to_date_value
 from ..operators import ledger as L
@@ -33,10 +32,6 @@ from ..sources.tables import LEDGER_COLUMNS, read_source
 from ..streaming import store
 
 DEFAULT_WATERMARK = "2023-01-01T00:00:00Z"
-WATERMARK_SCHEMA = T.StructType([
-    T.StructField("watermark", T.TimestampType(), False),
-    T.StructField("version", T.LongType(), False),
-])
 
 
 def _instant(x) -> _dt.datetime:
@@ -55,7 +50,8 @@ def read_watermark(spark: SparkSession, folder: str):
 
 
 def write_watermark(spark: SparkSession, folder: str, watermark, version: int) -> None:
-    rec = spark.createDataFrame([(watermark, version)], WATERMARK_SCHEMA)
+    rec = spark.range(1).select(F.lit(watermark).cast("timestamp").alias("watermark"),
+                                F.lit(version).cast("long").alias("version"))
     rec.write.mode("overwrite").parquet(store.version_path(f"{folder}/watermark", version))
 
 
