@@ -131,3 +131,21 @@ def test_closed_month_cutoff(spark):
         "scenario string, period date, value double")
     got = sorted(r.value for r in L.closed_months(ledger, AS_OF).collect())
     assert got == [1.0, 4.0, 7.0]
+
+
+def test_source_scan_reports_schema_drift(spark, sf0001):
+    from ledgerlens.plans.ledger_jobs import SOURCE_TABLES, source_scan
+    from ledgerlens.sources.tables import read_source
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in SOURCE_TABLES:
+        df = read_source(spark, sf0001, name)
+        if name == "vintages":
+            df = df.drop("start_date")
+        if name == "holidays":
+            df = df.withColumn("holiday", F.col("holiday").cast("string"))
+        df.write.parquet(os.path.join(base, f"{name}.parquet"))
+    got = {r.table_name: (r.missing_columns, r.mistyped_columns) for r in source_scan(spark, base).collect()}
+    assert got["vintages"] == ("start_date", "")
+    assert got["holidays"] == ("", "holiday")
+    assert got["fees"] == ("", "")
