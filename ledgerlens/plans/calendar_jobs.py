@@ -274,3 +274,25 @@ SELECT date, year(date) AS cy_sort, 'CY' || year(date) AS cy, year(date) - year(
   fp AS month_fy_sort, strftime(date, '%b') AS month_fy, coalesce(date <= m.last_ac, false) AS has_actuals
 FROM w, m
 """
+
+_PARTS = {
+    "yq": CALENDAR_YEAR_QUARTER_SQL, "m": CALENDAR_MONTH_SQL, "w": CALENDAR_ISO_WEEK_SQL, "d": CALENDAR_DAY_SQL,
+    "b": BUSINESS_DAYS_SQL, "iq": CALENDAR_ISO_YEAR_QUARTER_SQL, "fp": FISCAL_PERIODS_SQL, "fw": FISCAL_WEEKS_SQL,
+    "cf": CURRENT_PERIOD_FLAGS_SQL, "py": PRIOR_YTD_FLAG_SQL, "pf": PRIOR_FISCAL_YTD_FLAG_SQL, "nd": NETWORK_DAYS_SQL,
+}
+
+# The complete calendar: every topic above side by side, in the table's column order.
+FULL_CALENDAR_SQL = (
+    "SELECT date, year, year_offset, year_completed, quarter_number, quarter, quarter_start, quarter_end, "
+    "quarter_year, quarter_key, quarter_offset, quarter_completed, month, month_start, month_end, month_year, "
+    "month_key, month_offset, month_completed, month_name, month_short, month_initial, day_of_month, "
+    "week_number, week_start, week_end, week_year, week_key, week_offset, week_completed, "
+    "weekday_number, weekday_name, weekday_initial, date_key, day_offset, after_today, dayofyear(date) AS day_of_year, "
+    "is_weekday, is_holiday, is_business_day, day_type, "
+    "iso_year, iso_quarter_number, iso_quarter, iso_quarter_year, iso_quarter_key, iso_year_offset, iso_quarter_offset, "
+    "fiscal_year, fiscal_year_offset, fiscal_year_completed, fiscal_quarter, fiscal_quarter_key, "
+    "fiscal_period_number, fiscal_period, fiscal_period_key, fiscal_week_number, fiscal_week, fiscal_week_key, "
+    "is_current_fy, is_current_fq, is_current_fp, is_current_fw, is_pytd, is_pfytd, network_days\nFROM "
+    + "\nJOIN ".join(f"({sql}) AS {alias}" + ("" if i == 0 else " USING (date)")
+                     for i, (alias, sql) in enumerate(_PARTS.items()))
+)

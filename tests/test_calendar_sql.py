@@ -20,6 +20,7 @@ CASES = {
     "network_days": J.NETWORK_DAYS_SQL,
     "reporting_dates": J.REPORTING_DATES_SQL,
     "has_actuals": J.HAS_ACTUALS_SQL,
+    "full_calendar": J.FULL_CALENDAR_SQL,
 }
 
 
