@@ -288,3 +288,26 @@ def display_order(report: DataFrame, register: DataFrame) -> DataFrame:
         F.col("account_sort").asc(), F.col("account").asc_nulls_first(), F.col("group_sort").asc(),
         F.col("series_group").asc_nulls_first(), F.col("series_sort").asc(), F.col("series").asc_nulls_first())
     return keyed.withColumn("display_rank", F.row_number().over(order).cast("long"))
+
+
+def in_display_order(view: DataFrame, register: DataFrame) -> DataFrame:
+    """Add the hidden sort keys of whichever display columns a view has, and order it by them.
+
+    Labels sort by the display lists (account, group, series), year labels by
+    their number, months by ``month_sort``; the keys stay in the result so
+    the order survives a round trip through storage.
+    """
+    from .star import label_sort_columns
+
+    keyed = view.withColumns(label_sort_columns(view.columns, register))
+    order = []
+    for label, key in [("account", "account_sort"), ("series_group", "group_sort"), ("series", "series_sort")]:
+        if key in keyed.columns:
+            order += [F.col(key).asc(), F.col(label).asc_nulls_first()]
+    for year_col in ["year", "fy", "cy"]:
+        if year_col in view.columns:
+            keyed = keyed.withColumn(f"{year_col}_sort", F.substring(year_col, 3, 8).cast("long"))
+            order.append(F.col(f"{year_col}_sort").asc())
+    if "month_sort" in view.columns:
+        order.append(F.col("month_sort").asc())
+    return keyed.orderBy(*order) if order else keyed

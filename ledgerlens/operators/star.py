@@ -36,13 +36,21 @@ def series_order(register: DataFrame) -> Column:
     )
 
 
+def label_sort_columns(columns: list[str], register: DataFrame) -> dict[str, Column]:
+    """Sort-key expressions for the hierarchy label columns among ``columns`` (99 when unlisted)."""
+    keys = {}
+    if "account" in columns:
+        keys["account_sort"] = _position(F.array(*[F.lit(x) for x in R.ACCOUNT_ORDER]), F.col("account"))
+    if "series_group" in columns:
+        keys["group_sort"] = _position(F.array(*[F.lit(x) for x in R.GROUP_ORDER]), F.col("series_group"))
+    if "series" in columns:
+        keys["series_sort"] = _position(series_order(register), F.col("series"))
+    return keys
+
+
 def with_sort_keys(df: DataFrame, register: DataFrame) -> DataFrame:
     """Rank account, group and series labels by the display lists; unlisted labels get 99."""
-    return df.withColumns({
-        "account_sort": _position(F.array(*[F.lit(x) for x in R.ACCOUNT_ORDER]), F.col("account")),
-        "group_sort": _position(F.array(*[F.lit(x) for x in R.GROUP_ORDER]), F.col("series_group")),
-        "series_sort": _position(series_order(register), F.col("series")),
-    })
+    return df.withColumns(label_sort_columns(["account", "series_group", "series"], register))
 
 
 def label_sort_keys(dim: DataFrame) -> DataFrame:

@@ -67,6 +67,8 @@ def dashboard_refresh(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF, yea
     }
     index = None
     for name, (df, caption) in views.items():
+        if name != "component_drilldown":
+            df = M.in_display_order(df, register)
         written = replace_table(df, f"{folder}/{name}")
         row = written.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("view"), F.lit(year).alias("year"), F.col("rows"), F.lit(caption).alias("caption"))

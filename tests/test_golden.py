@@ -100,3 +100,13 @@ def test_member_filters(built):
         ("account", a) for a in ["Waste Generation", "Wet Allocation", "Com Enhancement"]}
     nulls = M.total_value(ledger, {"series_id": [None]})
     assert nulls.count() == 0
+
+
+def test_views_in_display_order(built):
+    ledger, reg = built
+    trend = M.in_display_order(M.monthly_trend(ledger, "FY2022"), reg).collect()
+    assert [r.account for r in trend[:12]] == ["Waste Generation"] * 12
+    assert [r.month for r in trend[:3]] == ["Jul", "Aug", "Sep"]
+    years = M.in_display_order(M.actual_vs_forecast(ledger), reg).collect()
+    assert [r.fy for r in years[:4]] == ["FY2020", "FY2021", "FY2022", "FY2023"]
+    assert years[-1].account == "Com Enhancement"
