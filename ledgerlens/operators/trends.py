@@ -1,14 +1,12 @@
 """Trend and forecast-quality analytics over the ledger.
 
 Heavy lifting (classification, sums by month) is done by Spark aggregates;
-series-level recursions and fits then run per group on at most one row per
-month, so a group's size is bounded by the calendar, never by the data volume.
+series-level recursions and fits then work on at most one row per month and
+group, so a group's size is bounded by the calendar, never by the data volume.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,46 +87,46 @@ def smoothed(ac_rows: DataFrame, alpha: float = 0.3) -> DataFrame:
     return folded.select("account", F.inline("s"))
 
 
-BASELINE_SCHEMA = "account string, series_id string, month date, baseline double"
-
-
 def seasonal_baseline(ac_rows: DataFrame, as_of, min_months: int = 24, horizon: int = 12) -> DataFrame:
     """Trend plus month-of-year effects fitted by least squares per series, projected ``horizon`` months.
 
-    Model: y(t) = a + b*t + c(month of year), with the twelve c summing to 0
-    (effect coding), t counting months from the series' first month. Only
-    months with rows are used and series with fewer than ``min_months`` are
-    skipped. Each fit sees one row per month of one series.
+    Model: y(t) = a + b*t + c(month of year), the twelve c summing to 0, t
+    counting months from the series' first month; only months with rows are
+    used and series with fewer than ``min_months`` are skipped. With one free
+    level per month of year, the least-squares slope is the pooled
+    within-month slope and each month's level is its mean less the slope
+    times its mean t (Frisch-Waugh), so the fit is a few small aggregates:
+
+        b   = sum((t - tbar_m)(y - ybar_m)) / sum((t - tbar_m)^2)
+        d_m = ybar_m - b * tbar_m,  a = mean of d_m,  c_m = d_m - a
+
+    A month of year without data gets c = 0. Everything runs on the monthly
+    series (one row per month), never on raw rows.
     """
-    m = monthly(ac_rows.where(F.col("series_id").isNotNull()), ["account", "series_id"]).where(F.col("ac").isNotNull())
-    start = D.to_date_value(as_of).replace(day=1)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("month")
-        months = pd.to_datetime(pdf["month"])
-        if len(pdf) < min_months:
-            return pd.DataFrame({"account": pd.Series([], dtype=object), "series_id": pd.Series([], dtype=object),
-                                 "month": pd.Series([], dtype=object), "baseline": pd.Series([], dtype=float)})
-        first = months.iloc[0]
-        t = (months.dt.year - first.year) * 12 + (months.dt.month - first.month)
-
-        def design(tt: np.ndarray, moy: np.ndarray) -> np.ndarray:
-            x = np.zeros((len(tt), 13))
-            x[:, 0] = 1.0
-            x[:, 1] = tt
-            for j in range(11):
-                x[:, 2 + j] = np.where(moy == j + 1, 1.0, np.where(moy == 12, -1.0, 0.0))
-            return x
-
-        coef, *_ = np.linalg.lstsq(design(t.to_numpy(float), months.dt.month.to_numpy()), pdf["ac"].to_numpy(float),
-                                   rcond=None)
-        future = pd.date_range(pd.Timestamp(start), periods=horizon, freq="MS")
-        ft = (future.year - first.year) * 12 + (future.month - first.month)
-        pred = design(np.asarray(ft, float), np.asarray(future.month)) @ coef
-        return pd.DataFrame({"account": pdf["account"].iloc[0], "series_id": pdf["series_id"].iloc[0],
-                             "month": future.date, "baseline": pred})
-
-    return m.groupBy("account", "series_id").applyInPandas(fit, BASELINE_SCHEMA)
+    keys = ["account", "series_id"]
+    m = (monthly(ac_rows.where(F.col("series_id").isNotNull()), keys).where(F.col("ac").isNotNull())
+         .withColumnRenamed("ac", "y"))
+    series = m.groupBy(*keys).agg(F.min("month").alias("first"), F.count(F.lit(1)).alias("n")).where(
+        F.col("n") >= min_months)
+
+    def t_of(c: Column) -> Column:
+        return F.months_between(c, F.col("first")).cast("int")
+
+    obs = m.join(series, keys).select(*keys, "y", t_of(F.col("month")).alias("t"), F.month("month").alias("moy"))
+    by_moy = obs.groupBy(*keys, "moy").agg(F.avg("t").alias("tbar"), F.avg("y").alias("ybar"))
+    dev = obs.join(by_moy, keys + ["moy"]).groupBy(*keys).agg(
+        (F.sum((F.col("t") - F.col("tbar")) * (F.col("y") - F.col("ybar")))
+         / F.sum((F.col("t") - F.col("tbar")) ** 2)).alias("b"))
+    levels = by_moy.join(dev, keys).select(*keys, "moy", (F.col("ybar") - F.col("b") * F.col("tbar")).alias("d"))
+    base = levels.groupBy(*keys).agg(F.avg("d").alias("a"))
+    start = F.lit(D.to_date_value(as_of).replace(day=1))
+    future = series.join(dev, keys).join(base, keys).select(
+        *keys, "first", "b", "a",
+        F.explode(F.sequence(start, F.add_months(start, horizon - 1), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    future = future.withColumn("moy", F.month("month"))
+    out = future.join(levels, keys + ["moy"], "left")
+    return out.select(*keys, "month", (F.col("b") * t_of(F.col("month")) + F.coalesce(F.col("d"), F.col("a")))
+                      .alias("baseline"))
 
 
 def forecast_error(actual_ledger: DataFrame, edition_lines: DataFrame) -> DataFrame:

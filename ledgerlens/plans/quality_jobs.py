@@ -309,3 +309,23 @@ s AS (SELECT account, month, i, y, y AS smoothed FROM ys WHERE i = 1
       FROM s JOIN ys ON ys.account = s.account AND ys.i = s.i + 1)
 SELECT account, month, y AS actual, smoothed FROM s
 """
+
+SEASONAL_BASELINE_FORECAST_SQL = """
+WITH ledger AS (""" + KPI_LEDGER_SQL + """),
+m AS (SELECT account, series_id, CAST(date_trunc('month', period) AS DATE) AS month, sum(value) AS y
+      FROM ledger WHERE scenario = 'AC' AND series_id IS NOT NULL GROUP BY ALL HAVING sum(value) IS NOT NULL),
+s AS (SELECT account, series_id, min(month) AS first FROM m GROUP BY ALL HAVING count(*) >= 24),
+o AS (SELECT m.account, m.series_id, m.y, datediff('month', s.first, m.month) AS t, month(m.month) AS moy
+      FROM m JOIN s USING (account, series_id)),
+bm AS (SELECT account, series_id, moy, avg(t) AS tbar, avg(y) AS ybar FROM o GROUP BY ALL),
+b AS (SELECT o.account, o.series_id,
+             sum((o.t - bm.tbar) * (o.y - bm.ybar)) / sum(pow(o.t - bm.tbar, 2)) AS b
+      FROM o JOIN bm USING (account, series_id, moy) GROUP BY ALL),
+d AS (SELECT bm.account, bm.series_id, bm.moy, bm.ybar - b.b * bm.tbar AS d FROM bm JOIN b USING (account, series_id)),
+a AS (SELECT account, series_id, avg(d) AS a FROM d GROUP BY ALL),
+f AS (SELECT s.account, s.series_id, s.first, CAST(g.m AS DATE) AS month
+      FROM s, generate_series(DATE '2024-06-01', DATE '2025-05-01', INTERVAL 1 MONTH) AS g(m))
+SELECT f.account, f.series_id, f.month, b.b * datediff('month', f.first, f.month) + coalesce(d.d, a.a) AS baseline
+FROM f JOIN b USING (account, series_id) JOIN a USING (account, series_id)
+LEFT JOIN d ON d.account = f.account AND d.series_id = f.series_id AND d.moy = month(f.month)
+"""
