@@ -149,3 +149,14 @@ def test_source_scan_reports_schema_drift(spark, sf0001):
     assert got["vintages"] == ("start_date", "")
     assert got["holidays"] == ("", "holiday")
     assert got["fees"] == ("", "")
+
+
+def test_kpi_ledger_replaces_the_stored_table(spark, sf0001):
+    from ledgerlens.plans import ledger_jobs as LJ
+
+    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "ledger")
+    LJ.kpi_ledger(spark, sf0001, as_of="2024-06-20", target=target)
+    later = LJ.kpi_ledger(spark, sf0001, as_of="2020-01-15", target=target)
+    stored = spark.read.parquet(target)
+    assert stored.count() == later.count() == LJ.build_from_folder(spark, sf0001, "2020-01-15").count()
+    assert stored.where("scenario = 'AC' AND period >= DATE'2020-01-01'").count() == 0

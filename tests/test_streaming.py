@@ -71,3 +71,25 @@ def test_fee_month_stream_matches_batch(spark, sf0001):
     late = fees.where(F.col("submission_date").isNull() | (
         F.datediff(utc_date(F.col("loaded_at")), F.last_day(F.trunc("submission_date", "month"))) > 90))
     assert aside.count() == late.count()
+
+
+def test_fee_month_stream_restart(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    writers = _stage(spark, sf0001, base, "fees", 4)
+    for w in writers[:2]:
+        w()
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    fee_month.fee_month_stream(spark, base, folder)
+    for w in writers[2:]:
+        w()
+    got = fee_month.fee_month_stream(spark, base, folder)
+    fees = read_source(spark, sf0001, "fees")
+    want = fee_month.monthly_totals(fee_month.classify_arrivals(fees).where(F.col("set_aside").isNull()))
+
+    def keyed(df):
+        return {(r.month, r.rate_type): (r.rows, round(r.units, 6) if r.units is not None else None)
+                for r in df.collect()}
+
+    assert keyed(got) == keyed(want)
+    aside = spark.read.parquet(os.path.join(folder, "set_aside"))
+    assert aside.count() == fee_month.classify_arrivals(fees).where(F.col("set_aside").isNotNull()).count()
