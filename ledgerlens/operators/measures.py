@@ -89,15 +89,17 @@ def year_span(rows: DataFrame) -> tuple[Column, Column]:
     return span["lo"], span["hi"]
 
 
-def spine_year_grid(rows: DataFrame, basis: str = "FY", completed_before: _dt.date | None = None) -> DataFrame:
+def spine_year_grid(rows: DataFrame, basis: str = "FY", completed_before: _dt.date | None = None,
+                    spine_rows: DataFrame | None = None) -> DataFrame:
     """Every account of ``rows`` times every year of the date spine, as a year label ``year``.
 
     The spine runs from 1 January of the first to 31 December of the last
     year, so on the fiscal basis it touches one more fiscal year. The bounds
     are scalar subqueries and the years are generated per account, so no
-    cross join is planned.
+    cross join is planned. ``spine_rows`` (all dated rows, before member
+    filters) sets the spine; ``rows`` sets the accounts.
     """
-    lo, hi = year_span(rows)
+    lo, hi = year_span(rows if spine_rows is None else spine_rows)
     last = hi if basis == "CY" else hi + 1
     grid = accounts(rows).select("account", F.explode(F.sequence(lo, last)).alias("year_number"))
     if completed_before is not None:
@@ -106,11 +108,11 @@ def spine_year_grid(rows: DataFrame, basis: str = "FY", completed_before: _dt.da
     return grid.select("account", F.concat(F.lit(basis), F.col("year_number").cast("string")).alias("year"))
 
 
-def by_year(rows: DataFrame, basis: str = "FY") -> DataFrame:
+def by_year(rows: DataFrame, basis: str = "FY", spine_rows: DataFrame | None = None) -> DataFrame:
     """AC, FC, total and PY sums per account and year label, in one aggregate."""
     ac_py = rows.where(is_ac()).select(
         "account", F.lit("py").alias("kind"), D.prior_year_date(F.col("period")).alias("period"), "value")
-    spine_end = F.make_date(year_span(rows)[1], F.lit(12), F.lit(31))
+    spine_end = F.make_date(year_span(rows if spine_rows is None else spine_rows)[1], F.lit(12), F.lit(31))
     ac_py = ac_py.where(F.col("period") <= spine_end)
     own = rows.select("account", F.when(is_ac(), "ac").when(is_fc(), "fc").otherwise("other").alias("kind"),
                       "period", "value")
@@ -122,29 +124,31 @@ def by_year(rows: DataFrame, basis: str = "FY") -> DataFrame:
     )
 
 
-def on_grid(rows: DataFrame, basis: str = "FY", completed_before: _dt.date | None = None) -> DataFrame:
-    grid = spine_year_grid(rows, basis, completed_before)
-    return grid.join(by_year(rows, basis), ["account", "year"], "left")
+def on_grid(ledger: DataFrame, filters: Filters = None, basis: str = "FY",
+            completed_before: _dt.date | None = None) -> DataFrame:
+    """Year sums of the selected rows on every year of the whole ledger's spine."""
+    rows, everything = dated(ledger, filters), dated(ledger)
+    grid = spine_year_grid(rows, basis, completed_before, everything)
+    return grid.join(by_year(rows, basis, everything), ["account", "year"], "left")
 
 
 def total_value(ledger: DataFrame, filters: Filters = None) -> DataFrame:
-    g = on_grid(dated(ledger, filters))
+    g = on_grid(ledger, filters)
     return g.select("account", F.col("year").alias("fy"), "total_value")
 
 
 def actual_vs_forecast(ledger: DataFrame, filters: Filters = None) -> DataFrame:
-    g = on_grid(dated(ledger, filters))
+    g = on_grid(ledger, filters)
     return g.select("account", F.col("year").alias("fy"), "ac", "fc")
 
 
 def prior_year(ledger: DataFrame, filters: Filters = None) -> DataFrame:
-    g = on_grid(dated(ledger, filters))
+    g = on_grid(ledger, filters)
     return g.select("account", F.col("year").alias("fy"), "py")
 
 
 def completed_years(ledger: DataFrame, as_of, filters: Filters = None) -> DataFrame:
-    rows = dated(ledger, filters)
-    g = on_grid(rows)
+    g = on_grid(ledger, filters)
     done = F.substring("year", 3, 8).cast("int") < D.fiscal_year(F.lit(as_of))
     return g.select("account", F.col("year").alias("fy"),
                     F.when(done, F.col("ac")).alias("ac_completed"),
@@ -153,7 +157,7 @@ def completed_years(ledger: DataFrame, as_of, filters: Filters = None) -> DataFr
 
 def previous_years(ledger: DataFrame, as_of, basis: str = "FY", filters: Filters = None) -> DataFrame:
     b = basis_of(basis)
-    g = on_grid(dated(ledger, filters), b, completed_before=as_of)
+    g = on_grid(ledger, filters, b, completed_before=as_of)
     return g.select("account", "year", "ac", "fc")
 
 
@@ -161,7 +165,7 @@ def year_basis(ledger: DataFrame, basis: str | None = "CY", filters: Filters = N
     """Monthly AC and FC per account on the chosen basis, for every month of the spine."""
     b = basis_of(basis)
     rows = dated(ledger, filters)
-    lo, hi = year_span(rows)
+    lo, hi = year_span(dated(ledger))
     months = F.sequence(F.make_date(lo, F.lit(1), F.lit(1)), F.make_date(hi, F.lit(12), F.lit(1)),
                         F.expr("INTERVAL 1 MONTH"))
     grid = accounts(rows).select("account", F.explode(months).alias("m"))

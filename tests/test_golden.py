@@ -110,3 +110,9 @@ def test_views_in_display_order(built):
     years = M.in_display_order(M.actual_vs_forecast(ledger), reg).collect()
     assert [r.fy for r in years[:4]] == ["FY2020", "FY2021", "FY2022", "FY2023"]
     assert years[-1].account == "Com Enhancement"
+
+
+def test_filters_keep_the_whole_spine(built):
+    ledger, _ = built
+    fees_only = M.prior_year(ledger, {"account": ["Fee and Tax"]})
+    assert sorted(r.fy for r in fees_only.collect()) == ["FY2020", "FY2021", "FY2022", "FY2023"]
