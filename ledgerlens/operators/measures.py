@@ -314,4 +314,5 @@ def in_display_order(view: DataFrame, register: DataFrame) -> DataFrame:
             order.append(F.col(f"{year_col}_sort").asc())
     if "month_sort" in view.columns:
         order.append(F.col("month_sort").asc())
-    return keyed.orderBy(*order) if order else keyed
+    # Views are report-sized (members times periods): one sorted partition, no range-partition sampling.
+    return keyed.coalesce(1).sortWithinPartitions(*order) if order else keyed
