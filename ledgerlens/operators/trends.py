@@ -163,3 +163,31 @@ def reconcile(built: DataFrame, exported: DataFrame) -> DataFrame:
     j = side(built, "built_value").join(side(exported, "export_value"), ["scenario", "account", "month"], "full")
     return j.select("scenario", "account", "month", "built_value", "export_value",
                     (F.col("built_value") - F.col("export_value")).alias("difference"))
+
+
+def edition_overlaps(windows: DataFrame, mapped_governing: DataFrame) -> DataFrame:
+    """Fiscal years governed by more than one qualifying edition, with each edition's amount per account.
+
+    Overlapping editions are both summed into the ledger; this shows by how much.
+    """
+    per_year = windows.groupBy("window_start").agg(F.count(F.lit(1)).alias("editions")).where(F.col("editions") > 1)
+    shared = windows.join(per_year, "window_start").select("vintage_id", "window_start", "editions")
+    amounts = mapped_governing.join(shared, "vintage_id").groupBy("window_start", "editions", "vintage_id", "account").agg(
+        F.sum("series_value").alias("value"))
+    return amounts.select(
+        F.concat(F.lit("FY"), (F.year("window_start") + 1).cast("string")).alias("fy"),
+        "vintage_id", "account", F.col("editions").cast("long"), "value")
+
+
+def coverage(ledger: DataFrame) -> DataFrame:
+    """Per account and month of its span, the AC and FC sums and whether each exists."""
+    m = ledger.groupBy("account", F.trunc("period", "month").alias("month")).agg(
+        F.sum(F.when(F.col("scenario") == "AC", F.col("value"))).alias("ac"),
+        F.sum(F.when(F.col("scenario") == "FC", F.col("value"))).alias("fc"),
+        F.max((F.col("scenario") == "AC").cast("int")).alias("_a"),
+        F.max((F.col("scenario") == "FC").cast("int")).alias("_f"))
+    grid = month_range_grid(m, ["account"]).join(m, ["account", "month"], "left")
+    has_a, has_f = F.coalesce(F.col("_a"), F.lit(0)) == 1, F.coalesce(F.col("_f"), F.lit(0)) == 1
+    status = (F.when(has_a & has_f, "both").when(has_a, "actual only").when(has_f, "forecast only")
+              .otherwise("neither"))
+    return grid.select("account", "month", "ac", "fc", status.alias("status"))

@@ -15,7 +15,8 @@ from ..operators import trends as TR
 from ..sources.sinks import replace_table, run_folder
 from ..sources.tables import read_source
 from .ledger_jobs import (
-    CROSSWALK_CTE, CSV_LEDGER_LOAD_SQL, GOVERNING_FORECAST_SQL, KPI_LEDGER_SQL, build_from_folder, typed_ledger,
+    CROSSWALK_CTE, CSV_LEDGER_LOAD_SQL, GOVERNING_FORECAST_SQL, KPI_LEDGER_SQL, VINTAGE_WINDOWS_SQL,
+    build_from_folder, typed_ledger,
 )
 
 
@@ -127,6 +128,19 @@ def vintage_revision(spark: SparkSession, base: str) -> DataFrame:
     return TR.vintage_revision(mapped, editions)
 
 
+def edition_overlap_report(spark: SparkSession, base: str) -> DataFrame:
+    """Fiscal years governed by several qualifying editions and what each edition adds per account."""
+    register = read_source(spark, base, "facility_register")
+    windows = FC.vintage_windows(read_source(spark, base, "vintages"))
+    gov = FC.governing_forecasts(read_source(spark, base, "forecasts"), windows)
+    return TR.edition_overlaps(windows, FC.map_codes(gov, R.crosswalk(spark, register)))
+
+
+def forecast_coverage(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF) -> DataFrame:
+    """Per account and month of the built ledger's span: actuals, governing forecast, or both."""
+    return TR.coverage(build_from_folder(spark, base, to_date_value(as_of)))
+
+
 def ledger_reconciliation(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF) -> DataFrame:
     """Ledger built from raw sources against the exported ledger, per scenario, account and month."""
     as_of = to_date_value(as_of)
@@ -329,3 +343,29 @@ SELECT f.account, f.series_id, f.month, b.b * datediff('month', f.first, f.month
 FROM f JOIN b USING (account, series_id) JOIN a USING (account, series_id)
 LEFT JOIN d ON d.account = f.account AND d.series_id = f.series_id AND d.moy = month(f.month)
 """
+
+EDITION_OVERLAP_REPORT_SQL = "WITH " + CROSSWALK_CTE + """,
+w AS (""" + VINTAGE_WINDOWS_SQL + """),
+n AS (SELECT window_start, count(*) AS editions FROM w GROUP BY window_start HAVING count(*) > 1),
+g AS (""" + GOVERNING_FORECAST_SQL + """)
+SELECT 'FY' || (year(w.window_start) + 1) AS fy, g.vintage_id, cwa.account, n.editions, sum(g.series_value) AS value
+FROM g JOIN w ON g.vintage_id = w.vintage_id JOIN n ON w.window_start = n.window_start
+JOIN cwa ON g.series_code = cwa.code
+GROUP BY ALL
+"""
+
+FORECAST_COVERAGE_SQL = """
+WITH ledger AS (""" + KPI_LEDGER_SQL + """),
+m AS (SELECT account, CAST(date_trunc('month', period) AS DATE) AS month,
+             sum(value) FILTER (WHERE scenario = 'AC') AS ac, sum(value) FILTER (WHERE scenario = 'FC') AS fc,
+             count(*) FILTER (WHERE scenario = 'AC') > 0 AS has_a, count(*) FILTER (WHERE scenario = 'FC') > 0 AS has_f
+      FROM ledger GROUP BY ALL),
+grid AS (SELECT b.account, CAST(g.m AS DATE) AS month
+         FROM (SELECT account, min(month) AS lo, max(month) AS hi FROM m GROUP BY account) b,
+              generate_series(b.lo, b.hi, INTERVAL 1 MONTH) AS g(m))
+SELECT grid.account, grid.month, m.ac, m.fc,
+  CASE WHEN coalesce(has_a, false) AND coalesce(has_f, false) THEN 'both'
+       WHEN coalesce(has_a, false) THEN 'actual only' WHEN coalesce(has_f, false) THEN 'forecast only'
+       ELSE 'neither' END AS status
+FROM grid LEFT JOIN m ON grid.account = m.account AND grid.month = m.month
+"""
