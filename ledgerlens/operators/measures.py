@@ -316,3 +316,18 @@ def in_display_order(view: DataFrame, register: DataFrame) -> DataFrame:
         order.append(F.col("month_sort").asc())
     # Views are report-sized (members times periods): one sorted partition, no range-partition sampling.
     return keyed.coalesce(1).sortWithinPartitions(*order) if order else keyed
+
+
+def fiscal_week_totals(ledger: DataFrame, fy_start_month: int = R.FY_START_MONTH, filters: Filters = None) -> DataFrame:
+    """AC and FC per account and fiscal week, keyed and labelled like the calendar's fiscal weeks.
+
+    The week is computed from each row's period in closed form, so no join with
+    a calendar table is needed.
+    """
+    rows = dated(ledger, filters)
+    fy, fw = D.fiscal_year(F.col("period"), fy_start_month), D.fiscal_week(F.col("period"), fy_start_month)
+    keyed = rows.withColumns({"fiscal_week_key": (fy * 100 + fw).cast("long"),
+                              "fiscal_week": F.concat(F.lit("FW"), F.lpad(fw.cast("string"), 2, "0"), F.lit(" "),
+                                                      fy.cast("string"))})
+    return keyed.groupBy("account", "fiscal_week_key", "fiscal_week").agg(
+        csum(is_ac()).alias("ac"), csum(is_fc()).alias("fc"))

@@ -89,6 +89,11 @@ def selection_labels(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR,
     return M.selection_labels(_dim(spark, base), year, basis)
 
 
+def fiscal_week_totals(spark: SparkSession, base: str, filters: M.Filters = None) -> DataFrame:
+    """AC and FC per account and fiscal week, for the weekly operations view."""
+    return M.fiscal_week_totals(typed_ledger(spark, base), filters=filters)
+
+
 def kpi_overview(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR, filters: M.Filters = None) -> DataFrame:
     """Flagship view: AC, PY and FC per account for one year, optionally for selected members."""
     return M.kpi_overview(typed_ledger(spark, base), year, filters)
@@ -333,3 +338,13 @@ SELECT timezone('America/Los_Angeles', TIMESTAMPTZ '2024-06-20 12:00:00+00') AS
   count(*) AS rows_loaded
 FROM ledger_export
 """
+
+FISCAL_WEEK_TOTALS_SQL = "WITH " + _ROWS + """,
+w AS (SELECT account, scenario, value, fyn,
+             ((period - CAST(isodow(period) - 1 AS INTEGER))
+              - (make_date(fyn - 1, 7, 1) - CAST(isodow(make_date(fyn - 1, 7, 1)) - 1 AS INTEGER))) // 7 + 1 AS fw
+      FROM r)
+SELECT account, fyn * 100 + fw AS fiscal_week_key, 'FW' || lpad(CAST(fw AS VARCHAR), 2, '0') || ' ' || fyn AS fiscal_week,
+  sum(value) FILTER (WHERE scenario = 'AC') AS ac, sum(value) FILTER (WHERE scenario = 'FC') AS fc
+FROM w GROUP BY ALL
+"""

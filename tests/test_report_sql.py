@@ -25,6 +25,7 @@ CASES = {
     "selection_labels": J.SELECTION_LABELS_SQL,
     "display_order": J.DISPLAY_ORDER_SQL,
     "refresh_audit": J.REFRESH_AUDIT_SQL,
+    "fiscal_week_totals": J.FISCAL_WEEK_TOTALS_SQL,
 }
 
 
