@@ -19,16 +19,32 @@ def monthly(rows: DataFrame, by: list[str]) -> DataFrame:
     return rows.groupBy(*by, F.trunc("period", "month").alias("month")).agg(F.sum("value").alias("ac"))
 
 
-def month_range_grid(monthly_rows: DataFrame, by: list[str]) -> DataFrame:
-    """Every month from each group's first to its last month, gaps included."""
-    bounds = monthly_rows.groupBy(*by).agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    return bounds.select(*by, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+def months_of_each(per_key: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
+    """Explode one aggregated row per key into every month from its first to its last, gaps included.
+
+    ``per_key`` holds ``lo``, ``hi`` and a map ``by_month`` from month to a
+    struct of ``fields``; months without an entry get NULL fields. The work
+    per key is one row per month, bounded by the calendar.
+    """
+    exploded = per_key.select(*keys, "by_month", F.explode(
+        F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    entry = F.element_at(F.col("by_month"), F.col("month"))
+    return exploded.select(*keys, "month", *[entry[f].alias(f) for f in fields])
+
+
+def per_month_map(rows: DataFrame, keys: list[str], aggs: dict[str, Column]) -> DataFrame:
+    """Aggregate ``rows`` by key and month, then keep each key's months as one map (one entry per month)."""
+    m = rows.groupBy(*keys, F.trunc("period", "month").alias("month")).agg(
+        *[c.alias(n) for n, c in aggs.items()])
+    return m.groupBy(*keys).agg(
+        F.min("month").alias("lo"), F.max("month").alias("hi"),
+        F.map_from_entries(F.collect_list(F.struct("month", F.struct(*aggs.keys())))).alias("by_month"))
 
 
 def rolling_twelve_months(ac_rows: DataFrame) -> DataFrame:
     """Trailing twelve-month actual totals per account and month."""
-    m = monthly(ac_rows, ["account"]).withColumn("has_rows", F.lit(1))
-    grid = month_range_grid(m, ["account"]).join(m, ["account", "month"], "left")
+    per_account = per_month_map(ac_rows, ["account"], {"ac": F.sum("value"), "has_rows": F.lit(1)})
+    grid = months_of_each(per_account, ["account"], ["ac", "has_rows"])
     w = Window.partitionBy("account").orderBy("month").rowsBetween(-11, 0)
     return grid.select(
         "account", "month", "ac", F.sum("ac").over(w).alias("r12_ac"),
@@ -65,15 +81,20 @@ def smoothed(ac_rows: DataFrame, alpha: float = 0.3) -> DataFrame:
     """Exponential smoothing of monthly actuals per account; months without actuals count as 0.
 
     The recursion s(t) = alpha*y(t) + (1-alpha)*s(t-1), s(first) = y(first),
-    is a fold over each account's months in date order. The months of one
-    account (one row per calendar month) are folded with the SQL
-    ``aggregate`` function, so the work stays in the JVM.
+    is a fold over each account's months in date order. One aggregate per
+    account keeps its monthly sums as a map (one entry per month); the months
+    from first to last, gaps included, are generated and folded with the SQL
+    ``aggregate`` function, so the work stays in the JVM and the sources are
+    read once.
     """
     m = monthly(ac_rows, ["account"])
-    grid = month_range_grid(m, ["account"]).join(m, ["account", "month"], "left").select(
-        "account", "month", F.coalesce(F.col("ac"), F.lit(0.0)).alias("actual"))
-    series = grid.groupBy("account").agg(F.array_sort(F.collect_list(F.struct("month", "actual"))).alias("ys"))
+    per_account = m.groupBy("account").agg(
+        F.min("month").alias("lo"), F.max("month").alias("hi"),
+        F.map_from_entries(F.collect_list(F.struct("month", F.coalesce(F.col("ac"), F.lit(0.0))))).alias("ys"))
     a = F.lit(float(alpha))
+    months = F.sequence(F.col("lo"), F.col("hi"), F.expr("INTERVAL 1 MONTH"))
+    ys = F.transform(months, lambda mth: F.struct(
+        mth.alias("month"), F.coalesce(F.element_at(F.col("ys"), mth), F.lit(0.0)).alias("actual")))
 
     def step(acc: Column, y: Column) -> Column:
         prev = F.try_element_at(acc, F.lit(-1))["smoothed"]
@@ -83,7 +104,7 @@ def smoothed(ac_rows: DataFrame, alpha: float = 0.3) -> DataFrame:
         return F.concat(acc, F.array(nxt))
 
     empty = F.array().cast("array<struct<month:date,actual:double,smoothed:double>>")
-    folded = series.select("account", F.aggregate("ys", empty, step).alias("s"))
+    folded = per_account.select("account", F.aggregate(ys, empty, step).alias("s"))
     return folded.select("account", F.inline("s"))
 
 
@@ -95,38 +116,39 @@ def seasonal_baseline(ac_rows: DataFrame, as_of, min_months: int = 24, horizon:
     used and series with fewer than ``min_months`` are skipped. With one free
     level per month of year, the least-squares slope is the pooled
     within-month slope and each month's level is its mean less the slope
-    times its mean t (Frisch-Waugh), so the fit is a few small aggregates:
+    times its mean t (Frisch-Waugh):
 
         b   = sum((t - tbar_m)(y - ybar_m)) / sum((t - tbar_m)^2)
         d_m = ybar_m - b * tbar_m,  a = mean of d_m,  c_m = d_m - a
 
-    A month of year without data gets c = 0. Everything runs on the monthly
-    series (one row per month), never on raw rows.
+    A month of year without data gets c = 0. The monthly series is computed
+    once; windows partitioned by series (one row per month each) give the
+    means and the slope, and one aggregate per series keeps the twelve levels
+    as a map for the projection.
     """
     keys = ["account", "series_id"]
     m = (monthly(ac_rows.where(F.col("series_id").isNotNull()), keys).where(F.col("ac").isNotNull())
-         .withColumnRenamed("ac", "y"))
-    series = m.groupBy(*keys).agg(F.min("month").alias("first"), F.count(F.lit(1)).alias("n")).where(
-        F.col("n") >= min_months)
-
-    def t_of(c: Column) -> Column:
-        return F.months_between(c, F.col("first")).cast("int")
-
-    obs = m.join(series, keys).select(*keys, "y", t_of(F.col("month")).alias("t"), F.month("month").alias("moy"))
-    by_moy = obs.groupBy(*keys, "moy").agg(F.avg("t").alias("tbar"), F.avg("y").alias("ybar"))
-    dev = obs.join(by_moy, keys + ["moy"]).groupBy(*keys).agg(
-        (F.sum((F.col("t") - F.col("tbar")) * (F.col("y") - F.col("ybar")))
-         / F.sum((F.col("t") - F.col("tbar")) ** 2)).alias("b"))
-    levels = by_moy.join(dev, keys).select(*keys, "moy", (F.col("ybar") - F.col("b") * F.col("tbar")).alias("d"))
-    base = levels.groupBy(*keys).agg(F.avg("d").alias("a"))
+         .withColumnRenamed("ac", "y").withColumn("moy", F.month("month")))
+    per_series = Window.partitionBy(*keys)
+    per_moy = Window.partitionBy(*keys, "moy")
+    obs = m.withColumns({"first": F.min("month").over(per_series), "n": F.count(F.lit(1)).over(per_series)})
+    obs = obs.where(F.col("n") >= min_months).withColumn("t", F.months_between("month", "first").cast("int"))
+    obs = obs.withColumns({"tbar": F.avg("t").over(per_moy), "ybar": F.avg("y").over(per_moy),
+                           "n_moy": F.count(F.lit(1)).over(per_moy)})
+    dt_ = F.col("t") - F.col("tbar")
+    obs = obs.withColumn("b", F.sum(dt_ * (F.col("y") - F.col("ybar"))).over(per_series)
+                         / F.sum(dt_ * dt_).over(per_series))
+    obs = obs.withColumn("d", F.col("ybar") - F.col("b") * F.col("tbar"))
+    fits = obs.groupBy(*keys).agg(
+        F.first("first").alias("first"), F.first("b").alias("b"),
+        (F.sum(F.col("d") / F.col("n_moy")) / F.sum(F.lit(1.0) / F.col("n_moy"))).alias("a"),
+        F.map_from_entries(F.collect_set(F.struct("moy", "d"))).alias("levels"))
     start = F.lit(D.to_date_value(as_of).replace(day=1))
-    future = series.join(dev, keys).join(base, keys).select(
-        *keys, "first", "b", "a",
-        F.explode(F.sequence(start, F.add_months(start, horizon - 1), F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    future = future.withColumn("moy", F.month("month"))
-    out = future.join(levels, keys + ["moy"], "left")
-    return out.select(*keys, "month", (F.col("b") * t_of(F.col("month")) + F.coalesce(F.col("d"), F.col("a")))
-                      .alias("baseline"))
+    future = fits.select(*keys, "first", "b", "a", "levels", F.explode(
+        F.sequence(start, F.add_months(start, horizon - 1), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    t_future = F.months_between("month", "first").cast("int")
+    level = F.coalesce(F.element_at("levels", F.month("month")), F.col("a"))
+    return future.select(*keys, "month", (F.col("b") * t_future + level).alias("baseline"))
 
 
 def forecast_error(actual_ledger: DataFrame, edition_lines: DataFrame) -> DataFrame:
@@ -181,13 +203,14 @@ def edition_overlaps(windows: DataFrame, mapped_governing: DataFrame) -> DataFra
 
 def coverage(ledger: DataFrame) -> DataFrame:
     """Per account and month of its span, the AC and FC sums and whether each exists."""
-    m = ledger.groupBy("account", F.trunc("period", "month").alias("month")).agg(
-        F.sum(F.when(F.col("scenario") == "AC", F.col("value"))).alias("ac"),
-        F.sum(F.when(F.col("scenario") == "FC", F.col("value"))).alias("fc"),
-        F.max((F.col("scenario") == "AC").cast("int")).alias("_a"),
-        F.max((F.col("scenario") == "FC").cast("int")).alias("_f"))
-    grid = month_range_grid(m, ["account"]).join(m, ["account", "month"], "left")
-    has_a, has_f = F.coalesce(F.col("_a"), F.lit(0)) == 1, F.coalesce(F.col("_f"), F.lit(0)) == 1
+    per_account = per_month_map(ledger, ["account"], {
+        "ac": F.sum(F.when(F.col("scenario") == "AC", F.col("value"))),
+        "fc": F.sum(F.when(F.col("scenario") == "FC", F.col("value"))),
+        "has_a": F.max(F.col("scenario") == "AC"),
+        "has_f": F.max(F.col("scenario") == "FC"),
+    })
+    grid = months_of_each(per_account, ["account"], ["ac", "fc", "has_a", "has_f"])
+    has_a, has_f = F.coalesce(F.col("has_a"), F.lit(False)), F.coalesce(F.col("has_f"), F.lit(False))
     status = (F.when(has_a & has_f, "both").when(has_a, "actual only").when(has_f, "forecast only")
               .otherwise("neither"))
     return grid.select("account", "month", "ac", "fc", status.alias("status"))
