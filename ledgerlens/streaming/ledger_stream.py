@@ -33,10 +33,17 @@ def actual_lines_stream(deliveries: DataFrame, fees: DataFrame, register: DataFr
 
 
 def start(spark: SparkSession, deliveries: DataFrame, fees: DataFrame, register: DataFrame, as_of,
-          folder: str, available_now: bool = True):
+          folder: str, available_now: bool = True, keep_versions: int = 2):
+    """Start the stream. Versions this run wrote are pruned to the newest ``keep_versions``.
+
+    The newest two are always kept: a replayed batch rebuilds the newest one
+    from its predecessor.
+    """
     lines = actual_lines_stream(deliveries, fees, register, as_of)
     sums = lines.groupBy(*KEY).agg(F.sum("amount").alias("value")).select(LEDGER_COLUMNS)
     table = f"{folder}/ledger"
+    keep = max(2, keep_versions)
+    written: list[int] = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds both the key set and the new rows; keep it so the aggregate runs once.
@@ -45,6 +52,10 @@ def start(spark: SparkSession, deliveries: DataFrame, fees: DataFrame, register:
             store.upsert(batch.sparkSession, table, batch, KEY, batch_id, batch_id - 1 if batch_id > 0 else None)
         finally:
             batch.unpersist()
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > keep:
+            store.drop_version(batch.sparkSession, table, written.pop(0))
 
     writer = (sums.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", f"{folder}/_progress"))

@@ -36,6 +36,14 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
+def drop_version(spark: SparkSession, path: str, version: int) -> None:
+    """Delete one version folder; callers only pass versions they wrote themselves in this run."""
+    fs, _, jvm = _fs(spark, path)
+    target = jvm.org.apache.hadoop.fs.Path(version_path(path, version))
+    if fs.exists(target):
+        fs.delete(target, True)
+
+
 def version_path(path: str, version: int) -> str:
     return f"{path}/{VERSION_PREFIX}{version:012d}"
 

@@ -53,6 +53,10 @@ def test_ledger_stream_restart(spark, sf0001):
     _same(final, batch)
     # a restart with nothing new changes nothing
     _same(ledger_stream.ledger_stream_build(spark, base, folder=folder), batch)
+    # each run pruned the versions it wrote down to the newest two
+    from ledgerlens.streaming import store
+
+    assert 2 <= len(store.committed_versions(spark, f"{folder}/ledger")) <= 4
 
 
 def test_fee_month_stream_matches_batch(spark, sf0001):
