@@ -13,9 +13,6 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONTHS_SHORT = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
-
-
 def to_date_value(x) -> _dt.date:
     """Parse a date argument given as ``date`` or ISO text."""
     if isinstance(x, _dt.datetime):

@@ -67,7 +67,3 @@ def read_source(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one source table with its declared schema, columns in declared order."""
     schema = SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(base, name)).select([f.name for f in schema.fields])
-
-
-def read_sources(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
-    return [read_source(spark, base, n) for n in names]
