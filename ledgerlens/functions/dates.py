@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def to_date_value(x) -> _dt.date:
     """Parse a date argument given as ``date`` or ISO text."""
     if isinstance(x, _dt.datetime):
