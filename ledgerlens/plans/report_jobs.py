@@ -7,7 +7,6 @@ facility register; nothing is read from the raw sources.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.dates import to_date_value
 from ..operators import calendar as CAL
