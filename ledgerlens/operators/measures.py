@@ -208,13 +208,30 @@ def monthly_trend(ledger: DataFrame, year: str = R.DEFAULT_YEAR, basis: str = "F
         "account", D.month_short(F.col("m")).alias("month"), F.col("month_sort").cast("long"), "ac", "fc")
 
 
-def component_drilldown(ledger: DataFrame, year: str = R.DEFAULT_YEAR, filters: Filters = None) -> DataFrame:
+def with_actuals_only(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Keep rows whose label set has at least one AC row anywhere in the ledger (a left semi join).
+
+    This is the dashboard's way of hiding empty series; labels match with
+    NULLs equal to NULLs, and the other side is one row per label set.
+    """
+    labels = ["series_id", "account", "series_group", "series"]
+    members = ledger.where(F.col("scenario") == "AC").select(*labels).distinct()
+    cond = [rows[c].eqNullSafe(members[c]) for c in labels]
+    return rows.join(members, cond, "left_semi")
+
+
+def component_drilldown(ledger: DataFrame, year: str = R.DEFAULT_YEAR, filters: Filters = None,
+                        actuals_only: bool = False) -> DataFrame:
     """PY, AC and FC at account, group and series level; subtotals per account, no grand total.
 
     Rows are summed once at series level, then rolled up; the level comes from
     ``grouping_id`` so a NULL label of a real row never passes for a subtotal.
+    With ``actuals_only``, series without any actual row are hidden.
     """
-    leaf = selected_year_sums(dated(ledger, filters), year, by=["account", "series_group", "series"])
+    rows = dated(ledger, filters)
+    if actuals_only:
+        rows = with_actuals_only(rows, ledger)
+    leaf = selected_year_sums(rows, year, by=["account", "series_group", "series"])
     rolled = leaf.rollup("account", "series_group", "series").agg(
         F.grouping_id().alias("gid"), F.sum("py").alias("py"), F.sum("ac").alias("ac"), F.sum("fc").alias("fc"))
     level = F.when(F.col("gid") == 0, "series").when(F.col("gid") == 1, "group").when(F.col("gid") == 3, "account")

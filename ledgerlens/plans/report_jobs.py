@@ -111,9 +111,9 @@ def previous_years(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF, basis:
 
 
 def component_drilldown(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR,
-                        filters: M.Filters = None) -> DataFrame:
+                        filters: M.Filters = None, actuals_only: bool = False) -> DataFrame:
     """PY, AC and FC at account, group and series level with account subtotals."""
-    return M.component_drilldown(typed_ledger(spark, base), year, filters)
+    return M.component_drilldown(typed_ledger(spark, base), year, filters, actuals_only)
 
 
 def display_order(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR) -> DataFrame:

@@ -116,3 +116,14 @@ def test_filters_keep_the_whole_spine(built):
     ledger, _ = built
     fees_only = M.prior_year(ledger, {"account": ["Fee and Tax"]})
     assert sorted(r.fy for r in fees_only.collect()) == ["FY2020", "FY2021", "FY2022", "FY2023"]
+
+
+def test_actuals_only_hides_forecast_only_series(built):
+    ledger, _ = built
+    everything = {(r.level, r.series_group, r.series) for r in
+                  M.component_drilldown(ledger, "FY2022").where("account = 'Fee and Tax'").collect()}
+    shown = {(r.level, r.series_group, r.series) for r in
+             M.component_drilldown(ledger, "FY2022", actuals_only=True).where("account = 'Fee and Tax'").collect()}
+    # B1a (Central MSW) only has forecasts; B3b (Private Special) has an actual
+    assert ("series", "Central", "MSW") in everything and ("series", "Central", "MSW") not in shown
+    assert ("series", "Private", "Special") in shown
