@@ -61,18 +61,23 @@ def _sources(spark: SparkSession, base: str):
             read_source(spark, base, "facility_register"))
 
 
-def bootstrap(spark: SparkSession, base: str, folder: str, as_of, watermark) -> None:
+def bootstrap(spark: SparkSession, base: str, folder: str, as_of, watermark) -> tuple:
     """First load: the full ledger over rows loaded up to ``watermark``, stored as version 0."""
     d, f, v, fc, reg = _sources(spark, base)
     wm = F.lit(_instant(watermark))
     ledger = L.build_ledger(d.where(F.col("loaded_at") <= wm), f.where(F.col("loaded_at") <= wm), v, fc, reg, as_of)
     ledger.write.mode("overwrite").parquet(store.version_path(f"{folder}/ledger", 0))
     write_watermark(spark, folder, _instant(watermark), 0)
+    return _instant(watermark), 0
 
 
-def merge_new_rows(spark: SparkSession, base: str, folder: str, as_of) -> DataFrame:
-    """Apply rows loaded after the stored watermark; returns the current ledger."""
-    wm, version = read_watermark(spark, folder)
+def merge_new_rows(spark: SparkSession, base: str, folder: str, as_of, record: tuple | None = None) -> DataFrame:
+    """Apply rows loaded after the stored watermark; returns the current ledger.
+
+    ``record`` is the (watermark, version) pair when the caller has just read
+    or written it.
+    """
+    wm, version = record if record is not None else read_watermark(spark, folder)
     current = store.read_version(spark, f"{folder}/ledger", version)
     d, f, v, fc, reg = _sources(spark, base)
     new_d = d.where(F.col("loaded_at") > F.lit(wm))
@@ -98,6 +103,7 @@ def ledger_incremental_merge(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_
     """Bring the stored ledger in ``folder`` up to date; bootstrap it at ``watermark`` on first use."""
     folder = folder or run_folder(spark, "ledger_incremental_merge")
     as_of = to_date_value(as_of)
-    if read_watermark(spark, folder) is None:
-        bootstrap(spark, base, folder, as_of, watermark)
-    return merge_new_rows(spark, base, folder, as_of).select(LEDGER_COLUMNS)
+    record = read_watermark(spark, folder)
+    if record is None:
+        record = bootstrap(spark, base, folder, as_of, watermark)
+    return merge_new_rows(spark, base, folder, as_of, record).select(LEDGER_COLUMNS)
