@@ -22,3 +22,14 @@ def test_runs_a_job(spark, sf0001, capsys):
 
     main(["kpi_overview", sf0001, "--year", "FY2023", "--show", "3"])
     assert "FY2023" in capsys.readouterr().out
+
+
+def test_writes_a_job_result(spark, sf0001):
+    import os
+    import tempfile
+
+    from ledgerlens.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "overview")
+    main(["kpi_overview", sf0001, "--year", "FY2023", "--out", out])
+    assert spark.read.parquet(out).count() == report_jobs.kpi_overview(spark, sf0001, year="FY2023").count()

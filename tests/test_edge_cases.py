@@ -160,3 +160,17 @@ def test_kpi_ledger_replaces_the_stored_table(spark, sf0001):
     stored = spark.read.parquet(target)
     assert stored.count() == later.count() == LJ.build_from_folder(spark, sf0001, "2020-01-15").count()
     assert stored.where("scenario = 'AC' AND period >= DATE'2020-01-01'").count() == 0
+
+
+def test_csv_line_breaks_inside_quotes_are_not_honoured(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(folder, "ledger.csv")
+    # Made-up export rows: the second one has a line break inside a quoted label.
+    text = ("Type,Date,SeriesID,Account,Group,Series,Value\n"
+            "AC,2021-07-01,A1a,Waste Generation,Wet,Central,1\n"
+            'AC,2021-07-01,A1a,"Waste\nGeneration",Wet,Central,2\n')
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+    rows = type_ledger(read_ledger_csv(spark, path, encoding="UTF-8")).collect()
+    assert len(rows) == 3
+    assert rows[0].value == 1.0
