@@ -23,6 +23,9 @@ def test_ledger_scans_each_source_once(spark, sf001):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
     assert plan.count("Exchange hashpartitioning") <= 2
+    # only the columns the ledger needs are read
+    assert "ReadSchema: struct<submission_date:date,entity:string,rate_type:string,revenue_type:string,units:double>" in plan
+    assert "loaded_at" not in plan and "fee_id" not in plan
 
 
 def test_skewed_join_is_preaggregated(spark, sf001):
