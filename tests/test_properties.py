@@ -87,3 +87,40 @@ def test_drilldown_levels_add_up(spark, sf001):
                     assert not vals
                 else:
                     assert abs(p[m] - sum(vals)) < 1e-6 * max(1.0, abs(p[m])), (key, m)
+
+
+def _sums(df, keys):
+    return {tuple(r[k] for k in keys): r["v"] for r in df.groupBy(*keys).agg(F.sum("value").alias("v")).collect()}
+
+
+def _close(a, b):
+    assert a.keys() == b.keys()
+    for k in a:
+        x, y = a[k], b[k]
+        assert (x is None and y is None) or abs(x - y) <= 1e-6 * max(1.0, abs(y)), k
+
+
+def test_ledger_equals_its_branches_after_the_cutoff(spark, sf001):
+    from functools import reduce
+
+    from ledgerlens.plans import ledger_jobs as J
+
+    names = ["generation", "fee_tax", "tonnage", "loads", "allocation", "enhancement"]
+    branches = [getattr(J, f"{n}_{kind}")(spark, sf001) for n in names for kind in ("actuals", "forecast")]
+    union = reduce(lambda a, b: a.unionByName(b), branches)
+    union = union.where((F.col("scenario") == "FC") | (F.col("period") < F.lit(dt.date(2024, 6, 1))))
+    keys = ["scenario", "period", "account"]
+    _close(_sums(J.build_from_folder(spark, sf001), keys), _sums(union, keys))
+
+
+def test_classified_rows_add_up_to_the_branches(spark, sf001):
+    from functools import reduce
+
+    from ledgerlens.plans import ledger_jobs as J
+
+    keys = ["account", "period", "series_id", "series_group", "series"]
+    lines = J.classify_rows(spark, sf001).withColumnRenamed("amount", "value")
+    actuals = reduce(lambda a, b: a.unionByName(b), [getattr(J, f"{n}_actuals")(spark, sf001) for n in
+                                                    ["generation", "fee_tax", "tonnage", "loads", "allocation",
+                                                     "enhancement"]])
+    _close(_sums(lines, keys), _sums(actuals, keys))
