@@ -17,8 +17,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import map_rows
-
 OTHER = 0  # the class of white space, digits, signs and rare bytes
 
 
@@ -96,34 +94,27 @@ def training_texts(docs: DataFrame, per_language: int = 300, longest: int = 20_0
     return texts
 
 
-def detected_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
-    """The language of each row of ``docs(doc_id, text)``.
+def language(text: Column, trees: ContextTrees) -> Column:
+    """The language of a text column, as a struct of ``lang_pred`` and ``score``.
 
-    Returns ``doc_id``, ``lang_pred`` and ``score``, the chance of that language against
-    the others, given equally likely languages. A text that is null or has no letter,
-    or any text if no language was learned, is ``und`` with score 0.
+    The score is the chance of that language against the others, given equally likely
+    languages. A text that is null or has no letter, or any text if no language was
+    learned, is ``und`` with score 0.
     """
 
-    def make():
-        def run(rows):
-            texts = pc.utf8_lower(pa.array(rows["text"], pa.string())).cast(pa.binary()).to_pylist()
-            names, scores = [], []
-            for text, letters in zip(texts, rows["letters"]):
-                if not letters or not trees.languages:
-                    names.append("und")
-                    scores.append(0.0)
-                    continue
-                bits = trees.code_lengths(text)
-                best = int(bits.argmin())
-                names.append(trees.languages[best])
-                scores.append(float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
-            return {"doc_id": rows["doc_id"], "lang_pred": names, "score": scores}
-
-        return run
-
-    marked = docs.select("doc_id", "text", has_letter(F.col("text")).alias("letters"))
-    return map_rows(marked, "doc_id long, lang_pred string, score double", ["doc_id", "text", "letters"], make)
-
-
-def has_letter(text: Column) -> Column:
-    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    def detect(texts: pa.Array) -> pa.Array:
+        names, scores = [], []
+        for low in pc.utf8_lower(texts).cast(pa.binary()).to_pylist():
+            bits = trees.code_lengths(low)
+            best = int(bits.argmin())
+            names.append(trees.languages[best])
+            scores.append(float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang_pred", "score"])
+
+    unknown = F.struct(F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+    if not trees.languages:
+        return unknown
+    # The function sees every row, so texts without a letter go in as empty ones.
+    has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    found = F.arrow_udf(detect, "lang_pred string, score double")(F.when(has_letter, text).otherwise(F.lit("")))
+    return F.when(has_letter, found).otherwise(unknown)

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from ..sources.sinks import run_folder
 from .bpe import encoded_and_decoded
 from .curve_packing import packed_sequences
-from .language_id import context_trees, detected_languages, training_texts
+from .language_id import context_trees, language, training_texts
+from .page_text import page_texts
 from .personal_data import BASE_KINDS, listed, personal_data
 from .simhash import near_duplicates
 from .tables import read_table
 from .token_store import stored_documents, write_tokens
-from .toxicity import toxicity_scores, toxicity_weights
+from .toxicity import toxicity, toxicity_weights
+from .vector_forest import nearest_vectors
 from .winnowing import edited_likeness
 
 
@@ -55,16 +57,15 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """The language of every document, learned from two thirds of the corpus; the rest is held out."""
     docs = read_table(spark, base, "documents")
     trees = context_trees(training_texts(docs.where(fold(3) != 1)))
-    found = detected_languages(docs, trees)
-    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score")
+    return docs.select("doc_id", (fold(3) == 1).alias("held_out"), language(F.col("text"), trees).alias("found")).select("doc_id", "held_out", "found.*")
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """A toxicity score for every document, learned from four fifths of the labels; the rest is held out."""
     docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
     labelled = docs.select("doc_id", "text").where(fold(5) != 0).join(labels.select("doc_id", "toxic"), "doc_id")
-    found = toxicity_scores(docs, toxicity_weights(labelled))
-    return found.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    found = docs.select("doc_id", (fold(5) == 0).alias("held_out"), toxicity(F.col("text"), toxicity_weights(labelled)).alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def personal_data_report(spark: SparkSession, base: str) -> DataFrame:
@@ -90,3 +91,13 @@ def winnowed_likeness(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         "fingerprint", "edited_fingerprint", "near_edited", "near_next",
     )
+
+
+def page_main_text(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts, comments and markup."""
+    return page_texts(read_table(spark, base, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, searched in all others."""
+    return nearest_vectors(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0, 20)

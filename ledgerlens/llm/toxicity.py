@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tables import map_rows
@@ -58,21 +58,23 @@ def features(text: bytes) -> np.ndarray:
     return ((mixed ^ (mixed >> np.uint64(29))) * np.uint64(STEP) >> np.uint64(64 - HASH_BITS)).astype(np.int32)
 
 
-def lowered(texts: list[str | None]) -> list[bytes]:
-    return pc.fill_null(pc.utf8_lower(pa.array(texts, pa.string())), "").cast(pa.binary()).to_pylist()
+def lowered(texts: pa.Array) -> list[bytes]:
+    return pc.fill_null(pc.utf8_lower(texts), "").cast(pa.binary()).to_pylist()
 
 
 class Ftrl:
     """FTRL-proximal logistic regression with binary features and an unpenalised bias."""
 
-    def __init__(self, alpha: float = 0.3, beta: float = 1.0, l1: float = 2.0, l2: float = 1.0):
+    def __init__(self, alpha: float = 2.0, beta: float = 1.0, l1: float = 6.0, l2: float = 0.0):
         self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
         self.z, self.n = np.zeros(1 + (1 << HASH_BITS)), np.zeros(1 + (1 << HASH_BITS))
 
     def weights(self, at: np.ndarray | slice) -> np.ndarray:
+        """Weights of some features; the last of ``at`` is the bias, which has no L1 penalty."""
         z, n = self.z[at], self.n[at]
-        l1 = np.where(np.arange(len(self.z))[at] == len(self.z) - 1, 0.0, self.l1)
-        return -np.sign(z) * np.maximum(0, np.abs(z) - l1) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
+        size = np.maximum(0, np.abs(z) - self.l1)
+        size[-1] = abs(z[-1])
+        return -np.sign(z) * size / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
     def learn(self, used: np.ndarray, label: int) -> None:
         at = np.r_[used, len(self.z) - 1]
@@ -83,7 +85,7 @@ class Ftrl:
         self.n[at] = n + slope * slope
 
 
-def toxicity_weights(labelled: DataFrame, most_rows: int = 6000, longest: int = 20_000, rounds: int = 3) -> tuple[np.ndarray, np.ndarray, float]:
+def toxicity_weights(labelled: DataFrame, most_rows: int = 10_000, longest: int = 20_000, rounds: int = 5) -> tuple[np.ndarray, np.ndarray, float]:
     """Learn from ``labelled(doc_id, text, toxic)``: the weights in use, their values and the bias.
 
     Training takes about ``most_rows`` rows, chosen by a hash of their id, and leaves out
@@ -96,7 +98,7 @@ def toxicity_weights(labelled: DataFrame, most_rows: int = 6000, longest: int =
     chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def make():
-        return lambda rows: {"doc_id": rows["doc_id"], "toxic": rows["toxic"], "used": [np.unique(features(t)).astype("<i4").tobytes() for t in lowered(rows["text"])]}
+        return lambda rows: {"doc_id": rows["doc_id"], "toxic": rows["toxic"], "used": [np.unique(features(t)).astype("<i4").tobytes() for t in lowered(pa.array(rows["text"], pa.string()))]}
 
     examples = map_rows(chosen, "doc_id long, toxic int, used binary", ["doc_id", "toxic", "text"], make).orderBy(F.xxhash64("doc_id"), "doc_id").toArrow()
     used, labels = [np.frombuffer(u, "<i4") for u in examples.column("used").to_pylist()], examples.column("toxic").to_pylist()
@@ -109,24 +111,23 @@ def toxicity_weights(labelled: DataFrame, most_rows: int = 6000, longest: int =
     return at.astype(np.int32), weights[at].astype(np.float32), float(weights[-1])
 
 
-def toxicity_scores(docs: DataFrame, weights: tuple[np.ndarray, np.ndarray, float]) -> DataFrame:
-    """``(doc_id, score)`` for each row of ``docs(doc_id, text)``; higher is likelier toxic.
+def toxicity(text: Column, weights: tuple[np.ndarray, np.ndarray, float]) -> Column:
+    """The toxicity score of a text column, from 0 to 1; higher is likelier toxic.
 
     Each feature counts once per text. A null or empty text scores as one without
     any telling feature.
     """
     at, values, bias = weights
 
-    def make():
+    def score(texts: pa.Array) -> pa.Array:
         table = np.zeros(1 << HASH_BITS, np.float32)
         table[at] = values
         telling = table != 0
-
-        def score(text: bytes) -> float:
-            used = features(text)
+        scores = []
+        for low in lowered(texts):
+            used = features(low)
             total = bias + float(table[np.unique(used[telling[used]])].sum())
-            return float(1 / (1 + np.exp(-np.clip(total, -35, 35))))
-
-        return lambda rows: {"doc_id": rows["doc_id"], "score": [score(t) for t in lowered(rows["text"])]}
+            scores.append(float(1 / (1 + np.exp(-np.clip(total, -35, 35)))))
+        return pa.array(scores, pa.float64())
 
-    return map_rows(docs, "doc_id long, score double", ["doc_id", "text"], make)
+    return F.arrow_udf(score, "double")(text)
