@@ -148,7 +148,7 @@ def byte_of_letter() -> dict[str, int]:
 class BacktrackingEncoder(WordEncoder):
     """A word encoder whose merges are made here; the library only normalises and splits new words."""
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 600_000):
         super().__init__(path, remembered)
         self.model = BytePairModel(path)
 

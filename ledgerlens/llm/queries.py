@@ -81,7 +81,7 @@ def token_files(spark: SparkSession, base: str, tokenizer: str | None = None, fo
     """Write the corpus as token-id files, read them back and list where each document lies."""
     folder = folder or run_folder(spark, "token_files")
     write_tokens(read_table(spark, base, "documents"), tokenizer or tokenizer_file("word_bpe_49k.json"), folder, end_id=2)
-    return stored_documents(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return stored_documents(spark, folder, with_ids=False).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def winnowed_likeness(spark: SparkSession, base: str) -> DataFrame:

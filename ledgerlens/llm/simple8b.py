@@ -18,15 +18,11 @@ def pack(values: np.ndarray) -> np.ndarray:
     values = np.ascontiguousarray(values, np.uint64)
     n = len(values)
     take = np.zeros(n, np.int64)  # how many numbers a word that starts here holds
-    for count in COUNTS:
-        if count > n:
-            continue
-        small = values < np.uint64(1 << (60 // count))
-        misfits = np.zeros(n + 1, np.int32)
-        np.cumsum(~small, out=misfits[1:])
-        fits = misfits[count:] == misfits[: n + 1 - count]
-        head = take[: len(fits)]
-        head[fits & (head == 0)] = count
+    for count in reversed(COUNTS):
+        small = np.flatnonzero(values < np.uint64(1 << (60 // count)))
+        if len(small) >= count:  # small numbers in a row have successive places
+            first = small[: len(small) - count + 1]
+            take[first[small[count - 1 :] - first == count - 1]] = count
     steps, at, starts = np.maximum(take, 1).tolist(), 0, []
     while at < n:
         starts.append(at)

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+SIGNS = r"!-&(-/:-@\[-`{-~"  # ASCII signs but for the apostrophe, which begins endings such as 's
+#: A plain word and the signs after it are looked up apart; anything else goes up to the next white space.
+WORDS = re.compile(rf"[{SPACE}]*[{LETTERS}]+(?=[{SIGNS}]*(?:[{SPACE}]|\Z))|[{SIGNS}]+(?=[{SPACE}]|\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
 class WordEncoder:
@@ -23,7 +25,7 @@ class WordEncoder:
     At most ``2 * remembered`` words stay in memory; words not met for long are forgotten.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 600_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core.
@@ -36,7 +38,7 @@ class WordEncoder:
         self.older: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def _special_ids(self, text: str) -> bytes:
         return self._ids([text])[0]

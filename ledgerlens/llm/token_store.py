@@ -65,8 +65,12 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int | Non
     ordered.mapInArrow(blocks, BLOCK_DDL).write.option("compression", "zstd").parquet(folder)
 
 
-def stored_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of a store: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and the ``ids``."""
+def stored_documents(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
+    """Every document of a store, read from its files.
+
+    Returns ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens``, the
+    ``ids_crc32`` and the ``ids`` as little-endian 32-bit integers, null without ``with_ids``.
+    """
     blocks = spark.read.schema(BLOCK_DDL).parquet(folder)
     # One row per part, so the single window is as small as the list of files.
     parts = blocks.groupBy("part").agg(F.sum("ids").alias("ids"))
@@ -82,7 +86,7 @@ def stored_documents(spark: SparkSession, folder: str) -> DataFrame:
                 pieces = [ids[4 * (e - n) : 4 * e] for e, n in zip(ends.tolist(), lengths)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc_ids, pa.int64()), pa.array(start + ends - lengths, pa.int64()), pa.array(lengths, pa.int64()),
-                     pa.array([zlib.crc32(p) for p in pieces], pa.int64()), pa.array(pieces, pa.binary())],
+                     pa.array([zlib.crc32(p) for p in pieces], pa.int64()), pa.array(pieces if with_ids else [None] * len(pieces), pa.binary())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32", "ids"],
                 )
 
