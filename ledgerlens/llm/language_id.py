@@ -44,6 +44,8 @@ class ContextTrees:
 def context_trees(samples: dict[str, list[str]], classes: int = 48) -> ContextTrees:
     """Train one tree per language. The ``classes`` most common bytes of words are told apart."""
     languages = sorted(samples)
+    if not languages:
+        return ContextTrees([], np.zeros(256, np.int32), np.zeros(classes**3, np.int32), np.zeros((1, classes, 0), np.float32))
     texts = {k: " ".join(v).lower().encode("utf-8", "replace") for k, v in samples.items()}
     common = sum((np.bincount(np.frombuffer(t, np.uint8), minlength=256) / max(1, len(t)) for t in texts.values()), np.zeros(256))
     common[[b for b in range(128) if not chr(b).isalpha()]] = 0

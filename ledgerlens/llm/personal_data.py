@@ -34,12 +34,13 @@ BASE_KINDS = ["email", "ip", "card", "phone"]
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]", "iban": "[A-Z]{2}[0-9]{2}", "ssn": "-[0-9]{2}-"}
 #: Score of a confirmed span, before its surroundings are looked at.
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "ssn": 0.3}
-#: Words within 40 characters before a span that make its kind likelier.
+#: Words that make a kind likelier, within 40 characters before a span and after the last one of its kind.
 NEARBY = {
     "email": "mail|contact|write", "ip": "ip|host|server|address", "card": "card|visa|credit|mastercard|amex|payment",
     "phone": "phone|tel|call|mobile|fax", "iban": "iban|account|bank|transfer", "ssn": "ssn|social security|tax id",
 }
 WORD_BONUS, LEAST_SCORE = 0.3, 0.5
+PLACED_AT_ONCE = 250
 SPANS = "array<struct<start:long,rank:int,kind:string,end:long,text:string,score:double>>"
 
 
@@ -78,22 +79,32 @@ def _proposals(kind: str, text: Column) -> Column:
     """All matches of a kind with their places, from the text's pieces between them."""
     pattern = F.lit(PATTERNS[kind])
     matches, gaps = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, PATTERNS[kind], -1)
-    steps = F.transform(matches, lambda m, i: F.struct(m.alias("text"), F.length(F.get(gaps, i)).cast("long").alias("gap"), F.length(m).cast("long").alias("size")))
-    none = F.array().cast("array<struct<start:long,end:long,text:string>>")
-    placed = F.aggregate(
-        steps, F.struct(F.lit(0).cast("long").alias("at"), none.alias("found")),
-        lambda done, s: F.struct(
-            (done["at"] + s["gap"] + s["size"]).alias("at"),
-            F.concat(done["found"], F.array(F.struct((done["at"] + s["gap"]).alias("start"), (done["at"] + s["gap"] + s["size"]).alias("end"), s["text"].alias("text")))).alias("found"),
-        ),
-    )["found"]
-    return placed
+    steps = F.zip_with(matches, gaps, lambda m, gap: F.struct(
+        m.alias("text"), F.length(gap).cast("long").alias("gap"), F.substring(gap, -40, 40).alias("before"), F.length(m).cast("long").alias("size"),
+    ))
+    none = F.array().cast("array<struct<start:long,end:long,text:string,before:string>>")
+
+    def place(done: Column, s: Column) -> Column:
+        start = done["at"] + s["gap"]
+        span = F.struct(start.alias("start"), (start + s["size"]).alias("end"), s["text"].alias("text"), s["before"].alias("before"))
+        return F.struct((start + s["size"]).alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
+
+    def place_all(steps: Column) -> Column:
+        # Lists are copied as they grow, so long ones are put together from short ones.
+        def place_some(done: Column, first: Column) -> Column:
+            some = F.aggregate(F.slice(steps, first, PLACED_AT_ONCE), F.struct(done["at"].alias("at"), none.alias("found")), place)
+            return F.struct(some["at"].alias("at"), F.concat(done["found"], some["found"]).alias("found"))
+
+        firsts = F.sequence(F.lit(1), F.size(steps), F.lit(PLACED_AT_ONCE))
+        return F.aggregate(firsts, F.struct(F.lit(0).cast("long").alias("at"), none.alias("found")), place_some)["found"]
+
+    # As the value of a lambda, the steps are worked out once. The piece after the last match has none.
+    return F.filter(F.transform(F.array(steps), place_all)[0], lambda s: s["text"].isNotNull())
 
 
 def _spans(kind: str, text: Column) -> Column:
     def scored(s: Column) -> Column:
-        before = F.lower(F.substring(text, F.greatest(s["start"] - 39, F.lit(1)).cast("int"), F.least(s["start"], F.lit(40)).cast("int")))
-        bonus = F.when(before.rlike(rf"\b(?:{NEARBY[kind]})"), WORD_BONUS).otherwise(0.0)
+        bonus = F.when(F.lower(s["before"]).rlike(rf"\b(?:{NEARBY[kind]})"), WORD_BONUS).otherwise(0.0)
         return F.struct(
             s["start"].alias("start"), F.lit(list(PATTERNS).index(kind)).alias("rank"), F.lit(kind).alias("kind"),
             s["end"].alias("end"), s["text"].alias("text"), F.least(F.lit(1.0), SCORES[kind] + bonus).alias("score"),
@@ -105,16 +116,20 @@ def _spans(kind: str, text: Column) -> Column:
     return F.when(text.rlike(HINTS[kind]), found).otherwise(F.array().cast(SPANS))
 
 
-def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``spans``: all personal data in a text column, by start and then kind.
+def spans_in(text: Column) -> Column:
+    """All personal data in a text column, by start and then kind.
 
     A span has its ``kind``, ``start`` and ``end`` in characters (the end is exclusive), its
     ``text`` and a ``score`` from 0 to 1. Spans of different kinds may overlap. A null or
-    empty text has none. All rows and columns stay; a column already named
-    ``spans`` is replaced.
+    empty text has none.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
-    return docs.withColumn("spans", F.array_sort(F.concat(*[_spans(kind, whole) for kind in PATTERNS])))
+    whole = F.coalesce(text, F.lit(""))
+    return F.array_sort(F.concat(*[_spans(kind, whole) for kind in PATTERNS]))
+
+
+def personal_data(docs: DataFrame) -> DataFrame:
+    """Add ``spans``, the personal data in ``text``; a column already so named is replaced, and all rows stay."""
+    return docs.withColumn("spans", spans_in(F.col("text")))
 
 
 def listed(spans: Column) -> Column:
@@ -128,9 +143,9 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     Of overlapping spans the first one is named and all are removed. ``n_chars``, if
     there is such a column, follows the new text.
     """
-    found = personal_data(docs.withColumn("_text", F.col("text")), "_text")
+    found = docs.withColumn("_text", F.col("text")).withColumn("_spans", spans_in(F.col("text")))
     pieces = F.aggregate(
-        F.col("spans"), F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts")),
+        F.col("_spans"), F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts")),
         lambda done, s: F.struct(
             F.greatest(done["at"], s["end"]).alias("at"),
             F.when(s["start"] >= done["at"], F.concat(done["parts"], F.array(
@@ -139,7 +154,7 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
         ),
         lambda done: F.concat(F.array_join(done["parts"], ""), F.substring("_text", (done["at"] + 1).cast("int"), F.lit((1 << 31) - 1))),
     )
-    clean = found.withColumn("text", F.when(F.size("spans") > 0, pieces).otherwise(F.col("_text")))
+    clean = found.withColumn("text", F.when(F.size("_spans") > 0, pieces).otherwise(F.col("_text")))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+        clean = clean.withColumn("n_chars", F.when(F.size("_spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return clean.select(docs.columns)
