@@ -54,6 +54,23 @@ def dated(ledger: DataFrame, filters: Filters = None) -> DataFrame:
     return rows
 
 
+def split_dates(filters: Filters) -> tuple[Filters, Filters]:
+    """Selections of members and of dates apart: for PY, dates select the date a row is moved to."""
+    filters = filters or {}
+    return {c: v for c, v in filters.items() if c != "period"}, {c: v for c, v in filters.items() if c == "period"}
+
+
+def on_dates(date: Column, dates: Filters) -> Column:
+    """Whether ``date`` is among the selected dates; all are if none is selected."""
+    chosen = (dates or {}).get("period")
+    return F.lit(True) if chosen is None else date.isin(list(chosen))
+
+
+def selected_year(year: str, basis: str | None = "FY") -> str:
+    """The year label on the asked basis: calendar years if either the basis or the label says so."""
+    return f"CY{year[2:]}" if basis_of(basis) == "CY" else year
+
+
 def basis_of(basis: str | None) -> str:
     """'CY' selects calendar years; anything else, none included, means fiscal."""
     return "CY" if basis == "CY" else "FY"
@@ -79,6 +96,11 @@ def csum(cond: Column, value: str = "value") -> Column:
     return F.sum(F.when(cond, F.col(value)))
 
 
+def one_row_per_key(ledger: DataFrame) -> DataFrame:
+    """Add up rows with the same scenario, period and labels; every measure stays the same."""
+    return ledger.groupBy([c for c in ledger.columns if c != "value"]).agg(F.sum("value").alias("value")).select(ledger.columns)
+
+
 def accounts(rows: DataFrame) -> DataFrame:
     return rows.select("account").distinct()
 
@@ -133,7 +155,11 @@ def on_grid(ledger: DataFrame, filters: Filters = None, basis: str = "FY",
 
 
 def total_value(ledger: DataFrame, filters: Filters = None) -> DataFrame:
-    g = on_grid(ledger, filters)
+    """Sum over the selected scenarios, all by default, per account and fiscal year."""
+    scenarios = (filters or {}).get("scenario")
+    chosen = F.lit(True) if scenarios is None else F.coalesce(member_filter("scenario", list(scenarios)), F.lit(False))
+    # Rows of other scenarios count for the years and accounts, not for the sum.
+    g = on_grid(ledger.withColumn("value", F.when(chosen, F.col("value"))), filters)
     return g.select("account", F.col("year").alias("fy"), "total_value")
 
 
@@ -177,28 +203,42 @@ def year_basis(ledger: DataFrame, basis: str | None = "CY", filters: Filters = N
 
 
 def selected_year_sums(rows: DataFrame, year: str, elapsed_until: Column | None = None,
-                       by: list[str] | None = None) -> DataFrame:
+                       by: list[str] | None = None, dates: Filters = None) -> DataFrame:
     """AC, PY and FC of one selected year per ``by`` group, in one aggregate over all rows."""
     by = by or ["account"]
     py_date = D.prior_year_date(F.col("period"))
-    ac = is_ac() & in_year(F.col("period"), year)
-    fc = is_fc() & in_year(F.col("period"), year)
-    py = is_ac() & in_year(py_date, year)
+    own = in_year(F.col("period"), year) & on_dates(F.col("period"), dates)
+    ac, fc = is_ac() & own, is_fc() & own
+    py = is_ac() & in_year(py_date, year) & on_dates(py_date, dates)
     if elapsed_until is not None:
         fc = fc & (F.col("period") <= elapsed_until)
         py = py & (py_date <= elapsed_until)
     return rows.groupBy(*by).agg(csum(ac).alias("ac"), csum(py).alias("py"), csum(fc).alias("fc"))
 
 
-def kpi_overview(ledger: DataFrame, year: str = R.DEFAULT_YEAR, filters: Filters = None) -> DataFrame:
-    sums = selected_year_sums(dated(ledger, filters), year)
+def kpi_overview(ledger: DataFrame, year: str = R.DEFAULT_YEAR, filters: Filters = None,
+                 basis: str | None = "FY") -> DataFrame:
+    members, dates = split_dates(filters)
+    year = selected_year(year, basis)
+    sums = selected_year_sums(dated(ledger, members), year, dates=dates)
     return sums.select("account", F.lit(year).alias("year"), "ac", "py", "fc")
 
 
+def date_range_comparison(ledger: DataFrame, first_day: _dt.date, last_day: _dt.date) -> DataFrame:
+    """AC, FC and PY per series for a range of dates; PY is the same range a year earlier."""
+    rows, moved = dated(ledger), D.prior_year_date(F.col("period"))
+    spine_end = F.make_date(year_span(rows)[1], F.lit(12), F.lit(31))
+    here = F.col("period").between(F.lit(first_day), F.lit(last_day))
+    before = moved.between(F.lit(first_day), F.lit(last_day)) & (moved <= spine_end)
+    return rows.groupBy("account", "series_group", "series").agg(
+        csum(is_ac() & here).alias("ac"), csum(is_fc() & here).alias("fc"), csum(is_ac() & before).alias("py"))
+
+
 def monthly_trend(ledger: DataFrame, year: str = R.DEFAULT_YEAR, basis: str = "FY",
                   filters: Filters = None) -> DataFrame:
     """AC and FC per account and month of the selected year; all twelve months appear."""
     rows = dated(ledger, filters)
+    year = selected_year(year, basis)
     first, _ = year_bounds(year)
     grid = accounts(rows).select("account", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_sort"))
     grid = grid.withColumn("m", F.add_months(F.lit(first), F.col("month_sort") - 1))
@@ -221,17 +261,18 @@ def with_actuals_only(rows: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def component_drilldown(ledger: DataFrame, year: str = R.DEFAULT_YEAR, filters: Filters = None,
-                        actuals_only: bool = False) -> DataFrame:
+                        actuals_only: bool = False, basis: str | None = "FY") -> DataFrame:
     """PY, AC and FC at account, group and series level; subtotals per account, no grand total.
 
     Rows are summed once at series level, then rolled up; the level comes from
     ``grouping_id`` so a NULL label of a real row never passes for a subtotal.
     With ``actuals_only``, series without any actual row are hidden.
     """
-    rows = dated(ledger, filters)
+    members, dates = split_dates(filters)
+    rows = dated(ledger, members)
     if actuals_only:
         rows = with_actuals_only(rows, ledger)
-    leaf = selected_year_sums(rows, year, by=["account", "series_group", "series"])
+    leaf = selected_year_sums(rows, selected_year(year, basis), by=["account", "series_group", "series"], dates=dates)
     rolled = leaf.rollup("account", "series_group", "series").agg(
         F.grouping_id().alias("gid"), F.sum("py").alias("py"), F.sum("ac").alias("ac"), F.sum("fc").alias("fc"))
     level = F.when(F.col("gid") == 0, "series").when(F.col("gid") == 1, "group").when(F.col("gid") == 3, "account")
@@ -241,9 +282,9 @@ def component_drilldown(ledger: DataFrame, year: str = R.DEFAULT_YEAR, filters:
 
 def kpi_variance(ledger: DataFrame, year: str = R.DEFAULT_YEAR, elapsed_only: bool = False,
                  latest_actual: Column | None = None, filters: Filters = None) -> DataFrame:
-    rows = dated(ledger, filters)
+    members, dates = split_dates(filters)
     until = latest_actual if elapsed_only else None
-    s = selected_year_sums(rows, year, until)
+    s = selected_year_sums(dated(ledger, members), year, until, dates=dates)
 
     def rel(delta: Column, base: Column) -> Column:
         return F.when(base.isNotNull() & (base != 0), delta / F.abs(base))

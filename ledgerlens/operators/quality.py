@@ -52,6 +52,9 @@ def quarantined(df: DataFrame, source: str) -> DataFrame:
 def duplicate_records(df: DataFrame, source: str) -> DataFrame:
     """Record ids that occur in several rows, whether the copies agree, and the amount counted twice."""
     id_col, amount = SOURCES[source]
+    # Only ids are shuffled to find the few repeated ones; whole rows are compared for those alone.
+    repeated = df.groupBy(id_col).count().where("count > 1").select(id_col)
+    df = df.join(repeated, id_col, "left_semi")
     versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_id = versions.groupBy(id_col).agg(
         F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_versions"), F.min(amount).alias("_amount"))

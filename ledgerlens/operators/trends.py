@@ -166,12 +166,17 @@ def forecast_error(actual_ledger: DataFrame, edition_lines: DataFrame) -> DataFr
 
 
 def vintage_revision(mapped: DataFrame, editions: DataFrame) -> DataFrame:
-    """Each edition's monthly account forecast against the nearest earlier edition with a value."""
+    """Each edition's monthly account forecast against the nearest earlier edition with a value.
+
+    Editions whose sum is null are skipped when looking back.
+    """
     v = mapped.join(editions, "vintage_id", "inner").groupBy(
         "vintage_id", "start_date", "account", F.trunc("forecast_date", "month").alias("month")).agg(
         F.sum("series_value").alias("value"))
     w = Window.partitionBy("account", "month").orderBy("start_date", "vintage_id")
-    prev_id, prev_val = F.lag("vintage_id").over(w), F.lag("value").over(w)
+    valued = F.when(F.col("value").isNotNull(), F.struct("vintage_id", "value"))
+    previous = F.last(valued, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    prev_id, prev_val = previous["vintage_id"], previous["value"]
     return v.select("vintage_id", "account", "month", "value", prev_id.alias("previous_vintage_id"),
                     F.when(prev_id.isNotNull(), F.col("value") - prev_val).alias("change"))
 

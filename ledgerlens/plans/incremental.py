@@ -1,19 +1,19 @@
 """Incremental ledger maintenance from source rows loaded after a watermark.
 
-The stored ledger lives in a versioned table next to a watermark record
-(the latest ``loaded_at`` applied and the ledger version it produced). A run
+The stored table holds the actuals of every month, the open one included, next
+to a watermark record (the latest ``loaded_at`` applied and the version it
+produced). A run
 
 1. reads only delivery and fee rows loaded after the stored watermark,
-2. classifies and sums them by ledger key (the same rules as the full build),
-3. adds those sums to the matching actual rows and inserts new keys, leaving
-   untouched rows as they are,
-4. replaces the forecast rows (forecasts carry no arrival time, so they are
-   rebuilt in full),
-5. writes a new ledger version and only then the new watermark.
-
-A crash between 5's two writes re-applies the same rows to the same old
-version on the next run, so nothing is counted twice; a rerun with nothing
-new leaves the ledger unchanged.
+2. classifies them (the same rules as the full build) and sums them together
+   with the stored actuals, in one aggregate by ledger key,
+3. writes a new version and only then the new watermark,
+4. returns the actuals of closed months with all forecast rows, which are built
+   anew each time because forecasts carry no arrival time.
+
+The open month is left out of what is returned, never of what is stored, so
+its rows appear once it closes. A crash between the two writes of step 3 applies the
+same rows to the same old version on the next run, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -55,55 +55,34 @@ def write_watermark(spark: SparkSession, folder: str, watermark, version: int) -
     rec.write.mode("overwrite").parquet(store.version_path(f"{folder}/watermark", version))
 
 
-def _sources(spark: SparkSession, base: str):
-    return (read_source(spark, base, "deliveries"), read_source(spark, base, "fees"),
-            read_source(spark, base, "vintages"), read_source(spark, base, "forecasts"),
-            read_source(spark, base, "facility_register"))
-
-
-def bootstrap(spark: SparkSession, base: str, folder: str, as_of, watermark) -> tuple:
-    """First load: the full ledger over rows loaded up to ``watermark``, stored as version 0."""
-    d, f, v, fc, reg = _sources(spark, base)
-    wm = F.lit(_instant(watermark))
-    ledger = L.build_ledger(d.where(F.col("loaded_at") <= wm), f.where(F.col("loaded_at") <= wm), v, fc, reg, as_of)
-    ledger.write.mode("overwrite").parquet(store.version_path(f"{folder}/ledger", 0))
-    write_watermark(spark, folder, _instant(watermark), 0)
-    return _instant(watermark), 0
-
-
-def merge_new_rows(spark: SparkSession, base: str, folder: str, as_of, record: tuple | None = None) -> DataFrame:
-    """Apply rows loaded after the stored watermark; returns the current ledger.
-
-    ``record`` is the (watermark, version) pair when the caller has just read
-    or written it.
-    """
-    wm, version = record if record is not None else read_watermark(spark, folder)
-    current = store.read_version(spark, f"{folder}/ledger", version)
-    d, f, v, fc, reg = _sources(spark, base)
-    new_d = d.where(F.col("loaded_at") > F.lit(wm))
-    new_f = f.where(F.col("loaded_at") > F.lit(wm))
-    newest = new_d.select("loaded_at").unionByName(new_f.select("loaded_at")).agg(F.max("loaded_at")).first()[0]
-    if newest is None:
-        return current
-    cut = F.trunc(F.lit(as_of), "month")
-    delta = L.sum_lines(L.actual_lines(new_d, new_f, reg).where(F.col("period") < cut), "AC")
-    old_ac = current.where(F.col("scenario") == "AC")
-    touched = store.add_values(old_ac, delta, L.KEY)
-    ks = touched.select(*L.KEY)
-    untouched = old_ac.join(ks, store.null_safe_match(old_ac, ks, L.KEY), "left_anti")
-    fc_rows = L.sum_lines(forecast_lines(fc, v, R.crosswalk(spark, reg)), "FC")
-    merged = untouched.select(LEDGER_COLUMNS).unionByName(touched.select(LEDGER_COLUMNS)).unionByName(fc_rows)
-    merged.write.mode("overwrite").parquet(store.version_path(f"{folder}/ledger", version + 1))
-    write_watermark(spark, folder, newest, version + 1)
-    return store.read_version(spark, f"{folder}/ledger", version + 1)
+def merge_new_rows(spark: SparkSession, base: str, folder: str, upto=None) -> DataFrame:
+    """Add rows loaded after the stored watermark, up to ``upto`` if given, to the stored actuals of all months."""
+    record = read_watermark(spark, folder)
+    loaded, version = F.col("loaded_at"), record[1] if record else -1
+    new = F.lit(True) if record is None else loaded > F.lit(record[0])
+    if upto is not None:
+        new = new & (loaded <= F.lit(upto))
+    d, f = (read_source(spark, base, t).where(new) for t in ("deliveries", "fees"))
+    newest = d.select("loaded_at").unionByName(f.select("loaded_at")).agg(F.max("loaded_at")).first()[0]
+    if record and newest is None:
+        return store.read_version(spark, f"{folder}/actuals", version)
+    lines = L.actual_lines(d, f, read_source(spark, base, "facility_register")).withColumn("scenario", F.lit("AC"))
+    lines = lines.select(*L.KEY, "amount")
+    if record:
+        stored = store.read_version(spark, f"{folder}/actuals", version)
+        lines = lines.unionByName(stored.withColumnRenamed("value", "amount").select(*L.KEY, "amount"))
+    L.sum_lines(lines).write.mode("overwrite").parquet(store.version_path(f"{folder}/actuals", version + 1))
+    write_watermark(spark, folder, upto if upto is not None else newest, version + 1)
+    return store.read_version(spark, f"{folder}/actuals", version + 1)
 
 
 def ledger_incremental_merge(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF,
                              watermark=DEFAULT_WATERMARK, folder: str | None = None) -> DataFrame:
     """Bring the stored ledger in ``folder`` up to date; bootstrap it at ``watermark`` on first use."""
     folder = folder or run_folder(spark, "ledger_incremental_merge")
-    as_of = to_date_value(as_of)
-    record = read_watermark(spark, folder)
-    if record is None:
-        record = bootstrap(spark, base, folder, as_of, watermark)
-    return merge_new_rows(spark, base, folder, as_of, record).select(LEDGER_COLUMNS)
+    if read_watermark(spark, folder) is None:
+        merge_new_rows(spark, base, folder, _instant(watermark))
+    actuals = merge_new_rows(spark, base, folder)
+    lines = forecast_lines(read_source(spark, base, "forecasts"), read_source(spark, base, "vintages"),
+                           R.crosswalk(spark, read_source(spark, base, "facility_register")))
+    return L.closed_months(actuals, to_date_value(as_of)).select(LEDGER_COLUMNS).unionByName(L.sum_lines(lines, "FC"))

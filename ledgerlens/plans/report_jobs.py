@@ -13,6 +13,7 @@ from ..operators import calendar as CAL
 from ..operators import measures as M
 from ..operators import rules as R
 from ..operators import star as ST
+from ..sources.sinks import replace_table, run_folder
 from ..sources.tables import read_source
 from .ledger_jobs import CSV_LEDGER_LOAD_SQL as _TYPED
 from .ledger_jobs import typed_ledger
@@ -42,10 +43,19 @@ def display_sort_keys(spark: SparkSession, base: str) -> DataFrame:
     return ST.label_sort_keys(_dim(spark, base))
 
 
+def _sums(spark: SparkSession, base: str) -> DataFrame:
+    """The typed ledger with one row per key and period, written once.
+
+    Measures look at their rows several times; this way the text export is read and parsed only once.
+    """
+    return replace_table(M.one_row_per_key(typed_ledger(spark, base)), run_folder(spark, "ledger_sums"))
+
+
 def star_join(spark: SparkSession, base: str) -> DataFrame:
     """Every dated fact with its labels, sort keys and year labels; blank member when ambiguous."""
-    ledger = typed_ledger(spark, base)
-    return ST.star(ledger, ST.series_dim(ledger, read_source(spark, base, "facility_register")))
+    # Once written, the dimension's size is known, and Spark broadcasts it if it is small.
+    dim = replace_table(_dim(spark, base), run_folder(spark, "series_dimension"))
+    return ST.star(typed_ledger(spark, base), dim)
 
 
 def actuals_exist(spark: SparkSession, base: str) -> DataFrame:
@@ -55,27 +65,27 @@ def actuals_exist(spark: SparkSession, base: str) -> DataFrame:
 
 def total_value(spark: SparkSession, base: str, filters: M.Filters = None) -> DataFrame:
     """Sum over all scenarios per account and fiscal year."""
-    return M.total_value(typed_ledger(spark, base), filters)
+    return M.total_value(_sums(spark, base), filters)
 
 
 def actual_vs_forecast(spark: SparkSession, base: str, filters: M.Filters = None) -> DataFrame:
     """AC and FC side by side per account and fiscal year."""
-    return M.actual_vs_forecast(typed_ledger(spark, base), filters)
+    return M.actual_vs_forecast(_sums(spark, base), filters)
 
 
 def prior_year(spark: SparkSession, base: str, filters: M.Filters = None) -> DataFrame:
     """PY per account and fiscal year from actuals moved forward a year."""
-    return M.prior_year(typed_ledger(spark, base), filters)
+    return M.prior_year(_sums(spark, base), filters)
 
 
 def completed_years(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF, filters: M.Filters = None) -> DataFrame:
     """AC and FC of completed fiscal years only."""
-    return M.completed_years(typed_ledger(spark, base), to_date_value(as_of), filters)
+    return M.completed_years(_sums(spark, base), to_date_value(as_of), filters)
 
 
 def year_basis(spark: SparkSession, base: str, basis: str | None = "CY", filters: M.Filters = None) -> DataFrame:
     """Monthly AC and FC per account on a calendar or fiscal basis."""
-    return M.year_basis(typed_ledger(spark, base), basis, filters)
+    return M.year_basis(_sums(spark, base), basis, filters)
 
 
 def actuals_span(spark: SparkSession, base: str) -> DataFrame:
@@ -85,7 +95,7 @@ def actuals_span(spark: SparkSession, base: str) -> DataFrame:
 
 def selection_labels(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR, basis: str = "FY") -> DataFrame:
     """Titles and subtitles for each hierarchy selection."""
-    return M.selection_labels(_dim(spark, base), year, basis)
+    return M.selection_labels(replace_table(_dim(spark, base), run_folder(spark, "series_dimension")), year, basis)
 
 
 def fiscal_week_totals(spark: SparkSession, base: str, filters: M.Filters = None) -> DataFrame:
@@ -93,9 +103,15 @@ def fiscal_week_totals(spark: SparkSession, base: str, filters: M.Filters = None
     return M.fiscal_week_totals(typed_ledger(spark, base), filters=filters)
 
 
-def kpi_overview(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR, filters: M.Filters = None) -> DataFrame:
+def kpi_overview(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR, filters: M.Filters = None,
+                 basis: str | None = "FY") -> DataFrame:
     """Flagship view: AC, PY and FC per account for one year, optionally for selected members."""
-    return M.kpi_overview(typed_ledger(spark, base), year, filters)
+    return M.kpi_overview(typed_ledger(spark, base), year, filters, basis)
+
+
+def date_range_comparison(spark: SparkSession, base: str, first_day="2023-11-01", last_day="2024-02-29") -> DataFrame:
+    """AC, FC and PY per series for any range of dates, both days included."""
+    return M.date_range_comparison(typed_ledger(spark, base), to_date_value(first_day), to_date_value(last_day))
 
 
 def monthly_trend(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR, basis: str = "FY",
@@ -107,18 +123,20 @@ def monthly_trend(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR, ba
 def previous_years(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF, basis: str = "FY",
                    filters: M.Filters = None) -> DataFrame:
     """AC and FC per account for every completed year."""
-    return M.previous_years(typed_ledger(spark, base), to_date_value(as_of), basis, filters)
+    return M.previous_years(_sums(spark, base), to_date_value(as_of), basis, filters)
 
 
 def component_drilldown(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR,
-                        filters: M.Filters = None, actuals_only: bool = False) -> DataFrame:
+                        filters: M.Filters = None, actuals_only: bool = False,
+                        basis: str | None = "FY") -> DataFrame:
     """PY, AC and FC at account, group and series level with account subtotals."""
-    return M.component_drilldown(typed_ledger(spark, base), year, filters, actuals_only)
+    return M.component_drilldown(typed_ledger(spark, base), year, filters, actuals_only, basis)
 
 
-def display_order(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR) -> DataFrame:
+def display_order(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR,
+                  basis: str | None = "FY") -> DataFrame:
     """Component drilldown rows with sort keys and their dashboard display rank."""
-    report = M.component_drilldown(typed_ledger(spark, base), year)
+    report = M.component_drilldown(typed_ledger(spark, base), year, basis=basis)
     return M.display_order(report, read_source(spark, base, "facility_register"))
 
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from .tables import LEDGER_COLUMNS, SCHEMAS
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-US_NUMBER = r"^-?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+US_NUMBER = r"^-?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?\z"
 
 
 def parse_period(text: Column) -> Column:
@@ -35,6 +35,22 @@ def parse_value(text: Column) -> Column:
     return F.when(text.rlike(US_NUMBER), F.regexp_replace(text, ",", "").cast("double"))
 
 
+def plain_number(value: Column) -> Column:
+    """A double as decimal text without an exponent that reads back as the same number; NULL if not finite.
+
+    Spark's own text is exact but may have an exponent, so the point is moved there.
+    """
+    text = F.abs(value).cast("string")
+    exponent = F.coalesce(F.regexp_extract(text, "E(-?[0-9]+)", 1).try_cast("int"), F.lit(0))
+    digits = F.regexp_replace(F.regexp_replace(text, "E.*", ""), r"\.", "")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    padded = F.concat(digits, F.repeat(F.lit("0"), exponent + 2 - F.length(digits)))
+    large = F.concat(F.substring(padded, F.lit(1), exponent + 1), F.lit("."), F.substring(padded, exponent + 2, F.length(padded)))
+    plain = F.when(exponent < 0, small).when(exponent > 0, large).otherwise(text)
+    sign = F.when(value.cast("string").startswith("-"), "-").otherwise("")
+    return F.when(F.abs(value) < float("inf"), F.concat(sign, plain))
+
+
 def type_ledger(text_ledger: DataFrame) -> DataFrame:
     """Cast the seven text columns into the ledger schema; labels are copied unchanged."""
     return text_ledger.select(
@@ -54,6 +70,9 @@ def read_ledger_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(LEDGER_COLUMNS)
 
 
+EMPTY = "\x01"  # stands for a quoted empty cell while a file is read
+
+
 def read_ledger_csv(spark: SparkSession, path: str, encoding: str = "windows-1252") -> DataFrame:
     """Read a comma-delimited export with a header row and the all-text schema.
 
@@ -69,9 +88,13 @@ def read_ledger_csv(spark: SparkSession, path: str, encoding: str = "windows-125
         .option("header", True)
         .option("multiLine", False)
         .option("encoding", read_as)
+        .option("escape", '"')
+        .option("emptyValue", EMPTY)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    # A quoted empty cell is an empty text; one with nothing in it is NULL.
+    df = df.select([F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)).alias(c) for c in LEDGER_COLUMNS])
     if read_as != encoding:
         df = df.select([_fix_cp1252(F.col(c)).alias(c) for c in LEDGER_COLUMNS])
     return df

@@ -19,27 +19,26 @@ from pyspark.sql import functions as F
 from ..functions.dates import to_date_value
 from ..operators import rules as R
 from ..operators.classify import delivery_lines, fee_lines
-from ..operators.ledger import KEY
+from ..operators.ledger import KEY, closed_months
 from ..sources.sinks import run_folder
 from ..sources.tables import LEDGER_COLUMNS, read_source
 from . import store
 from .sources import read_stream
 
 
-def actual_lines_stream(deliveries: DataFrame, fees: DataFrame, register: DataFrame, as_of) -> DataFrame:
-    cut = F.trunc(F.lit(as_of), "month")
-    lines = delivery_lines(deliveries).unionByName(fee_lines(fees, register))
-    return lines.where(F.col("period") < cut).withColumn("scenario", F.lit("AC"))
+def actual_lines_stream(deliveries: DataFrame, fees: DataFrame, register: DataFrame) -> DataFrame:
+    """Actual lines of every month: the open one is stored too, and hidden only from readers."""
+    return delivery_lines(deliveries).unionByName(fee_lines(fees, register)).withColumn("scenario", F.lit("AC"))
 
 
-def start(spark: SparkSession, deliveries: DataFrame, fees: DataFrame, register: DataFrame, as_of,
+def start(spark: SparkSession, deliveries: DataFrame, fees: DataFrame, register: DataFrame,
           folder: str, available_now: bool = True, keep_versions: int = 2):
     """Start the stream. Versions this run wrote are pruned to the newest ``keep_versions``.
 
     The newest two are always kept: a replayed batch rebuilds the newest one
     from its predecessor.
     """
-    lines = actual_lines_stream(deliveries, fees, register, as_of)
+    lines = actual_lines_stream(deliveries, fees, register)
     sums = lines.groupBy(*KEY).agg(F.sum("amount").alias("value")).select(LEDGER_COLUMNS)
     table = f"{folder}/ledger"
     keep = max(2, keep_versions)
@@ -64,12 +63,13 @@ def start(spark: SparkSession, deliveries: DataFrame, fees: DataFrame, register:
     return writer.start()
 
 
-def current_ledger(spark: SparkSession, folder: str) -> DataFrame:
+def current_ledger(spark: SparkSession, folder: str, as_of) -> DataFrame:
+    """The stored actuals of the months closed on ``as_of``."""
     df = store.read_version(spark, f"{folder}/ledger")
     if df is None:
         return spark.createDataFrame([], ", ".join(
             f"{c} {t}" for c, t in zip(LEDGER_COLUMNS, ["string", "date", "string", "string", "string", "string", "double"])))
-    return df.select(LEDGER_COLUMNS)
+    return closed_months(df.select(LEDGER_COLUMNS), as_of)
 
 
 def ledger_stream_build(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF, folder: str | None = None,
@@ -78,6 +78,6 @@ def ledger_stream_build(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF, f
     folder = folder or run_folder(spark, "ledger_stream_build")
     q = start(spark, read_stream(spark, base, "deliveries", max_files_per_trigger),
               read_stream(spark, base, "fees", max_files_per_trigger),
-              read_source(spark, base, "facility_register"), to_date_value(as_of), folder)
+              read_source(spark, base, "facility_register"), folder)
     q.awaitTermination()
-    return current_ledger(spark, folder)
+    return current_ledger(spark, folder, to_date_value(as_of))

@@ -72,13 +72,3 @@ def upsert(spark: SparkSession, path: str, changes: DataFrame, keys: list[str],
         kept = previous.join(ks, null_safe_match(previous, ks, keys), "left_anti")
         merged = kept.unionByName(changes.select(previous.columns))
     merged.write.mode("overwrite").parquet(version_path(path, version))
-
-
-def add_values(old: DataFrame, delta: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
-    """Rows of ``delta`` with ``old``'s value added for equal keys (NULL only when both are NULL)."""
-    o = old.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col(value).alias("_old"))
-    j = delta.join(o, reduce(lambda a, b: a & b, [delta[k].eqNullSafe(o[f"_o_{k}"]) for k in keys]), "left")
-    both_null = F.col(value).isNull() & F.col("_old").isNull()
-    total = F.when(both_null, F.lit(None).cast("double")).otherwise(
-        F.coalesce(F.col(value), F.lit(0.0)) + F.coalesce(F.col("_old"), F.lit(0.0)))
-    return j.select(*keys, total.alias(value))

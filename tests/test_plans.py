@@ -3,6 +3,8 @@
 import contextlib
 import io
 
+import re
+
 from ledgerlens.plans import ledger_jobs as LJ
 from ledgerlens.plans import quality_jobs as QJ
 
@@ -22,7 +24,7 @@ def test_ledger_scans_each_source_once(spark, sf001):
     assert "GreaterThanOrEqual(submission_date,2015-07-01)" in plan
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
-    assert plan.count("Exchange hashpartitioning") <= 2
+    assert 1 <= len(re.findall(r"\(\d+\) Exchange\b", plan)) <= 2
     # only the columns the ledger needs are read
     assert "ReadSchema: struct<submission_date:date,entity:string,rate_type:string,revenue_type:string,units:double>" in plan
     assert "loaded_at" not in plan and "fee_id" not in plan
