@@ -289,7 +289,7 @@ v AS (SELECT f.vintage_id, vt.start_date, cwa.account, CAST(date_trunc('month',
 SELECT a.vintage_id, a.account, a.month, a.value, p.vintage_id AS previous_vintage_id, a.value - p.value AS change
 FROM v a LEFT JOIN LATERAL (
   SELECT b.vintage_id, b.value FROM v b
-  WHERE b.account = a.account AND b.month = a.month
+  WHERE b.account = a.account AND b.month = a.month AND b.value IS NOT NULL
     AND (b.start_date < a.start_date OR (b.start_date = a.start_date AND b.vintage_id < a.vintage_id))
   ORDER BY b.start_date DESC, b.vintage_id DESC LIMIT 1) p ON true
 """
