@@ -33,12 +33,13 @@ def sum_lines(lines: DataFrame, scenario: str | None = None) -> DataFrame:
 
 
 def actual_lines(deliveries: DataFrame, fees: DataFrame, register: DataFrame,
-                 floor: _dt.date = R.HISTORY_FLOOR, accounts: list[str] | None = None) -> DataFrame:
+                 floor: _dt.date = R.HISTORY_FLOOR, accounts: list[str] | None = None,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     parts = []
     if accounts is None or set(accounts) & {R.WASTE_GENERATION, R.WET_ALLOCATION}:
-        parts.append(delivery_lines(deliveries, floor, accounts))
+        parts.append(delivery_lines(deliveries, floor, accounts, keep))
     if accounts is None or set(accounts) - {R.WASTE_GENERATION, R.WET_ALLOCATION}:
-        parts.append(fee_lines(fees, register, floor, accounts))
+        parts.append(fee_lines(fees, register, floor, accounts, keep))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -234,6 +234,42 @@ def date_range_comparison(ledger: DataFrame, first_day: _dt.date, last_day: _dt.
         csum(is_ac() & here).alias("ac"), csum(is_fc() & here).alias("fc"), csum(is_ac() & before).alias("py"))
 
 
+def span_starts(date: Column) -> dict[str, Column]:
+    """First day of the month, calendar year and fiscal year that ``date`` lies in."""
+    shift = (13 - R.FY_START_MONTH) % 12
+    return {"month": F.trunc(date, "month").cast("date"), "CY": F.trunc(date, "year"),
+            "FY": F.add_months(F.trunc(F.add_months(date, shift), "year"), -shift)}
+
+
+def measures_by_level(ledger: DataFrame, as_of) -> DataFrame:
+    """Total, AC, FC and PY of every account, group and series in every month, calendar year and fiscal year.
+
+    Rows are summed by series and month once. Moving a date by twelve months keeps
+    its month, so PY, levels and spans all follow from those sums, whose number depends
+    on the calendar and the labels, not on the data.
+    """
+    rows, none = dated(ledger), F.lit(None).cast("double")
+    monthly = rows.groupBy("account", "series_group", "series", F.trunc("period", "month").alias("month")).agg(
+        F.sum("value").alias("total"), csum(is_ac()).alias("ac"), csum(is_fc()).alias("fc"))
+    own = F.struct("month", "total", "ac", "fc", none.alias("py"))
+    next_year = F.struct(F.add_months("month", 12).alias("month"), none.alias("total"), none.alias("ac"),
+                         none.alias("fc"), F.col("ac").alias("py"))
+    shown = monthly.select("account", "series_group", "series", F.inline(F.array(own, next_year)))
+    shown = shown.where(F.year("month") <= year_span(rows)[1])
+    spans = F.array(*[F.struct(F.lit(k).alias("span"), v.alias("start")) for k, v in span_starts(F.col("month")).items()])
+    shown = shown.select("*", F.inline(spans))
+    group, series, blank = F.col("series_group"), F.col("series"), F.lit(None).cast("string")
+    levels = F.array(*[F.struct(F.lit(k).alias("level"), g.alias("in_group"), s.alias("in_series"))
+                       for k, g, s in [("account", blank, blank), ("group", group, blank), ("series", group, series)]])
+    shown = shown.select("account", "span", "start", "total", "ac", "fc", "py", F.inline(levels))
+    sums = shown.groupBy("level", "account", "in_group", "in_series", "span", "start").agg(
+        *[F.sum(c).alias(c) for c in ["total", "ac", "fc", "py"]])
+    done = F.coalesce(*[F.when(F.col("span") == k, F.col("start") < v) for k, v in span_starts(F.lit(as_of)).items()])
+    return sums.where(F.coalesce("total", "py").isNotNull()).select(
+        "level", "account", F.col("in_group").alias("series_group"), F.col("in_series").alias("series"), "span", "start",
+        "total", "ac", "fc", "py", done.alias("completed"))
+
+
 def monthly_trend(ledger: DataFrame, year: str = R.DEFAULT_YEAR, basis: str = "FY",
                   filters: Filters = None) -> DataFrame:
     """AC and FC per account and month of the selected year; all twelve months appear."""

@@ -13,7 +13,8 @@ from ..operators import star as ST
 from ..operators.audit import refresh_stamp
 from ..sources.ledger_text import read_ledger_text, type_ledger
 from ..sources.sinks import replace_table, run_folder
-from ..sources.tables import read_source, table_path
+from ..sources.tables import LEDGER_SCHEMA, read_source, table_path
+from .ledger_jobs import EXPORT_HEADER, KPI_LEDGER_SQL, build_from_folder, write_ledger_csv
 
 
 def model_refresh(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF, instant: str = "2024-06-20T12:00:00Z",
@@ -25,11 +26,15 @@ def model_refresh(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF, instant
     ``folder``; returns the calendar. The typed ledger is written first and
     every later table reads it back, so the export text is parsed once.
     """
-    folder = folder or run_folder(spark, "model_refresh")
-    as_of = to_date_value(as_of)
-    text = read_ledger_text(spark, table_path(base, "ledger_export"))
-    ledger = replace_table(type_ledger(text), f"{folder}/ledger")
+    ledger = type_ledger(read_ledger_text(spark, table_path(base, "ledger_export")))
     register = read_source(spark, base, "facility_register")
+    return write_model(ledger, register, as_of, instant, folder or run_folder(spark, "model_refresh"))
+
+
+def write_model(ledger: DataFrame, register: DataFrame, as_of, instant: str, folder: str) -> DataFrame:
+    """Write the tables of the reporting model for a typed ledger; returns the calendar."""
+    as_of = to_date_value(as_of)
+    ledger = replace_table(ledger, f"{folder}/ledger")
     dim = replace_table(ST.series_dim(ledger, register), f"{folder}/series_dim")
     replace_table(ST.fact(ledger), f"{folder}/fact")
     replace_table(ST.key_violations(dim), f"{folder}/dimension_key_check")
@@ -38,6 +43,32 @@ def model_refresh(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF, instant
     return replace_table(dates, f"{folder}/dates")
 
 
+def csv_model_refresh(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF, instant: str = "2024-06-20T12:00:00Z",
+                      folder: str | None = None) -> DataFrame:
+    """The nightly chain: build the ledger, hand it over as comma-separated text, refresh the model from that text.
+
+    Returns AC, FC and PY per account and fiscal year, taken from the refreshed model.
+    """
+    folder = folder or run_folder(spark, "csv_model_refresh")
+    ledger = write_ledger_csv(build_from_folder(spark, base, as_of), f"{folder}/ledger_csv", EXPORT_HEADER)
+    write_model(ledger, read_source(spark, base, "facility_register"), as_of, instant, folder)
+    model = spark.read.schema(LEDGER_SCHEMA).parquet(f"{folder}/ledger")
+    return M.on_grid(model).select("account", F.col("year").alias("fy"), "ac", "fc", "py")
+
+
+CSV_MODEL_REFRESH_SQL = f"""
+WITH r AS (SELECT *, year(period + INTERVAL 6 MONTH) AS fy, CAST(period + INTERVAL 12 MONTH AS DATE) AS moved
+           FROM ({KPI_LEDGER_SQL})),
+b AS (SELECT min(year(period)) AS lo, max(year(period)) AS hi FROM r),
+grid AS (SELECT a.account, t.y AS fy FROM (SELECT DISTINCT account FROM r) a, b, range(b.lo, b.hi + 2) AS t(y)),
+s AS (SELECT account, fy, sum(value) FILTER (WHERE scenario = 'AC') AS ac, sum(value) FILTER (WHERE scenario = 'FC') AS fc
+      FROM r GROUP BY ALL),
+p AS (SELECT account, fy + 1 AS fy, sum(value) AS py FROM r, b WHERE scenario = 'AC' AND year(moved) <= b.hi GROUP BY ALL)
+SELECT grid.account, 'FY' || grid.fy AS fy, s.ac, s.fc, p.py
+FROM grid LEFT JOIN s USING (account, fy) LEFT JOIN p USING (account, fy)
+"""
+
+
 def dashboard_refresh(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF, year: str | None = None,
                       folder: str | None = None) -> DataFrame:
     """Nightly refresh of every dashboard view for the current fiscal year.

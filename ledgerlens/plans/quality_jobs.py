@@ -10,8 +10,10 @@ from ..functions.text import is_one_of
 from ..operators import forecast as FC
 from ..operators import ledger as L
 from ..operators import quality as Q
+from ..operators import restatement as RS
 from ..operators import rules as R
 from ..operators import trends as TR
+from ..operators.spelling import misspelled_entities as misspelled
 from ..sources.sinks import replace_table, run_folder
 from ..sources.tables import read_source
 from .ledger_jobs import (
@@ -150,6 +152,24 @@ def ledger_reconciliation(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF)
     return TR.reconcile(built, exported)
 
 
+def actuals_restatement(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF) -> DataFrame:
+    """Each month's actuals as every monthly publication showed them, to see how late rows changed them."""
+    lines = L.actual_lines(*_both(spark, base), read_source(spark, base, "facility_register"), keep=("loaded_at",))
+    return RS.actuals_restatement(lines, to_date_value(as_of))
+
+
+def expected_final_actuals(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF) -> DataFrame:
+    """Where the actuals of the last eleven closed months will end up, judged by how older months grew."""
+    restated = replace_table(actuals_restatement(spark, base, as_of), run_folder(spark, "actuals_restatement"))
+    return RS.expected_final_actuals(restated, to_date_value(as_of))
+
+
+def misspelled_entities(spark: SparkSession, base: str) -> DataFrame:
+    """Misspelled entity names with the name they stand for, and what each account books under them."""
+    register = read_source(spark, base, "facility_register")
+    return misspelled(L.actual_lines(*_both(spark, base), register, keep=("entity",)), register)
+
+
 # ---------------------------------------------------------------- SQL twins
 # Plain SQL (DuckDB dialect) of the same reports, for the tests.
 

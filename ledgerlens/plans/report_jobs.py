@@ -114,6 +114,11 @@ def date_range_comparison(spark: SparkSession, base: str, first_day="2023-11-01"
     return M.date_range_comparison(typed_ledger(spark, base), to_date_value(first_day), to_date_value(last_day))
 
 
+def measures_by_level(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF) -> DataFrame:
+    """Every measure of every account, group and series by month, calendar year and fiscal year."""
+    return M.measures_by_level(_sums(spark, base), to_date_value(as_of))
+
+
 def monthly_trend(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR, basis: str = "FY",
                   filters: M.Filters = None) -> DataFrame:
     """AC and FC per account and month of one year."""
@@ -191,6 +196,22 @@ PRIOR_YEAR_SQL = "WITH " + _ROWS + _FY_GRID + """
 SELECT grid.account, 'FY' || grid.fyn AS fy, py.py FROM grid LEFT JOIN py USING (account, fyn)
 """
 
+MEASURES_BY_LEVEL_SQL = "WITH " + _ROWS + """,
+v AS (SELECT account, series_group, series, period AS d, value AS total, CASE WHEN scenario = 'AC' THEN value END AS ac,
+        CASE WHEN scenario = 'FC' THEN value END AS fc, CAST(NULL AS DOUBLE) AS py FROM r
+      UNION ALL SELECT account, series_group, series, py_date, NULL, NULL, NULL, value
+      FROM r, b WHERE scenario = 'AC' AND py_date <= make_date(b.hi, 12, 31)),
+s AS (SELECT *, 'month' AS span, CAST(date_trunc('month', d) AS DATE) AS start, DATE '2024-06-01' AS today FROM v
+      UNION ALL SELECT *, 'CY', make_date(year(d), 1, 1), DATE '2024-01-01' FROM v
+      UNION ALL SELECT *, 'FY', make_date(year(d) - CASE WHEN month(d) < 7 THEN 1 ELSE 0 END, 7, 1), DATE '2023-07-01' FROM v)
+SELECT CASE GROUPING(series_group, series) WHEN 3 THEN 'account' WHEN 1 THEN 'group' ELSE 'series' END AS level,
+  account, series_group, series, span, start, sum(total) AS total, sum(ac) AS ac, sum(fc) AS fc, sum(py) AS py,
+  start < today AS completed
+FROM s GROUP BY GROUPING SETS ((account, span, start, today), (account, series_group, span, start, today),
+  (account, series_group, series, span, start, today))
+HAVING count(total) + count(py) > 0
+"""
+
 COMPLETED_YEARS_SQL = "WITH " + _ROWS + _FY_GRID + """
 SELECT grid.account, 'FY' || grid.fyn AS fy,
   CASE WHEN grid.fyn < 2024 THEN s.ac END AS ac_completed, CASE WHEN grid.fyn < 2024 THEN s.fc END AS fc_completed

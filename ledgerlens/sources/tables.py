@@ -49,6 +49,15 @@ SCHEMAS: dict[str, T.StructType] = {
         ("scenario", S), ("period", S), ("series_id", S), ("account", S),
         ("series_group", S), ("series", S), ("value", S),
     ),
+    # Forecast values as they arrive; later rows add to earlier ones.
+    "forecast_loads": _schema(
+        ("vintage_id", L), ("forecast_date", D), ("series_code", L), ("series_value", DB), ("loaded_at", TS),
+    ),
+    # Ledger rows that are new or changed since the export of the night before.
+    "ledger_changes": _schema(
+        ("scenario", S), ("period", S), ("series_id", S), ("account", S),
+        ("series_group", S), ("series", S), ("value", S), ("loaded_at", TS),
+    ),
 }
 
 # The typed ledger, the hand-off between the build and the reporting model.

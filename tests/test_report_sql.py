@@ -13,6 +13,7 @@ CASES = {
     "year_basis": J.YEAR_BASIS_SQL,
     "kpi_overview": J.KPI_OVERVIEW_SQL,
     "kpi_variance": J.KPI_VARIANCE_SQL,
+    "measures_by_level": J.MEASURES_BY_LEVEL_SQL,
     "monthly_trend": J.MONTHLY_TREND_SQL,
     "component_drilldown": J.COMPONENT_DRILLDOWN_SQL,
     "actuals_span": J.ACTUALS_SPAN_SQL,
