@@ -13,7 +13,8 @@ from ..operators import star as ST
 from ..operators.audit import refresh_stamp
 from ..sources.ledger_text import read_ledger_text, type_ledger
 from ..sources.sinks import replace_table, run_folder
-from ..sources.tables import LEDGER_SCHEMA, read_source, table_path
+from ..sources.tables import read_source, table_path
+from ..streaming import store
 from .ledger_jobs import EXPORT_HEADER, KPI_LEDGER_SQL, build_from_folder, write_ledger_csv
 
 
@@ -52,7 +53,7 @@ def csv_model_refresh(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF, ins
     folder = folder or run_folder(spark, "csv_model_refresh")
     ledger = write_ledger_csv(build_from_folder(spark, base, as_of), f"{folder}/ledger_csv", EXPORT_HEADER)
     write_model(ledger, read_source(spark, base, "facility_register"), as_of, instant, folder)
-    model = spark.read.schema(LEDGER_SCHEMA).parquet(f"{folder}/ledger")
+    model = store.read_version(spark, f"{folder}/ledger")
     return M.on_grid(model).select("account", F.col("year").alias("fy"), "ac", "fc", "py")
 
 

@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..streaming import store
+
 
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for tables, checkpoints and streaming progress."""
@@ -31,11 +33,19 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{storage_root(spark)}/ledgerlens/{job}/{uuid.uuid4().hex}"
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path``, replacing what was there, and read it back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def new_version(spark: SparkSession, path: str) -> str:
+    """The folder for the next version of the table at ``path``."""
+    versions = store.committed_versions(spark, path)
+    return store.version_path(path, versions[-1] + 1 if versions else 0)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the newest version of the Parquet table at ``path``, and read it back.
+
+    A failed write leaves the version before as the newest complete one, which is
+    what ``store.read_version`` reads. Older versions stay until someone deletes them.
+    """
+    target = new_version(df.sparkSession, path)
+    df.write.mode("overwrite").parquet(target)
     # Reading back with the known schema skips a footer-scanning job.
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(target)

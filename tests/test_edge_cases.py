@@ -12,6 +12,7 @@ from ledgerlens.operators import ledger as L
 from ledgerlens.operators import star as ST
 from ledgerlens.operators.audit import refresh_stamp
 from ledgerlens.sources.ledger_text import read_ledger_csv, type_ledger
+from ledgerlens.streaming import store
 from tests.fixtures import AS_OF, FEES, FORECASTS, VINTAGES, frames
 
 D = dt.date
@@ -157,7 +158,7 @@ def test_kpi_ledger_replaces_the_stored_table(spark, sf0001):
     target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "ledger")
     LJ.kpi_ledger(spark, sf0001, as_of="2024-06-20", target=target)
     later = LJ.kpi_ledger(spark, sf0001, as_of="2020-01-15", target=target)
-    stored = spark.read.parquet(target)
+    stored = store.read_version(spark, target)
     assert stored.count() == later.count() == LJ.build_from_folder(spark, sf0001, "2020-01-15").count()
     assert stored.where("scenario = 'AC' AND period >= DATE'2020-01-01'").count() == 0
 

@@ -1,8 +1,10 @@
 """Where jobs write: the shared checkpoint folder, and never a machine-local folder on a cluster."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlens.sources.sinks import run_folder, storage_root
+from ledgerlens.sources.sinks import replace_table, run_folder, storage_root
+from ledgerlens.streaming import store
 
 
 class _Conf:
@@ -46,3 +48,12 @@ def test_local_session_gets_a_folder_of_its_own():
     assert session.sparkContext.checkpoint_dir == root
     a, b = run_folder(session, "job"), run_folder(session, "job")
     assert a != b and a.startswith(root + "/ledgerlens/job/")
+
+
+def test_a_failed_write_keeps_the_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="made to fail"):
+        replace_table(spark.range(5).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), path)
+    assert store.read_version(spark, path).count() == 3
+    assert replace_table(spark.range(7), path).count() == store.read_version(spark, path).count() == 7
