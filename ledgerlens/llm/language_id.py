@@ -85,11 +85,14 @@ def training_texts(docs: DataFrame, per_language: int = 300, longest: int = 20_0
     """Up to ``per_language`` labelled texts of each language, chosen by a hash of their id.
 
     Texts over ``longest`` characters are not used for training, which bounds what the
-    driver receives. Only ids and labels are shuffled to make the choice.
+    driver receives. Only ids and labels are shuffled to make the choice, first
+    within slices of a language, so no task sees all rows of a common one.
     """
     usable = docs.where(F.col("lang").isNotNull() & (F.length("text").between(1, longest)))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    chosen = usable.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(64)).alias("slice"))
+    for group in (["lang", "slice"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
     texts: dict[str, list[str]] = {}
     for row in usable.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"]).orderBy("doc_id").collect():
         texts.setdefault(row["lang"], []).append(row["text"])
