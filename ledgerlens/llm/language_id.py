@@ -90,8 +90,8 @@ def training_texts(docs: DataFrame, per_language: int = 300, longest: int = 20_0
     """
     usable = docs.where(F.col("lang").isNotNull() & (F.length("text").between(1, longest)))
     chosen = usable.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(64)).alias("slice"))
-    for group in (["lang", "slice"], ["lang"]):
-        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+    for slices in (64, 8, 1):
+        order = Window.partitionBy("lang", F.col("slice") % slices).orderBy(F.xxhash64("doc_id"), "doc_id")
         chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
     texts: dict[str, list[str]] = {}
     for row in usable.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"]).orderBy("doc_id").collect():
