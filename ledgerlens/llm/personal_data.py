@@ -11,6 +11,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Countries by the number of characters in their account numbers.
+ACCOUNT_SIZES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Groups of four and a shorter last one, up to the length of the country's numbers, or to any for countries not listed."""
+    start, forms = "[0-9]{2}(?: ?[A-Z0-9]{4})", []
+    for size, countries in ACCOUNT_SIZES.items():
+        groups, rest = divmod(size - 4, 4)
+        forms.append(f"(?:{countries.replace(' ', '|')}){start}{{{groups}}}" + (f" ?[A-Z0-9]{{{rest}}}" if rest else ""))
+    listed = "|".join(ACCOUNT_SIZES.values()).replace(" ", "|")
+    forms.append(f"(?!{listed})[A-Z]{{2}}{start}{{2,7}}(?: ?[A-Z0-9]{{1,3}})?")
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})(?![A-Za-z0-9])"
+
+
 #: Kinds in the order that breaks ties between spans with the same start. Patterns
 #: match as the plain ones in the comments do. A run that cannot match from its
 #: beginning is skipped whole, and repeated groups never give back what they took,
@@ -24,8 +45,8 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     # \+[0-9][ ().0-9-]+[0-9]
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    # Two letters, two digits and groups of letters and digits.
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    # Two letters, two digits and groups of letters and digits, of the country's length.
+    "iban": _account_pattern(),
     # Three, two and four digits.
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }

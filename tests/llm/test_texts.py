@@ -65,6 +65,15 @@ def test_checks_and_nearby_words_decide_on_other_kinds(spark):
     assert near[0].score > 0.6
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published example account numbers.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT611904300234573201", "PL61 1090 1014 0000 0712 1981 2874", "NO93 8601 1117 947", "DE89 3704 0044 0532 0130 00"]
+    rows = [(i, f"to {n}{after}", None, None, 1) for i, (n, after) in enumerate((n, a) for n in numbers for a in ["", " EUR", " BIC", " 12", " BANK 2024", "."])]
+    rows.append((len(rows), "to " + " ".join(numbers), None, None, 1))
+    found = {r.doc_id: [s.text for s in r.spans if s.kind == "iban"] for r in personal_data.personal_data(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {**{i: [numbers[i // 6]] for i in range(len(rows) - 1)}, len(rows) - 1: numbers}
+
+
 def test_personal_data_is_replaced(spark):
     rows = [(1, "é mail a@b.example, tel +1 (555) 010-9999.", "s", "t", 42), (2, "clean", "s", None, None), (3, None, "s", None, 0), (None, "a@b.example", None, None, 11)]
     found = personal_data.without_personal_data(spark.createDataFrame(rows, DOCS))
