@@ -2,12 +2,14 @@
 
 Regular expressions propose spans of each kind. Checks confirm them: address parts in
 range, the Luhn sum of card numbers, the mod-97 remainder of bank account numbers.
-Words near a span adjust its score, and kinds whose form alone proves little are
-only reported with such a word beside them.
+Words near a span adjust its score and that of its close neighbours of the same kind. Kinds whose
+form alone proves little are only reported with such a word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,13 +57,13 @@ BASE_KINDS = ["email", "ip", "card", "phone"]
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]", "iban": "[A-Z]{2}[0-9]{2}", "ssn": "-[0-9]{2}-"}
 #: Score of a confirmed span, before its surroundings are looked at.
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "ssn": 0.3}
-#: Words that make a kind likelier, within 40 characters before a span and after the last one of its kind.
+#: Words that make a kind likelier, within ``NEAR`` characters before or after a span.
 NEARBY = {
     "email": "mail|contact|write", "ip": "ip|host|server|address", "card": "card|visa|credit|mastercard|amex|payment",
     "phone": "phone|tel|call|mobile|fax", "iban": "iban|account|bank|transfer", "ssn": "ssn|social security|tax id",
 }
-WORD_BONUS, LEAST_SCORE = 0.3, 0.5
-PLACED_AT_ONCE = 250
+NEAR, WORD_BONUS, LEAST_SCORE = 40, 0.3, 0.5
+PLACED_AT_ONCE, PIECE = 250, 200
 SPANS = "array<struct<start:long,rank:int,kind:string,end:long,text:string,score:double>>"
 
 
@@ -96,42 +98,82 @@ def _confirmed(kind: str, text: Column) -> Column:
     return F.lit(True)
 
 
-def _proposals(kind: str, text: Column) -> Column:
-    """All matches of a kind with their places, from the text's pieces between them."""
-    pattern = F.lit(PATTERNS[kind])
-    matches, gaps = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, PATTERNS[kind], -1)
-    steps = F.zip_with(matches, gaps, lambda m, gap: F.struct(
-        m.alias("text"), F.length(gap).cast("long").alias("gap"), F.substring(gap, -40, 40).alias("before"), F.length(m).cast("long").alias("size"),
-    ))
-    none = F.array().cast("array<struct<start:long,end:long,text:string,before:string>>")
-
-    def place(done: Column, s: Column) -> Column:
-        start = done["at"] + s["gap"]
-        span = F.struct(start.alias("start"), (start + s["size"]).alias("end"), s["text"].alias("text"), s["before"].alias("before"))
-        return F.struct((start + s["size"]).alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
-
-    def place_all(steps: Column) -> Column:
+def _carried(items: Column, none: Column, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Turn items into others in order, with a place in the text carried from each to the next.
+
+    ``step(at, item)`` returns the next place and the new item, of the type that the empty list ``none`` has.
+    """
+
+    def add(done: Column, item: Column) -> Column:
+        at, new = step(done["at"], item)
+        return F.struct(at.alias("at"), F.concat(done["found"], F.array(new)).alias("found"))
+
+    def add_all(items: Column) -> Column:
         # Lists are copied as they grow, so long ones are put together from short ones.
-        def place_some(done: Column, first: Column) -> Column:
-            some = F.aggregate(F.slice(steps, first, PLACED_AT_ONCE), F.struct(done["at"].alias("at"), none.alias("found")), place)
+        def add_some(done: Column, first: Column) -> Column:
+            some = F.aggregate(F.slice(items, first, PLACED_AT_ONCE), F.struct(done["at"].alias("at"), none.alias("found")), add)
             return F.struct(some["at"].alias("at"), F.concat(done["found"], some["found"]).alias("found"))
 
-        firsts = F.sequence(F.lit(1), F.size(steps), F.lit(PLACED_AT_ONCE))
-        return F.aggregate(firsts, F.struct(F.lit(0).cast("long").alias("at"), none.alias("found")), place_some)["found"]
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(PLACED_AT_ONCE))
+        return F.aggregate(firsts, F.struct(F.lit(0).cast("long").alias("at"), none.alias("found")), add_some)["found"]
+
+    return _once(items, add_all)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _proposals(kind: str, text: Column) -> Column:
+    """All matches of a kind with their places, from the text's pieces between them."""
+    matches, gaps = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)), F.split(text, PATTERNS[kind], -1)
+    steps = F.zip_with(matches, gaps, lambda m, gap: F.struct(m.alias("text"), F.length(gap).cast("long").alias("gap"), F.length(m).cast("long").alias("size")))
+
+    def place(at: Column, s: Column) -> tuple[Column, Column]:
+        start = at + s["gap"]
+        return start + s["size"], F.struct(start.alias("start"), (start + s["size"]).alias("end"), s["text"].alias("text"))
+
+    # The piece after the last match has none.
+    return F.filter(_carried(steps, F.array().cast("array<struct<start:long,end:long,text:string>>"), place), lambda s: s["text"].isNotNull())
+
+
+def _around(pieces: Column, s: Column) -> Column:
+    """The text just before and just after a span, from the text's pieces of equal length."""
+
+    def part(start: Column, size: Column) -> Column:
+        at = F.floor(start / PIECE).cast("int")
+        both = F.concat(F.coalesce(F.get(pieces, at), F.lit("")), F.coalesce(F.get(pieces, at + 1), F.lit("")))
+        return F.substring(both, (start % PIECE + 1).cast("int"), size.cast("int"))
+
+    before = F.greatest(s["start"] - NEAR, F.lit(0))
+    return F.concat_ws("\n", part(before, s["start"] - before), part(s["end"], F.lit(NEAR)))
+
+
+def _spans(kind: str, text: Column, pieces: Column) -> Column:
+    none = F.array().cast("array<struct<start:long,end:long,text:string,told:boolean>>")
+
+    def span(s: Column, told: Column) -> Column:
+        return F.struct(s["start"].alias("start"), s["end"].alias("end"), s["text"].alias("text"), told.alias("told"))
 
-    # As the value of a lambda, the steps are worked out once. The piece after the last match has none.
-    return F.filter(F.transform(F.array(steps), place_all)[0], lambda s: s["text"].isNotNull())
+    def after_told(at: Column, s: Column) -> tuple[Column, Column]:
+        told = s["told"] | ((at > 0) & (s["start"] - at <= NEAR))
+        return F.when(told, s["end"]).otherwise(at), span(s, told)
 
+    def before_told(at: Column, s: Column) -> tuple[Column, Column]:
+        told = s["told"] | ((at > 0) & (at - s["end"] <= NEAR))
+        return F.when(told, s["start"]).otherwise(at), span(s, told)
 
-def _spans(kind: str, text: Column) -> Column:
     def scored(s: Column) -> Column:
-        bonus = F.when(F.lower(s["before"]).rlike(rf"\b(?:{NEARBY[kind]})"), WORD_BONUS).otherwise(0.0)
         return F.struct(
-            s["start"].alias("start"), F.lit(list(PATTERNS).index(kind)).alias("rank"), F.lit(kind).alias("kind"),
-            s["end"].alias("end"), s["text"].alias("text"), F.least(F.lit(1.0), SCORES[kind] + bonus).alias("score"),
+            s["start"].alias("start"), F.lit(list(PATTERNS).index(kind)).alias("rank"), F.lit(kind).alias("kind"), s["end"].alias("end"),
+            s["text"].alias("text"), F.least(F.lit(1.0), SCORES[kind] + F.when(s["told"], WORD_BONUS).otherwise(0.0)).alias("score"),
         )
 
-    found = F.transform(F.filter(_proposals(kind, text), lambda s: _confirmed(kind, s["text"])), scored)
+    confirmed = F.filter(_proposals(kind, text), lambda s: _confirmed(kind, s["text"]))
+    found = F.transform(confirmed, lambda s: span(s, F.lower(_around(pieces, s)).rlike(rf"\b(?:{NEARBY[kind]})")))
+    # What a word says of one span holds for its neighbours, as in a list.
+    found = F.transform(_carried(F.reverse(_carried(found, none, after_told)), none, before_told), scored)
     if kind not in BASE_KINDS:
         found = F.filter(found, lambda s: s["score"] >= LEAST_SCORE)
     return F.when(text.rlike(HINTS[kind]), found).otherwise(F.array().cast(SPANS))
@@ -145,7 +187,8 @@ def spans_in(text: Column) -> Column:
     empty text has none.
     """
     whole = F.coalesce(text, F.lit(""))
-    return F.array_sort(F.concat(*[_spans(kind, whole) for kind in PATTERNS]))
+    pieces = F.regexp_extract_all(whole, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return F.array_sort(_once(pieces, lambda pieces: F.concat(*[_spans(kind, whole, pieces) for kind in PATTERNS])))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

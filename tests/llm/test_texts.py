@@ -74,6 +74,18 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert found == {**{i: [numbers[i // 6]] for i in range(len(rows) - 1)}, len(rows) - 1: numbers}
 
 
+def test_a_word_tells_of_all_numbers_of_a_list(spark):
+    # Published invalid numbers and made-up ones.
+    a, b = "078-05-1120", "219-09-9999"
+    texts = {
+        f"SSN: {a}, {b}": 2, f"{a} (SSN)": 1, "SSN: " + ", ".join([a, b] * 300): 600, ", ".join([a, b] * 300) + " (SSN)": 600, f"{a}, {b}": 0, "é😀" * 150 + f" ssn {a}" + "x " * 30 + b: 1,
+        "y" * 199 + f" {a} ssn": 1, f"SSN {a}" + " -" * 30 + f" part {b}": 1, f"part {b}" + " -" * 30 + f" SSN {a}": 1,
+    }
+    rows = [(i, t, None, None, 1) for i, t in enumerate(texts)]
+    found = {r.doc_id: [s.text for s in r.spans if s.kind == "ssn"] for r in personal_data.personal_data(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [len(found[i]) for i in range(len(texts))] == list(texts.values())
+
+
 def test_personal_data_is_replaced(spark):
     rows = [(1, "é mail a@b.example, tel +1 (555) 010-9999.", "s", "t", 42), (2, "clean", "s", None, None), (3, None, "s", None, 0), (None, "a@b.example", None, None, 11)]
     found = personal_data.without_personal_data(spark.createDataFrame(rows, DOCS))
