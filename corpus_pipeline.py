@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.curve_packing import packed_sequences
-from ledgerlens.llm.language_id import context_trees, language, training_texts
+from ledgerlens.llm.language_id import context_trees, has_letter, language, training_texts
 from ledgerlens.llm.personal_data import without_personal_data
 from ledgerlens.llm.queries import tokenizer_file
 from ledgerlens.llm.simhash import without_near_duplicates
@@ -19,13 +19,15 @@ from ledgerlens.llm.toxicity import toxicity, toxicity_weights
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop texts without a letter and those in no language that the corpus names."""
-    found = language(F.col("text"), context_trees(training_texts(docs)))
-    return docs.where(found["lang_pred"] != "und")
+    """Drop texts without a letter and those in no language that the corpus names, if it names any."""
+    trees = context_trees(training_texts(docs))
+    if not trees.languages:
+        return docs.where(has_letter(F.col("text")))
+    return docs.where(language(F.col("text"), trees)["lang_pred"] != "und")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that are likelier toxic than not, as the labelled ones among them teach."""
+    """Drop documents that are likelier toxic than not, as the labelled ones among them teach; none if none is labelled."""
     labels = read_table(spark, base, "labels").select("doc_id", "toxic")
     weights = toxicity_weights(docs.select("doc_id", "text").join(labels, "doc_id"))
     return docs.where(toxicity(F.col("text"), weights) < 0.5)

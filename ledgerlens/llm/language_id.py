@@ -99,6 +99,10 @@ def training_texts(docs: DataFrame, per_language: int = 300, longest: int = 20_0
     return texts
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def language(text: Column, trees: ContextTrees) -> Column:
     """The language of a text column, as a struct of ``lang_pred`` and ``score``.
 
@@ -120,6 +124,5 @@ def language(text: Column, trees: ContextTrees) -> Column:
     if not trees.languages:
         return unknown
     # The function sees every row, so texts without a letter go in as empty ones.
-    has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-    found = F.arrow_udf(detect, "lang_pred string, score double")(F.when(has_letter, text).otherwise(F.lit("")))
-    return F.when(has_letter, found).otherwise(unknown)
+    found = F.arrow_udf(detect, "lang_pred string, score double")(F.when(has_letter(text), text).otherwise(F.lit("")))
+    return F.when(has_letter(text), found).otherwise(unknown)

@@ -90,7 +90,8 @@ def toxicity_weights(labelled: DataFrame, most_rows: int = 10_000, longest: int
 
     Training takes about ``most_rows`` rows, chosen by a hash of their id, and leaves out
     texts over ``longest`` characters, so what the driver receives is bounded. Rows
-    with a null text or label are not used. Features are made on the executors.
+    with a null text or label are not used. Features are made on the executors. Without
+    a row to learn from, the bias is minus infinity, so that no text counts as toxic.
     """
     usable = labelled.where(F.col("toxic").isNotNull() & F.length("text").between(1, longest)).select("doc_id", "toxic", "text")
     rows = usable.select("doc_id").count()
@@ -102,6 +103,8 @@ def toxicity_weights(labelled: DataFrame, most_rows: int = 10_000, longest: int
 
     examples = map_rows(chosen, "doc_id long, toxic int, used binary", ["doc_id", "toxic", "text"], make).orderBy(F.xxhash64("doc_id"), "doc_id").toArrow()
     used, labels = [np.frombuffer(u, "<i4") for u in examples.column("used").to_pylist()], examples.column("toxic").to_pylist()
+    if not labels:
+        return np.zeros(0, np.int32), np.zeros(0, np.float32), -np.inf
     model = Ftrl()
     for _ in range(rounds):
         for some, label in zip(used, labels):
@@ -115,9 +118,11 @@ def toxicity(text: Column, weights: tuple[np.ndarray, np.ndarray, float]) -> Col
     """The toxicity score of a text column, from 0 to 1; higher is likelier toxic.
 
     Each feature counts once per text. A null or empty text scores as one without
-    any telling feature.
+    any telling feature. If nothing was learned, every text scores 0.
     """
     at, values, bias = weights
+    if bias == -np.inf:
+        return F.lit(0.0)
 
     def score(texts: pa.Array) -> pa.Array:
         table = np.zeros(1 << HASH_BITS, np.float32)

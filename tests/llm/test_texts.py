@@ -179,7 +179,7 @@ def test_toxicity_finds_telling_words_in_new_texts(spark):
     assert np.mean([(r.score >= 0.5) == bool(r.toxic) for r in scored if r.text and r.toxic is not None]) > 0.97
     assert len(weights[0]) < 2000
     empty = toxicity.toxicity_weights(labelled.limit(0))
-    assert {r.s for r in labelled.where("doc_id >= 5000").select(toxicity.toxicity(F.col("text"), empty).alias("s")).collect()} == {0.5}
+    assert {r.s for r in labelled.where("doc_id >= 5000").select(toxicity.toxicity(F.col("text"), empty).alias("s")).collect()} == {0.0}
 
 
 def test_word_hashes_do_not_depend_on_where_a_text_is_cut():
