@@ -6,6 +6,12 @@ length then lie side by side. A query begins with the longest prefixes that matc
 anything and shortens them in all trees at once, so every step adds candidates. It
 stops when a vector as near as the worst one it would return has probably been seen.
 
+Nearness is the inner product, which grows with a vector's length, while hashes only tell
+angles. So vectors are hashed with one more component that makes all of them as long as
+the longest, and queries with a zero there: the angle then orders vectors as the inner product does.
+The few longest vectors of a block are candidates of every query, or one of them could make
+all others look alike.
+
 Every block of vectors has a forest of its own, and every block of queries visits
 each of them, so a task's memory is bounded whatever vectors are common.
 """
@@ -25,24 +31,27 @@ class PrefixForest:
 
     def __init__(self, vectors: np.ndarray, trees: int = 32, seed: int = 7):
         self.vectors, self.trees = vectors, trees
-        self.norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-        self.planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], trees * HASH_BITS))
-        codes = self.hashes(vectors)
+        squares = np.einsum("ij,ij->i", vectors, vectors)
+        most = np.partition(squares, -1 - len(squares) // 64)[-1 - len(squares) // 64]
+        self.long, self.longest = squares > most, np.sqrt(most)
+        self.planes = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, trees * HASH_BITS))
+        codes = self.hashes(vectors, np.sqrt(np.maximum(0, most - squares)))
         self.order = np.argsort(codes, axis=1, kind="stable")
         self.codes = np.take_along_axis(codes, self.order, axis=1)
 
-    def hashes(self, vectors: np.ndarray) -> np.ndarray:
-        """One hash string per tree and vector, as a number whose top bit is the first."""
+    def hashes(self, vectors: np.ndarray, added: np.ndarray) -> np.ndarray:
+        """One hash string per tree and vector with its added component, as a number whose top bit is the first."""
         weights = np.int64(1) << np.arange(HASH_BITS - 1, -1, -1)
         codes = np.empty((self.trees, len(vectors)), np.int64)
         for at in range(0, len(vectors), 2048):
-            sides = (vectors[at : at + 2048] @ self.planes > 0).reshape(-1, self.trees, HASH_BITS)
+            heights = vectors[at : at + 2048] @ self.planes[:-1] + added[at : at + 2048, None] * self.planes[-1]
+            sides = (heights > 0).reshape(-1, self.trees, HASH_BITS)
             codes[:, at : at + 2048] = (sides @ weights).T
         return codes
 
     def search(self, queries: np.ndarray, count: int, recall: float = 0.92) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each query, candidates that hold about ``recall`` or more of its ``count`` nearest, and their scores."""
-        codes = self.hashes(queries)
+        codes = self.hashes(queries, np.zeros(len(queries)))
         # Where each prefix of each query begins and ends in each tree.
         begin, end = (np.empty((HASH_BITS + 1, self.trees, len(queries)), np.int64) for _ in range(2))
         for length in range(HASH_BITS + 1):
@@ -56,7 +65,7 @@ class PrefixForest:
             norm = np.sqrt(query @ query)
             length = int(np.flatnonzero(matches[:, i] >= min(8 * count, matches[0, i])).max())
             while True:
-                seen = np.zeros(len(self.vectors), bool)
+                seen = self.long.copy()
                 for tree in range(self.trees):
                     seen[self.order[tree, begin[length, tree, i] : end[length, tree, i]]] = True
                 rows = np.flatnonzero(seen)
@@ -65,7 +74,7 @@ class PrefixForest:
                     break
                 if len(rows) >= count:
                     best = np.argpartition(-scores, count - 1)[:count]
-                    cosine = np.clip((scores[best] / (self.norms[rows[best]] * norm)).min(), -1, 1)
+                    cosine = np.clip(scores[best].min() / (self.longest * norm), -1, 1)
                     same_side = 1 - np.arccos(cosine) / np.pi
                     if (1 - same_side**length) ** self.trees <= 1 - recall:
                         break
