@@ -26,6 +26,8 @@ INLINE = frozenset(
 )
 #: Elements whose text is never shown.
 HIDDEN = frozenset("script style noscript template head title iframe object svg math canvas audio video textarea select".split())
+#: Hidden elements that may end in their own tag, as in <svg/>.
+FOREIGN = frozenset(["svg", "math"])
 #: Elements that never hold text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end an open one of the same kind.
@@ -83,7 +85,7 @@ def leaf_blocks(html: str) -> list[Block]:
                     break
                 if tag in INLINE and opened[i][0] not in INLINE:
                     break
-        elif tag in HIDDEN:
+        elif tag in HIDDEN and not (tag in FOREIGN and found["rest"].endswith("/>")):
             close = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(html, at)
             if close:
                 at = close.end()

@@ -212,6 +212,12 @@ def test_viterbi_finds_the_best_sequence():
         assert model.decode(blocks) == max(every, key=value)
 
 
+def test_drawings_that_end_in_their_own_tag_hide_nothing():
+    for tag in ("<svg class='icon'/>", "<SVG />", '<math a="1" />', "<svg><path d='M0'/><text>hidden</text></svg>"):
+        texts = [b.text for b in page_text.leaf_blocks(f"<header>{tag}Top</header><p>First</p><svg>hidden</svg><p>Last</p>")]
+        assert texts == ["Top", "First", "Last"]
+
+
 def test_pages_that_are_odd(spark):
     page = (
         "<!-- a > b --><body><nav><a href='>'>Menu</a></nav><article><h1>A &amp; B</h1><p>One<br>two &lt;x&gt;\n  three <b>bo</b>ld"
