@@ -165,6 +165,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """Keep one document of each group, the one with the smallest ``doc_id``; rows without one stay."""
-    gone = near_duplicates(docs, shingle, max_bits).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group, the one with the smallest ``doc_id``; rows without one stay.
+
+    Of rows that repeat this ``doc_id``, the one with the smallest hash of its text stays.
+    """
+    # Rows are grouped by their place in this order, as a doc_id may stand for several texts.
+    place = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
+    rows = saved(docs.orderBy("doc_id", F.xxhash64("text")).withColumn("_place", place), "ordered_documents")
+    groups = near_duplicates(rows.select(F.col("_place").alias("doc_id"), "text"), shingle, max_bits)
+    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_place"))
+    return rows.join(gone, "_place", "left_anti").select(docs.columns)

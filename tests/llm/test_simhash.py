@@ -57,6 +57,13 @@ def test_groups_match_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(expected.values())
 
 
+def test_rows_that_repeat_an_id_are_kept_one_by_one(spark):
+    copied, other, third = ("".join(f"{w}{i} " for i in range(60)) for w in "abc")
+    rows = [(1, copied, 0), (1, copied, 0), (1, third, 0), (2, copied, 0), (2, other, 0), (3, other, 0), (None, copied, 0)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, copied), (1, copied), (1, third), (2, other)]
+
+
 def test_crowded_cells_lose_no_link(spark):
     rng = np.random.default_rng(5)
     bits = {0}
