@@ -19,7 +19,10 @@ from ledgerlens.llm.toxicity import toxicity, toxicity_weights
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop texts without a letter and those in no language that the corpus names, if it names any."""
+    """Drop texts without a letter, for which no language can be told.
+
+    A text in a language that the corpus does not name counts as the nearest one it names, and stays.
+    """
     trees = context_trees(training_texts(docs))
     if not trees.languages:
         return docs.where(has_letter(F.col("text")))
