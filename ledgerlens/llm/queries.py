@@ -17,6 +17,7 @@ from .language_id import context_trees, language, training_texts
 from .page_text import page_texts
 from .personal_data import BASE_KINDS, listed, personal_data
 from .simhash import near_duplicates
+from .source_divergence import SOURCE_DIVERGENCE_SQL, source_divergence
 from .tables import read_table
 from .token_store import stored_documents, write_tokens
 from .toxicity import toxicity, toxicity_weights
@@ -101,3 +102,8 @@ def page_main_text(spark: SparkSession, base: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding, searched in all others."""
     return nearest_vectors(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def source_vocabularies(spark: SparkSession, base: str) -> DataFrame:
+    """How far the vocabularies of all sources lie apart, and which terms each uses more than its language does."""
+    return source_divergence(read_table(spark, base, "documents"))
