@@ -20,7 +20,8 @@ from pyspark.sql import SparkSession
 MODULES = [
     "ledgerlens.plans.ledger_jobs", "ledgerlens.plans.calendar_jobs", "ledgerlens.plans.report_jobs",
     "ledgerlens.plans.quality_jobs", "ledgerlens.plans.model_jobs", "ledgerlens.plans.incremental",
-    "ledgerlens.streaming.ledger_stream", "ledgerlens.streaming.fee_month",
+    "ledgerlens.plans.history_jobs", "ledgerlens.streaming.ledger_stream", "ledgerlens.streaming.fee_month",
+    "ledgerlens.streaming.closed_months", "ledgerlens.streaming.distinct_records",
 ]
 
 

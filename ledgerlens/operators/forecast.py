@@ -25,12 +25,14 @@ def vintage_windows(vintages: DataFrame, fy_start_month: int = R.FY_START_MONTH)
     ).select(
         "vintage_id",
         F.make_date(start_year + 1, F.lit(fy_start_month), F.lit(1)).alias("window_start"),
-        F.make_date(start_year + 2, F.lit(fy_start_month - 1 if fy_start_month > 1 else 12), F.lit(1)).alias("window_end"),
+        # A year that begins in January also ends in the year in which it starts.
+        (F.make_date(start_year + 2, F.lit(fy_start_month - 1), F.lit(1)) if fy_start_month > 1
+         else F.make_date(start_year + 1, F.lit(12), F.lit(1))).alias("window_end"),
     )
 
 
-def governing_forecasts(forecasts: DataFrame, windows: DataFrame) -> DataFrame:
-    """Forecast rows of a qualifying edition dated inside that edition's window."""
+def governing_forecasts(forecasts: DataFrame, windows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Forecast rows of a qualifying edition dated inside that edition's window, with source columns ``keep``."""
     w = windows.withColumnRenamed("vintage_id", "w_vintage_id")
     joined = forecasts.join(
         w,
@@ -38,15 +40,16 @@ def governing_forecasts(forecasts: DataFrame, windows: DataFrame) -> DataFrame:
         & forecasts["forecast_date"].between(w["window_start"], w["window_end"]),
         "inner",
     )
-    return joined.select(FORECAST_COLUMNS)
+    return joined.select(*FORECAST_COLUMNS, *keep)
 
 
-def map_codes(forecasts: DataFrame, code_map: DataFrame, accounts: list[str] | None = None) -> DataFrame:
-    """One row per forecast row and mapped series; unmapped and NULL codes drop out."""
+def map_codes(forecasts: DataFrame, code_map: DataFrame, accounts: list[str] | None = None,
+              keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per forecast row and mapped series, with source columns ``keep``; unmapped and NULL codes drop out."""
     cw = code_map if accounts is None else code_map.where(F.col("account").isin(accounts))
     return forecasts.join(cw, "series_code", "inner").select(
         "vintage_id", "forecast_date", "series_code", "account", "series_id",
-        "series_group", "series", "series_value",
+        "series_group", "series", "series_value", *keep,
     )
 
 
