@@ -13,6 +13,9 @@ from ..operators import quality as Q
 from ..operators import restatement as RS
 from ..operators import rules as R
 from ..operators import trends as TR
+from ..operators import levels as LV
+from ..operators.names import name_groups
+from ..operators.sketches import month_summaries, span_estimates
 from ..operators.spelling import misspelled_entities as misspelled
 from ..sources.sinks import replace_table, run_folder
 from ..sources.tables import read_source
@@ -170,6 +173,30 @@ def misspelled_entities(spark: SparkSession, base: str) -> DataFrame:
     return misspelled(L.actual_lines(*_both(spark, base), register, keep=("entity",)), register)
 
 
+def entity_name_groups(spark: SparkSession, base: str, threshold: float = 0.6) -> DataFrame:
+    """Private haulers' names as typed on tickets, grouped by company, with each name's tickets and tons."""
+    found = name_groups(read_source(spark, base, "hauler_tickets"), "hauler", "tons", threshold)
+    return found.withColumnRenamed("rows", "tickets")
+
+
+def stored_entity_sketches(spark: SparkSession, base: str, lengths=(1, 3, 12), target: str | None = None) -> DataFrame:
+    """Distinct entities and typical report sizes for spans of months, from stored monthly summaries."""
+    summaries = month_summaries(read_source(spark, base, "deliveries"))
+    return span_estimates(replace_table(summaries, target or run_folder(spark, "month_summaries")), list(lengths))
+
+
+def adding_up_baselines(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF) -> DataFrame:
+    """Baseline forecasts for the next twelve months whose accounts, groups and series add up."""
+    as_of = to_date_value(as_of)
+    return LV.adding_up_baselines(_ledger_actuals(spark, base, as_of), as_of)
+
+
+def actuals_level_shifts(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF) -> DataFrame:
+    """Months in which a series' actuals moved to a new level for good."""
+    as_of = to_date_value(as_of)
+    return LV.level_shifts(_ledger_actuals(spark, base, as_of), as_of)
+
+
 # ---------------------------------------------------------------- SQL twins
 # Plain SQL (DuckDB dialect) of the same reports, for the tests.
 
@@ -389,3 +416,19 @@ SELECT grid.account, grid.month, m.ac, m.fc,
        ELSE 'neither' END AS status
 FROM grid LEFT JOIN m ON grid.account = m.account AND grid.month = m.month
 """
+
+ENTITY_NAME_GROUPS_SQL = r"""
+WITH RECURSIVE names AS (
+  SELECT hauler AS name, trim(regexp_replace(lower(hauler), '[^\p{L}\p{Nd}]+', ' ', 'g')) AS plain, count(*) AS tickets, sum(tons) AS tons
+  FROM hauler_tickets WHERE hauler IS NOT NULL GROUP BY hauler),
+sets AS (
+  SELECT name, list_distinct([substr(' ' || plain || ' ', i, 3) for i in range(1, length(plain) + 1)]) AS pieces
+  FROM names WHERE plain <> ''),
+links AS (
+  SELECT a.name AS u, b.name AS v FROM sets a JOIN sets b ON a.name <> b.name
+  WHERE len(list_intersect(a.pieces, b.pieces)) / len(list_distinct(a.pieces || b.pieces)) >= 0.6),
+reached AS (SELECT name AS u, name AS v FROM names UNION SELECT r.u, l.v FROM reached r JOIN links l ON r.v = l.u)
+SELECT n.name, first(m.name ORDER BY m.tickets DESC, m.name) AS group_name, n.tickets, n.tons
+FROM names n JOIN reached r ON r.u = n.name JOIN names m ON m.name = r.v
+GROUP BY n.name, n.tickets, n.tons
+"""

@@ -58,6 +58,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("scenario", S), ("period", S), ("series_id", S), ("account", S),
         ("series_group", S), ("series", S), ("value", S), ("loaded_at", TS),
     ),
+    # Scale-house tickets of private haulers, whose names are as somebody typed them.
+    "hauler_tickets": _schema(("ticket_id", L), ("ticket_date", D), ("hauler", S), ("tons", DB)),
 }
 
 # The typed ledger, the hand-off between the build and the reporting model.
