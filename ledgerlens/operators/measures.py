@@ -40,6 +40,14 @@ def member_filter(column: str, values: list) -> Column:
     return cond | F.col(column).isNull() if None in values else cond
 
 
+def selection(filters: Filters) -> Column:
+    """Whether a row is selected in every filtered column, ``scenario`` included."""
+    chosen = F.lit(True)
+    for column, values in (filters or {}).items():
+        chosen = chosen & F.coalesce(member_filter(column, list(values)), F.lit(False))
+    return chosen
+
+
 def dated(ledger: DataFrame, filters: Filters = None) -> DataFrame:
     """Rows with a period, narrowed by dashboard selections.
 
@@ -330,14 +338,36 @@ def kpi_variance(ledger: DataFrame, year: str = R.DEFAULT_YEAR, elapsed_only: bo
                     d_py.alias("ac_minus_py"), rel(d_py, F.col("py")).alias("ac_vs_py"))
 
 
-def actuals_span(ledger: DataFrame) -> DataFrame:
-    """'Actuals: Jul 2015 - Jun 2024' per account, over AC rows with a period."""
-    ac = is_ac() & F.col("period").isNotNull()
-    agg = ledger.groupBy("account").agg(F.min(F.when(ac, F.col("period"))).alias("first"),
-                                         F.max(F.when(ac, F.col("period"))).alias("last"))
-    first = F.coalesce(F.date_format("first", "MMM yyyy"), F.lit(""))
-    last = F.coalesce(F.date_format("last", "MMM yyyy"), F.lit(""))
-    return agg.select("account", F.concat(F.lit("Actuals: "), first, F.lit(" - "), last).alias("caption"))
+def span_caption(rows: Column) -> Column:
+    """'Actuals: Jul 2015 - Jun 2024' as an aggregate over those of ``rows`` that are AC rows with a period."""
+    period = F.when(rows & is_ac(), F.col("period"))
+    month = lambda date: F.coalesce(F.date_format(date, "MMM yyyy"), F.lit(""))
+    return F.concat(F.lit("Actuals: "), month(F.min(period)), F.lit(" - "), month(F.max(period)))
+
+
+def actuals_span(ledger: DataFrame, filters: Filters = None) -> DataFrame:
+    """The first and last month with actuals per account; a selection on ``scenario`` is replaced by AC."""
+    chosen = selection({c: v for c, v in (filters or {}).items() if c != "scenario"})
+    return ledger.groupBy("account").agg(span_caption(chosen).alias("caption"))
+
+
+def selected_measures(ledger: DataFrame, year: str, filters: Filters = None) -> DataFrame:
+    """Every measure per account under each selection of scenario: AC, FC, or none (``any``).
+
+    ``total`` and ``actuals_exist`` keep to the selected scenario. AC, FC, PY and the caption set their own,
+    so they are the same under all three.
+    """
+    rows, moved = dated(ledger, filters), D.prior_year_date(F.col("period"))
+    here = in_year(F.col("period"), year)
+    spine_end = F.make_date(year_span(rows)[1], F.lit(12), F.lit(31))
+    sums = rows.groupBy("account").agg(
+        csum(here).alias("total"), csum(is_ac() & here).alias("ac"), csum(is_fc() & here).alias("fc"),
+        csum(is_ac() & in_year(moved, year) & (moved <= spine_end)).alias("py"),
+        F.coalesce(F.max(F.when(here & is_ac(), 1)), F.lit(0)).alias("has_actuals"), span_caption(here).alias("caption"))
+    cases = [("AC", F.col("ac"), F.col("has_actuals")), ("FC", F.col("fc"), F.lit(0)), ("any", F.col("total"), F.col("has_actuals"))]
+    shown = F.array(*[F.struct(F.lit(s).alias("selected_scenario"), t.alias("total"), a.alias("actuals_exist")) for s, t, a in cases])
+    return sums.select("account", F.inline(shown), "ac", "fc", "py", "caption").select(
+        "account", "selected_scenario", "total", "ac", "fc", "py", "actuals_exist", "caption")
 
 
 def selection_labels(dim: DataFrame, year: str = R.DEFAULT_YEAR, basis: str = "FY") -> DataFrame:

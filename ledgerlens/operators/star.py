@@ -61,10 +61,14 @@ def label_sort_keys(dim: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
 
 
-def label_sets(ledger: DataFrame) -> DataFrame:
-    """Distinct label sets with a flag for whether any AC row carries them (NULLs group together)."""
+def label_sets(ledger: DataFrame, selected: Column | None = None) -> DataFrame:
+    """Distinct label sets with a flag for whether any AC row carries them (NULLs group together).
+
+    With ``selected``, only rows that it admits can set the flag.
+    """
+    actual = F.col("scenario") == "AC"
     return ledger.groupBy(*LABELS).agg(
-        F.max(F.when(F.col("scenario") == "AC", 1).otherwise(0)).cast("int").alias("actuals_exist"))
+        F.max(F.when(actual if selected is None else actual & selected, 1).otherwise(0)).cast("int").alias("actuals_exist"))
 
 
 def series_dim(ledger: DataFrame, register: DataFrame) -> DataFrame:

@@ -108,8 +108,8 @@ def smoothed(ac_rows: DataFrame, alpha: float = 0.3) -> DataFrame:
     return folded.select("account", F.inline("s"))
 
 
-def seasonal_baseline(ac_rows: DataFrame, as_of, min_months: int = 24, horizon: int = 12) -> DataFrame:
-    """Trend plus month-of-year effects fitted by least squares per series, projected ``horizon`` months.
+def seasonal_fits(m: DataFrame, keys: list[str], min_months: int) -> DataFrame:
+    """Trend plus month-of-year effects fitted by least squares to ``m(*keys, month, y)``, one row per key.
 
     Model: y(t) = a + b*t + c(month of year), the twelve c summing to 0, t
     counting months from the series' first month; only months with rows are
@@ -126,9 +126,7 @@ def seasonal_baseline(ac_rows: DataFrame, as_of, min_months: int = 24, horizon:
     means and the slope, and one aggregate per series keeps the twelve levels
     as a map for the projection.
     """
-    keys = ["account", "series_id"]
-    m = (monthly(ac_rows.where(F.col("series_id").isNotNull()), keys).where(F.col("ac").isNotNull())
-         .withColumnRenamed("ac", "y").withColumn("moy", F.month("month")))
+    m = m.withColumn("moy", F.month("month"))
     per_series = Window.partitionBy(*keys)
     per_moy = Window.partitionBy(*keys, "moy")
     obs = m.withColumns({"first": F.min("month").over(per_series), "n": F.count(F.lit(1)).over(per_series)})
@@ -143,12 +141,45 @@ def seasonal_baseline(ac_rows: DataFrame, as_of, min_months: int = 24, horizon:
         F.first("first").alias("first"), F.first("b").alias("b"),
         (F.sum(F.col("d") / F.col("n_moy")) / F.sum(F.lit(1.0) / F.col("n_moy"))).alias("a"),
         F.map_from_entries(F.collect_set(F.struct("moy", "d"))).alias("levels"))
+    return fits
+
+
+def seasonal_value(month: Column) -> Column:
+    """What a fit of :func:`seasonal_fits` says about a month."""
+    return F.col("b") * F.months_between(month, "first") + F.coalesce(F.element_at("levels", F.month(month)), F.col("a"))
+
+
+def seasonal_baseline(ac_rows: DataFrame, as_of, min_months: int = 24, horizon: int = 12) -> DataFrame:
+    """Trend plus month-of-year baseline per series, projected ``horizon`` months from ``as_of``'s month.
+
+    Series with fewer than ``min_months`` months of rows are skipped.
+    """
+    keys = ["account", "series_id"]
+    m = monthly(ac_rows.where(F.col("series_id").isNotNull()), keys).where(F.col("ac").isNotNull())
+    fits = seasonal_fits(m.withColumnRenamed("ac", "y"), keys, min_months)
     start = F.lit(D.to_date_value(as_of).replace(day=1))
-    future = fits.select(*keys, "first", "b", "a", "levels", F.explode(
-        F.sequence(start, F.add_months(start, horizon - 1), F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    t_future = F.months_between("month", "first").cast("int")
-    level = F.coalesce(F.element_at("levels", F.month("month")), F.col("a"))
-    return future.select(*keys, "month", (F.col("b") * t_future + level).alias("baseline"))
+    months = F.sequence(start, F.add_months(start, horizon - 1), F.expr("INTERVAL 1 MONTH"))
+    future = fits.select("*", F.explode(months).alias("month"))
+    return future.select(*keys, "month", seasonal_value(F.col("month")).alias("baseline"))
+
+
+def forecast_backtest(actual_ledger: DataFrame, edition_lines: DataFrame, editions: DataFrame, min_months: int = 24) -> DataFrame:
+    """Mean relative error of each edition, and of a seasonal baseline that only knew what was known then.
+
+    The baseline of an edition is fitted to the account's months before the edition's start, and skipped
+    unless these are ``min_months`` and hold every month of the year. Both are judged on the same months.
+    """
+    a = monthly(actual_ledger.where(F.col("scenario") == "AC"), ["account"]).where(F.col("ac").isNotNull())
+    started = editions.agg(F.collect_set(F.struct("vintage_id", F.trunc("start_date", "month").alias("start")))).scalar()
+    known = a.withColumn("started", started)
+    known = known.select("*", F.explode(F.filter("started", lambda e: e["start"] > F.col("month"))).alias("edition"))
+    fits = seasonal_fits(known.select("account", "edition.vintage_id", "month", F.col("ac").alias("y")), ["vintage_id", "account"], min_months)
+    f = edition_lines.groupBy("vintage_id", "account", F.trunc("forecast_date", "month").alias("month")).agg(F.sum("series_value").alias("fc"))
+    judged = f.join(a, ["account", "month"]).where(F.col("fc").isNotNull() & (F.col("ac") != 0))
+    judged = judged.join(fits.where(F.size("levels") == 12), ["vintage_id", "account"])
+    error = lambda forecast: F.avg(F.abs(F.col("ac") - forecast) / F.abs("ac"))
+    return judged.groupBy("vintage_id", "account").agg(
+        F.count(F.lit(1)).alias("n_months"), error(F.col("fc")).alias("official_error"), error(seasonal_value(F.col("month"))).alias("baseline_error"))
 
 
 def forecast_error(actual_ledger: DataFrame, edition_lines: DataFrame) -> DataFrame:

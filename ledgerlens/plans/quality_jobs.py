@@ -124,6 +124,14 @@ def forecast_error_by_vintage(spark: SparkSession, base: str, as_of=R.DEFAULT_AS
     return TR.forecast_error(_ledger_actuals(spark, base, to_date_value(as_of)), lines)
 
 
+def forecast_backtest(spark: SparkSession, base: str, as_of=R.DEFAULT_AS_OF) -> DataFrame:
+    """Error of each governing edition beside that of a seasonal baseline fitted to what was known at its start."""
+    windows = read_source(spark, base, "vintages")
+    governing = FC.governing_forecasts(read_source(spark, base, "forecasts"), FC.vintage_windows(windows))
+    lines = FC.map_codes(governing, R.crosswalk(spark, read_source(spark, base, "facility_register")))
+    return TR.forecast_backtest(_ledger_actuals(spark, base, to_date_value(as_of)), lines, windows)
+
+
 def vintage_revision(spark: SparkSession, base: str) -> DataFrame:
     """How each edition revised the previous edition's forecast per account and month."""
     register = read_source(spark, base, "facility_register")

@@ -58,9 +58,9 @@ def star_join(spark: SparkSession, base: str) -> DataFrame:
     return ST.star(typed_ledger(spark, base), dim)
 
 
-def actuals_exist(spark: SparkSession, base: str) -> DataFrame:
-    """1 for dimension members with any actual row, else 0."""
-    return ST.label_sets(typed_ledger(spark, base))
+def actuals_exist(spark: SparkSession, base: str, filters: M.Filters = None) -> DataFrame:
+    """1 for dimension members with any actual row in the selection, else 0; a selected scenario counts too."""
+    return ST.label_sets(typed_ledger(spark, base), M.selection(filters))
 
 
 def total_value(spark: SparkSession, base: str, filters: M.Filters = None) -> DataFrame:
@@ -88,9 +88,14 @@ def year_basis(spark: SparkSession, base: str, basis: str | None = "CY", filters
     return M.year_basis(_sums(spark, base), basis, filters)
 
 
-def actuals_span(spark: SparkSession, base: str) -> DataFrame:
-    """'Actuals: <first> - <last>' caption per account."""
-    return M.actuals_span(typed_ledger(spark, base))
+def actuals_span(spark: SparkSession, base: str, filters: M.Filters = None) -> DataFrame:
+    """'Actuals: <first> - <last>' caption per account, over the selected members and dates."""
+    return M.actuals_span(typed_ledger(spark, base), filters)
+
+
+def selected_measures(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR, groups=("Central", "Private")) -> DataFrame:
+    """All dashboard measures for the selected groups and year, under each selection of scenario."""
+    return M.selected_measures(typed_ledger(spark, base), year, {"series_group": list(groups)})
 
 
 def selection_labels(spark: SparkSession, base: str, year: str = R.DEFAULT_YEAR, basis: str = "FY") -> DataFrame:
@@ -280,6 +285,20 @@ SELECT account, 'Actuals: ' || coalesce(strftime(min(period) FILTER (WHERE scena
 FROM typed GROUP BY account
 """
 
+SELECTED_MEASURES_SQL = "WITH typed AS ({typed})".format(typed=_TYPED) + """,
+r AS (SELECT *, period >= DATE '2023-07-01' AND period < DATE '2024-07-01' AS here,
+        period >= DATE '2022-07-01' AND period < DATE '2023-07-01' AS before
+      FROM typed WHERE period IS NOT NULL AND series_group IN ('Central', 'Private'))
+SELECT account, s.selected_scenario,
+  sum(value) FILTER (WHERE here AND (s.selected_scenario = 'any' OR scenario = s.selected_scenario)) AS total,
+  sum(value) FILTER (WHERE here AND scenario = 'AC') AS ac, sum(value) FILTER (WHERE here AND scenario = 'FC') AS fc,
+  sum(value) FILTER (WHERE before AND scenario = 'AC') AS py,
+  CAST(count(*) FILTER (WHERE here AND scenario = 'AC' AND s.selected_scenario <> 'FC') > 0 AS INTEGER) AS actuals_exist,
+  concat('Actuals: ', strftime(min(period) FILTER (WHERE here AND scenario = 'AC'), '%b %Y'), ' - ',
+    strftime(max(period) FILTER (WHERE here AND scenario = 'AC'), '%b %Y')) AS caption
+FROM r, (VALUES ('AC'), ('FC'), ('any')) AS s(selected_scenario) GROUP BY account, s.selected_scenario
+"""
+
 _SORT_LISTS = """,
 ao(label, pos) AS (VALUES ('Waste Generation', 1), ('Fee and Tax', 2), ('Metro Tonnage', 3), ('Metro Loads', 4),
                           ('Wet Allocation', 5), ('Com Enhancement', 6)),
