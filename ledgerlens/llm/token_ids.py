@@ -10,14 +10,18 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections import Counter
 from functools import lru_cache
 
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f"  # the dotted capital I leaves its dot behind in lower case
 SIGNS = r"!-&(-/:-@\[-`{-~"  # ASCII signs but for the apostrophe, which begins endings such as 's
 #: A plain word and the signs after it are looked up apart; anything else goes up to the next white space.
 WORDS = re.compile(rf"[{SPACE}]*[{LETTERS}]+(?=[{SIGNS}]*(?:[{SPACE}]|\Z))|[{SIGNS}]+(?=[{SPACE}]|\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
+#: Words that the tokenizer takes out of a longer text in one piece each.
+PLAIN = re.compile(rf" [{LETTERS}]+")
+
 
 class WordEncoder:
     """Encodes texts to little-endian 32-bit ids, as ``encode(text, add_special_tokens=False)`` does.
@@ -40,6 +44,24 @@ class WordEncoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. Plain ones are encoded some at a time, as one text, which takes half the time."""
+        plain = [i for i, w in enumerate(words) if PLAIN.fullmatch(w)]
+        groups = [plain[at : at + 30] for at in range(0, len(plain), 30)]
+        found: list[bytes | None] = [None] * len(words)
+        for group, text in zip(groups, self.tokenizer.encode_batch(["".join([words[i] for i in g]) for g in groups], add_special_tokens=False)):
+            ids, word_ids = array("I", text.ids).tobytes(), text.word_ids
+            # Were a word taken apart, the group would have more of them, and each is encoded by itself.
+            if word_ids[-1] == len(group) - 1:
+                start = 0
+                for i, size in zip(group, Counter(word_ids).values()):
+                    found[i] = ids[start : start + 4 * size]
+                    start += 4 * size
+        left = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(left, self._ids([words[i] for i in left])):
+            found[i] = ids
+        return found
+
     def _special_ids(self, text: str) -> bytes:
         return self._ids([text])[0]
 
@@ -55,7 +77,7 @@ class WordEncoder:
                 new.append(word)
             else:
                 self.known[word] = ids
-        self.known.update(zip(new, self._ids(new)))
+        self.known.update(zip(new, self._word_ids(new)))
         known = self.known
         # A special token is found before the text is split into words.
         return [
