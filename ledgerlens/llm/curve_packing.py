@@ -64,13 +64,13 @@ def document_points(ids: list[np.ndarray]) -> np.ndarray:
 class Packer:
     """Cuts a stream of documents into sequences and yields one row per piece."""
 
-    def __init__(self, length: int, first: int):
-        self.length, self.sequence, self.open, self.filled = length, first, [], 0
+    def __init__(self, length: int, first: int, with_ids: bool = False):
+        self.length, self.sequence, self.open, self.filled, self.with_ids = length, first, [], 0, with_ids
 
     def _close(self, pieces: list[tuple]) -> list[tuple]:
         offset, rows = 0, []
         for doc_id, start, ids, total in pieces:
-            rows.append((doc_id, start, len(ids) // 4, zlib.crc32(ids), total, self.sequence, offset))
+            rows.append((doc_id, start, len(ids) // 4, zlib.crc32(ids), total, self.sequence, offset, *([ids] if self.with_ids else [])))
             offset += len(ids) // 4
         self.sequence += 1
         return rows
@@ -108,12 +108,13 @@ class Packer:
 PIECES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
 
-def packed_sequences(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0) -> DataFrame:
+def packed_sequences(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0, with_ids: bool = False) -> DataFrame:
     """Pack ``docs(doc_id, text)`` into sequences of ``length`` tokens without padding.
 
     Returns one row per piece of a document: its ``doc_id``, ``start`` in the
     document, ``length``, the ``ids_crc32`` of its ids, the document's
-    ``doc_tokens``, the ``sequence_id`` and the ``offset`` there. ``end_id`` follows
+    ``doc_tokens``, the ``sequence_id`` and the ``offset`` there, and ``with_ids`` the piece's
+    ``ids`` as little-endian 32-bit integers. ``end_id`` follows
     each document, so a null or empty text is one token. Each id lies in exactly
     one piece. Equal documents are neighbours, and repeated rows are packed each
     time. What is left at the end of a partition becomes shorter sequences whose
@@ -135,20 +136,21 @@ def packed_sequences(docs: DataFrame, tokenizer: str, length: int = 1024, end_id
     encoded = saved(encoded, "packing", compression="zstd")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(length, TaskContext.get().partitionId() << 40)
+        packer = Packer(length, TaskContext.get().partitionId() << 40, with_ids)
         rows = []
         for batch in batches:
             for doc_id, ids in zip(batch.column(0), batch.column(1)):
                 rows += packer.add(doc_id.as_py(), ids.as_py())
                 if len(rows) > 10_000:
-                    yield _pieces(rows)
+                    yield _pieces(rows, with_ids)
                     rows = []
-        yield _pieces(rows + packer.finish())
+        yield _pieces(rows + packer.finish(), with_ids)
 
     along = encoded.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")
-    return along.select("doc_id", "ids").mapInArrow(pack, ", ".join(f"{c} long" for c in PIECES))
+    return along.select("doc_id", "ids").mapInArrow(pack, ", ".join([f"{c} long" for c in PIECES] + ["ids binary"] * with_ids))
 
 
-def _pieces(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else [[]] * len(PIECES)
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=PIECES)
+def _pieces(rows: list[tuple], with_ids: bool) -> pa.RecordBatch:
+    names = PIECES + ["ids"] * with_ids
+    columns = zip(*rows) if rows else [[]] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "ids" else pa.int64()) for n, c in zip(names, columns)], names=names)

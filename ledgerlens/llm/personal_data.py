@@ -201,24 +201,35 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _replaced(text: Column, spans: Column) -> Column:
+    """The text with each span's kind in its place, put together from what lies between the spans."""
+
+    def between(pieces: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / PIECE).cast("int")
+        some = F.slice(pieces, first + 1, F.floor(end / PIECE).cast("int") - first + 1)
+        return F.substring(F.array_join(some, ""), (start % PIECE + 1).cast("int"), (end - start).cast("int"))
+
+    def put_together(pieces: Column) -> Column:
+        def step(at: Column, s: Column) -> tuple[Column, Column]:
+            named = F.concat(between(pieces, at, s["start"]), F.lit("["), s["kind"], F.lit("]"))
+            return F.greatest(at, s["end"]), F.when(s["start"] >= at, named).otherwise("")
+
+        parts = _carried(spans, F.array().cast("array<string>"), step)
+        rest = between(pieces, F.array_max(F.transform(spans, lambda s: s["end"])), F.length(text).cast("long"))
+        return F.concat(F.array_join(parts, ""), rest)
+
+    return _once(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)), put_together)
+
+
 def without_personal_data(docs: DataFrame) -> DataFrame:
     """Replace each span in ``text`` by its kind in brackets, as in ``[email]``; other columns and all rows stay.
 
     Of overlapping spans the first one is named and all are removed. ``n_chars``, if
     there is such a column, follows the new text.
     """
-    found = docs.withColumn("_text", F.col("text")).withColumn("_spans", spans_in(F.col("text")))
-    pieces = F.aggregate(
-        F.col("_spans"), F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts")),
-        lambda done, s: F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"),
-            F.when(s["start"] >= done["at"], F.concat(done["parts"], F.array(
-                F.substring("_text", (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int")), F.concat(F.lit("["), s["kind"], F.lit("]")),
-            ))).otherwise(done["parts"]).alias("parts"),
-        ),
-        lambda done: F.concat(F.array_join(done["parts"], ""), F.substring("_text", (done["at"] + 1).cast("int"), F.lit((1 << 31) - 1))),
-    )
-    clean = found.withColumn("text", F.when(F.size("_spans") > 0, pieces).otherwise(F.col("_text")))
-    if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size("_spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return clean.select(docs.columns)
+    text = F.col("text")
+    clean = _once(spans_in(text), lambda spans: F.when(F.size(spans) > 0, _replaced(text, spans)))
+    # The rows keep their columns to themselves, so no name of theirs can clash with ours.
+    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), clean.alias("clean"))
+    new = {"text": F.coalesce("clean", F.col("row.text")), "n_chars": F.coalesce(F.length("clean").cast("long"), F.col("row")["n_chars"]) if "n_chars" in docs.columns else None}
+    return found.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

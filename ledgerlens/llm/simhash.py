@@ -169,9 +169,14 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4
 
     Of rows that repeat this ``doc_id``, the one with the smallest hash of its text stays.
     """
-    # Rows are grouped by their place in this order, as a doc_id may stand for several texts.
-    place = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
-    rows = saved(docs.orderBy("doc_id", F.xxhash64("text")).withColumn("_place", place), "ordered_documents")
-    groups = near_duplicates(rows.select(F.col("_place").alias("doc_id"), "text"), shingle, max_bits)
-    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_place"))
-    return rows.join(gone, "_place", "left_anti").select(docs.columns)
+    # Rows are grouped by the place where they lie, as a doc_id may stand for several texts. They keep
+    # their columns to themselves, so no name of theirs can clash with ours.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = saved(docs.select(row, F.monotonically_increasing_id().alias("place")), "placed_documents")
+    named = rows.where("row.doc_id is not null")
+    groups = near_duplicates(named.select(F.col("place").alias("doc_id"), F.col("row.text").alias("text")), shingle, max_bits)
+    order = named.select("place", F.struct(F.col("row.doc_id").alias("doc_id"), F.xxhash64("row.text").alias("text"), "place").alias("order"))
+    members = order.join(groups.select(F.col("doc_id").alias("place"), "component_id"), "place")
+    first = members.groupBy("component_id").agg(F.min("order").alias("first"))
+    gone = members.join(first, "component_id").where("order != first").select("place")
+    return rows.join(gone, "place", "left_anti").select("row.*")

@@ -64,6 +64,12 @@ def test_rows_that_repeat_an_id_are_kept_one_by_one(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, copied), (1, copied), (1, third), (2, other)]
 
 
+def test_columns_of_any_name_stay(spark):
+    rows = [(i % 2 + 1, "same text here", f"p{i}", i) for i in range(4)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, _place string, place int")).collect()
+    assert [r.doc_id for r in kept] == [1] and (kept[0]["_place"], kept[0].place) in {("p0", 0), ("p2", 2)}
+
+
 def test_crowded_cells_lose_no_link(spark):
     rng = np.random.default_rng(5)
     bits = {0}

@@ -95,6 +95,14 @@ def test_personal_data_is_replaced(spark):
     }
 
 
+def test_replacing_keeps_clashing_columns_and_takes_linear_time(spark):
+    # The addresses are made up. Columns may be called like anything that the operator works with.
+    rows = [("x a@b.example", "mine", "too", None), ("a@b.example, " * 20_000 + "é", "mine", "too", 1)]
+    found = personal_data.without_personal_data(spark.createDataFrame(rows, "text string, _text string, row string, clean int")).collect()
+    assert [tuple(r)[1:] for r in found] == [("mine", "too", None), ("mine", "too", 1)]
+    assert [r.text for r in found] == ["x [email]", "[email], " * 20_000 + "é"]
+
+
 def slow_winnow(text, gram, window):
     """Positions kept by the definition, given the hashes of single grams."""
     grams = [text[i : i + gram] for i in range(max(1, len(text) - gram + 1))] if text else []
