@@ -47,8 +47,8 @@ def anonymous(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Pack what is left into sequences of 1024 tokens, similar documents together."""
-    return packed_sequences(docs, tokenizer_file("byte_bpe_50k.json"), 1024, 0)
+    """Pack what is left into sequences of 1024 tokens, similar documents together; each piece holds its token ids."""
+    return packed_sequences(docs, tokenizer_file("byte_bpe_50k.json"), 1024, 0, with_ids=True)
 
 
 STAGES = [
