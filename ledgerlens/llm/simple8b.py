@@ -18,7 +18,11 @@ def pack(values: np.ndarray) -> np.ndarray:
     values = np.ascontiguousarray(values, np.uint64)
     n = len(values)
     take = np.zeros(n, np.int64)  # how many numbers a word that starts here holds
+    most = int(values.max(initial=0))
     for count in reversed(COUNTS):
+        if most < 1 << (60 // count):
+            take[: max(n - count + 1, 0)] = count
+            continue
         small = np.flatnonzero(values < np.uint64(1 << (60 // count)))
         if len(small) >= count:  # small numbers in a row have successive places
             first = small[: len(small) - count + 1]

@@ -17,7 +17,7 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f"  # the dotted capital I leaves its dot behind in lower case
 SIGNS = r"!-&(-/:-@\[-`{-~"  # ASCII signs but for the apostrophe, which begins endings such as 's
 #: A plain word and the signs after it are looked up apart; anything else goes up to the next white space.
-WORDS = re.compile(rf"[{SPACE}]*[{LETTERS}]+(?=[{SIGNS}]*(?:[{SPACE}]|\Z))|[{SIGNS}]+(?=[{SPACE}]|\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+WORDS = re.compile(rf"[{SPACE}]*+[{LETTERS}]++(?=[{SIGNS}]*+(?:[{SPACE}]|\Z))|[{SIGNS}]+(?=[{SPACE}]|\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 #: Words that the tokenizer takes out of a longer text in one piece each.
 PLAIN = re.compile(rf" [{LETTERS}]+")
@@ -71,7 +71,7 @@ class WordEncoder:
             self.older, self.known = self.known, {}
         split = [WORDS.findall(t or "") for t in texts]
         new = []
-        for word in set().union(*split) - self.known.keys():
+        for word in set().union(*split).difference(self.known):
             ids = self.older.get(word)
             if ids is None:
                 new.append(word)
