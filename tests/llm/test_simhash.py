@@ -4,7 +4,7 @@ import numpy as np
 import xxhash
 
 from ledgerlens.llm import simhash
-from ledgerlens.llm.components import connected_components
+from ledgerlens.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, component_id string"
 
