@@ -34,7 +34,7 @@ def source_quarantine(spark: SparkSession, base: str, target: str | None = None)
     folder = target or run_folder(spark, "source_quarantine")
     deliveries, fees = _both(spark, base)
     for name, df in (("deliveries", deliveries), ("fees", fees)):
-        Q.validated(df, name).write.mode("overwrite").parquet(f"{folder}/validated_{name}")
+        replace_table(Q.validated(df, name), f"{folder}/validated_{name}")
     failures = Q.quarantined(deliveries, "deliveries").unionByName(Q.quarantined(fees, "fees"))
     return replace_table(failures, f"{folder}/quarantine")
 

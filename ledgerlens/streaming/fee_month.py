@@ -19,6 +19,7 @@ from ..functions.dates import utc_date
 from ..functions.text import canonical
 from ..operators import rules as R
 from ..sources.sinks import run_folder
+from . import store
 from .sources import read_stream
 
 KEYS = ["month", "rate_type"]
@@ -46,9 +47,16 @@ def start(spark: SparkSession, fees_stream: DataFrame, folder: str, late_days: i
             .option("path", f"{folder}/set_aside").option("checkpointLocation", f"{folder}/_progress/set_aside"))
     totals = monthly_totals(rows.where(F.col("set_aside").isNull()))
 
+    written: list[int] = []
+
     def write_totals(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over every (month, rate type) total; replace the table with them.
-        batch.write.mode("overwrite").parquet(f"{folder}/totals")
+        # Complete mode hands over every (month, rate type) total. They become the table's next version,
+        # so a failed write leaves the one before as it was.
+        batch.write.mode("overwrite").parquet(store.version_path(f"{folder}/totals", batch_id))
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > 2:
+            store.drop_version(batch.sparkSession, f"{folder}/totals", written.pop(0))
 
     main = (totals.writeStream.outputMode("complete").foreachBatch(write_totals)
             .option("checkpointLocation", f"{folder}/_progress/totals"))
@@ -63,4 +71,4 @@ def fee_month_stream(spark: SparkSession, base: str, folder: str | None = None)
     q_main, q_side = start(spark, read_stream(spark, base, "fees"), folder)
     q_main.awaitTermination()
     q_side.awaitTermination()
-    return spark.read.parquet(f"{folder}/totals").select("month", "rate_type", "rows", "units")
+    return store.read_version(spark, f"{folder}/totals").select("month", "rate_type", "rows", "units")
