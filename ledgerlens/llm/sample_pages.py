@@ -13,6 +13,7 @@ import random
 ARTICLES = [
     "<article>", "<main>", '<main role="main"><article>', '<div class="content">', '<div id="main-content">', '<section class="post">',
     '<div class="entry-content">', '<article class="post-body">', '<div class="article-text">', '<div class="story">', "<article><div>",
+    "<div>", '<table><tr><td width="80%">', '<div id="bodyContent">', '<div class="page-body text">',
 ]
 #: Other parts of a page, with {} for their text.
 OTHERS = [
@@ -25,7 +26,11 @@ OTHERS = [
     "<form><label>{}</label><input name='q'><button>{}</button></form>", '<form class="newsletter subscribe"><p>{}</p><button>{}</button></form>', '<div class="login form"><p>{}</p></div>',
     '<div class="comments"><h3>{}</h3><div class="comment"><p>{}</p></div><div class="comment"><p>{}</p></div></div>', '<section id="comments"><p>{}</p><p>{}</p></section>',
     '<ol class="comment-list"><li><p>{}</p></li></ol>', '<div class="replies reply"><p>{}</p></div>', '<div class="share social"><a>{}</a><a>{}</a></div>', '<div class="breadcrumbs breadcrumb"><a>{}</a></div>',
+    '<div id="top"><ul><li><a href="/">{}</a></li><li><a href="/l">{}</a></li><li><a href="/r">{}</a></li></ul></div>', '<div><a href="/">{}</a> | <a href="/b">{}</a><br><a href="/c">{}</a></div>',
+    '<table><tr><td><a href="/">{}</a><br><a href="/b">{}</a><br><a href="/c">{}</a></td></tr></table>', "<ul><li><a href='/a'>{}</a></li><li><a href='/b'>{}</a></li><li><a href='/c'>{}</a></li><li><a href='/d'>{}</a></li></ul>",
 ]
+#: Names that paragraphs carry anywhere on a page, so that they tell nothing.
+TEXT_NAMES = "text lead intro header-text top-note comment-like ad-free footer-style share-price menu-card form-letter notice-board sidebar-free content body small".split()
 #: Parts of an article, with {} for their text.
 PARTS = [
     "<p>{}</p>", "<p>{}</p>", "<p>{}</p>", "<p>{}", "<div>{}</div>", "<h2>{}</h2>", "<ul><li>{}</li><li>{}</li></ul>", "<blockquote><p>{}</p></blockquote>",
@@ -33,7 +38,7 @@ PARTS = [
 ]
 
 
-def sample_pages(count: int = 250, seed: int = 11) -> list[tuple[str, set[str]]]:
+def sample_pages(count: int = 400, seed: int = 11) -> list[tuple[str, set[str]]]:
     """Pages as HTML, each with the set of its blocks that are content."""
     rng, pages, number = random.Random(seed), [], 0
 
@@ -46,15 +51,22 @@ def sample_pages(count: int = 250, seed: int = 11) -> list[tuple[str, set[str]]]
             if content is not None:
                 content.add(text)
             part = part.replace("{}", text, 1)
-        return part
+        return part.replace("<p>", f'<p class="{rng.choice(TEXT_NAMES)}">') if rng.random() < 0.2 else part
+
+    def other() -> str:
+        """Another part of a page, at times with its text in paragraphs of its own."""
+        part = rng.choice(OTHERS)
+        if rng.random() < 0.5:
+            part = part.replace(">{}</div>", "><p>{}</p><p>{}</p></div>").replace("<label>{}</label>", "<p>{}</p>").replace(">{}</footer>", "><p>{}</p></footer>")
+        return filled(part)
 
     for _ in range(count):
         content: set[str] = set()
         opening = rng.choice(ARTICLES)
         closing = "".join(f"</{tag.split()[0].rstrip('>')}>" for tag in reversed(opening.split("<")[1:]))
         inside = [filled("<h1>{}</h1>", content)] + [filled(rng.choice(PARTS), content) for _ in range(rng.randint(1, 9))]
-        for _ in range(rng.choice([0, 0, 1, 2])):
-            inside.insert(rng.randint(1, len(inside)), filled(rng.choice(OTHERS)))
-        before, after = ("".join(filled(rng.choice(OTHERS)) for _ in range(rng.randint(0, 4))) for _ in range(2))
+        for _ in range(rng.choice([0, 1, 2, 4])):
+            inside.insert(rng.randint(1, len(inside)), other())
+        before, after = ("".join(other() for _ in range(rng.randint(0, 4))) for _ in range(2))
         pages.append((f"<html><head><title>t</title></head><body>{before}{opening}{''.join(inside)}{closing}{after}</body></html>", content))
     return pages
