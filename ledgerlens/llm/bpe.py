@@ -11,6 +11,7 @@ place is given up at most once, so the time is linear in the word.
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import ahocorasick
@@ -151,6 +152,8 @@ class BacktrackingEncoder(WordEncoder):
     def __init__(self, path: str, remembered: int = 600_000):
         super().__init__(path, remembered)
         self.model = BytePairModel(path)
+        self.added = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.cuts = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         if not texts:
@@ -164,17 +167,14 @@ class BacktrackingEncoder(WordEncoder):
             found.append(np.array([i for word, _ in words for i in encode(word + mark)], "<u4").tobytes())
         return found
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        return self._ids(words)
+
     def _special_ids(self, text: str) -> bytes:
         """Ids of a text that holds special tokens: these are cut out first, then the rest is encoded."""
-        added = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        ids, rest = [], text
-        while rest:
-            at, size, token = min(((rest.find(s), -len(s), s) for s in added if s in rest), default=(len(rest), 0, ""))
-            ids += self._ids([rest[:at]])
-            if token:
-                ids.append(np.array([added[token]], "<u4").tobytes())
-            rest = rest[at - size :]
-        return b"".join(ids)
+        tokens = [np.array([self.added[t]], "<u4").tobytes() for t in self.cuts.findall(text)]
+        between = self._ids(self.cuts.split(text))
+        return b"".join([part for pair in zip(between, [*tokens, b""]) for part in pair])
 
 
 @lru_cache(maxsize=2)

@@ -19,6 +19,10 @@ SIGNS = r"!-&(-/:-@\[-`{-~"  # ASCII signs but for the apostrophe, which begins
 #: A plain word and the signs after it are looked up apart; anything else goes up to the next white space.
 WORDS = re.compile(rf"[{SPACE}]*+[{LETTERS}]++(?=[{SIGNS}]*+(?:[{SPACE}]|\Z))|[{SIGNS}]+(?=[{SPACE}]|\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
+#: Small letters for capitals and blanks for other white space, for tokenizers that make no difference.
+CAPITALS, BLANKS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\t\n\v\f\r"
+FOLDED = bytes.maketrans(CAPITALS + BLANKS, CAPITALS.lower() + b" " * len(BLANKS))
+
 #: Words that the tokenizer takes out of a longer text in one piece each.
 PLAIN = re.compile(rf" [{LETTERS}]+")
 
@@ -37,6 +41,8 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        normalizer = self.tokenizer.normalizer
+        self.folds = bool(normalizer) and all(normalizer.normalize_str(chr(c)) == chr(FOLDED[c]) for c in CAPITALS + BLANKS)
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -65,11 +71,17 @@ class WordEncoder:
     def _special_ids(self, text: str) -> bytes:
         return self._ids([text])[0]
 
+    def _folded(self, text: str) -> str:
+        """The text with fewer different words but the same ids."""
+        raw = text.encode()
+        # The first bytes of combining marks: a mark may join a small letter but not its capital.
+        return text if b"\xcc" in raw or b"\xcd" in raw else raw.translate(FOLDED).decode()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for a null or empty one."""
         if len(self.known) > self.remembered:
             self.older, self.known = self.known, {}
-        split = [WORDS.findall(t or "") for t in texts]
+        split = [WORDS.findall(self._folded(t) if t and self.folds else t or "") for t in texts]
         new = []
         for word in set().union(*split).difference(self.known):
             ids = self.older.get(word)
