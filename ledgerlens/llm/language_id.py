@@ -4,7 +4,7 @@ Each language has a tree of byte contexts, of no to three bytes. A byte is coded
 longest context in which training has seen it; each shorter step costs an escape.
 The language that codes a text in the fewest bits is its language. Statistics are
 frozen after training, so the cost of a byte depends on its context alone and
-one table per language holds them all.
+tables of the sequences seen hold them all.
 """
 
 from __future__ import annotations
@@ -17,68 +17,79 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-OTHER = 0  # the class of white space, digits, signs and rare bytes
+CONTEXT = 3  # bytes in the longest context
 
 
 @dataclass
 class ContextTrees:
-    """Code lengths in bits: ``costs[row, symbol, language]``, with the row of each three-byte context."""
+    """Code lengths in bits of all languages, for every context seen in training and every byte seen after it.
+
+    A sequence of a context and the byte after it is one number, its last byte lowest. The lists go by length of context.
+    """
 
     languages: list[str]
-    symbols: np.ndarray  # class of each byte
-    rows: np.ndarray  # row of each context of three symbols; unseen ones share that of their last two
-    costs: np.ndarray
+    sequences: list[np.ndarray]  # sorted
+    costs: list[np.ndarray]  # bits of a sequence's last byte, by language
+    contexts: list[np.ndarray]  # sorted
+    escapes: list[np.ndarray]  # bits of the step to the next shorter context, by language
 
     def code_lengths(self, text: bytes) -> np.ndarray:
         """Bits that each language needs for a lower-cased text."""
-        size, total = self.costs.shape[1], np.zeros(len(self.languages))
-        for at in range(0, len(text), 1 << 18):
-            part = self.symbols[np.frombuffer(text[max(0, at - 3) : at + (1 << 18)], np.uint8)]
-            if not at:
-                part = np.r_[np.zeros(3, part.dtype), part]
-            context = (part[:-3] * size + part[1:-2]) * size + part[2:-1]
-            total += self.costs.reshape(-1, len(self.languages))[self.rows[context] * size + part[3:]].sum(axis=0, dtype=np.float64)
+        total = np.zeros(len(self.languages))
+        for at in range(0, len(text), 1 << 16):
+            before = text[max(0, at - CONTEXT) : at].rjust(CONTEXT, b"\n")
+            left = np.sort(sequences(before + text[at : at + (1 << 16)]))  # sorted ones are found faster
+            for order in range(CONTEXT, -1, -1):
+                left = shortened(left, order)
+                place, seen = places(self.sequences[order], left)
+                total += self.costs[order][place[seen]].sum(axis=0, dtype=np.float64)
+                left = left[~seen]
+                place, seen = places(self.contexts[order], left >> np.uint32(8))
+                total += self.escapes[order][place[seen]].sum(axis=0, dtype=np.float64)
+            total += 8 * len(left)  # bytes that no language has
         return total
 
 
-def context_trees(samples: dict[str, list[str]], classes: int = 48) -> ContextTrees:
-    """Train one tree per language. The ``classes`` most common bytes of words are told apart."""
-    languages = sorted(samples)
-    if not languages:
-        return ContextTrees([], np.zeros(256, np.int32), np.zeros(classes**3, np.int32), np.zeros((1, classes, 0), np.float32))
-    texts = {k: " ".join(v).lower().encode("utf-8", "replace") for k, v in samples.items()}
-    common = sum((np.bincount(np.frombuffer(t, np.uint8), minlength=256) / max(1, len(t)) for t in texts.values()), np.zeros(256))
-    common[[b for b in range(128) if not chr(b).isalpha()]] = 0
-    symbols = np.full(256, OTHER, np.int32)
-    chosen = [b for b in np.argsort(-common, kind="stable")[: classes - 1] if common[b]]
-    symbols[chosen] = np.arange(1, len(chosen) + 1)
-    size = classes
-    counts = []
-    for language in languages:
-        s = symbols[np.frombuffer(b"\n\n\n" + texts[language], np.uint8)].astype(np.int64)
-        key, n = np.unique(((s[:-3] * size + s[1:-2]) * size + s[2:-1]) * size + s[3:], return_counts=True)
-        counts.append((key, n))
-    seen = np.unique(np.concatenate([key // size for key, _ in counts]))
-    rows = np.tile(np.arange(size * size, dtype=np.int32), size)
-    rows[seen] = size * size + np.arange(len(seen), dtype=np.int32)
-    costs = np.empty((size * size + len(seen), size, len(languages)), np.float32)
-    for i, (key, n) in enumerate(counts):
-        chance = np.full((1, size), 1 / size)
-        for order in range(4):
-            table = np.zeros((size**order if order < 3 else len(seen), size))
-            context = key // size % size**order if order < 3 else np.searchsorted(seen, key // size)
-            np.add.at(table, (context, key % size), n)
-            kinds, total = (table > 0).sum(axis=1, keepdims=True), table.sum(axis=1, keepdims=True)
-            shorter = chance[np.arange(len(table)) % len(chance)] if order < 3 else chance[seen % size**2]
-            # An unseen context passes on the shorter one's chances at no cost.
-            escape = np.where(total > 0, kinds / np.maximum(1, total + kinds), 1.0)
-            below = np.where(table > 0, table / np.maximum(1, total + kinds), escape * shorter)
-            if order == 3:
-                costs[size * size :, :, i] = -np.log2(below)
-            elif order == 2:
-                costs[: size * size, :, i] = -np.log2(below)
-            chance = below
-    return ContextTrees(languages, symbols, rows, costs)
+def sequences(text: bytes) -> np.ndarray:
+    """Each byte from the fourth on, with the three before it, as one number."""
+    b = np.frombuffer(text, np.uint8).astype(np.uint32)
+    return b[:-3] << np.uint32(24) | b[1:-2] << np.uint32(16) | b[2:-1] << np.uint32(8) | b[3:]
+
+
+def shortened(keys: np.ndarray, order: int) -> np.ndarray:
+    return keys & np.uint32((1 << (8 * (order + 1))) - 1)
+
+
+def places(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key stands in a sorted table, and whether it does."""
+    place = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return place, table[place] == keys
+
+
+def context_trees(samples: dict[str, list[str]]) -> ContextTrees:
+    """Train one tree per language on its texts."""
+    trees = ContextTrees(sorted(samples), [], [], [], [])
+    if not samples:
+        return trees
+    counts = [np.unique(sequences(b"\n" * CONTEXT + " ".join(samples[k]).lower().encode("utf-8", "replace")), return_counts=True) for k in trees.languages]
+    shorter = None
+    for order in range(CONTEXT + 1):
+        seen = np.unique(np.concatenate([shortened(keys, order) for keys, _ in counts]))
+        contexts, context = np.unique(seen >> np.uint32(8), return_inverse=True)
+        chances, escapes = np.empty((len(seen), len(counts))), np.empty((len(contexts), len(counts)))
+        for i, (keys, n) in enumerate(counts):
+            count = np.bincount(np.searchsorted(seen, shortened(keys, order)), n, len(seen))
+            total, kinds = np.bincount(context, count), np.bincount(context, count > 0)
+            # A context that this language lacks passes on the shorter one's chances at no cost.
+            escapes[:, i] = np.where(total > 0, kinds / np.maximum(1, total + kinds), 1)
+            below = shorter[np.searchsorted(trees.sequences[-1], shortened(seen, order - 1)), i] if order else 1 / 256
+            chances[:, i] = np.where(count > 0, count / np.maximum(1, total + kinds)[context], escapes[context, i] * below)
+        trees.sequences.append(seen)
+        trees.costs.append(-np.log2(chances).astype(np.float32))
+        trees.contexts.append(contexts)
+        trees.escapes.append(-np.log2(escapes).astype(np.float32))
+        shorter = chances
+    return trees
 
 
 def training_texts(docs: DataFrame, per_language: int = 300, longest: int = 20_000) -> dict[str, list[str]]:

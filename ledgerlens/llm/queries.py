@@ -90,7 +90,7 @@ def winnowed_likeness(spark: SparkSession, base: str) -> DataFrame:
     found = edited_likeness(read_table(spark, base, "documents"))
     return found.select(
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+        "fingerprint", "positions", "edited_fingerprint", "near_edited", "near_next",
     )
 
 

@@ -8,6 +8,8 @@ model that is sent to the executors is small.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,6 +28,19 @@ UP = np.cumprod(np.r_[np.uint64(1), np.full(LENGTH, STEP, np.uint64)])
 DOWN = np.cumprod(np.r_[np.uint64(1), np.full(LENGTH, pow(STEP, -1, 1 << 64), np.uint64)])
 
 
+WORD_BYTES = re.compile(rb"[0-9a-z\x80-\xff]+")
+
+
+def long_word_hash(word: bytes) -> np.uint64:
+    """The hash of a word of any length, from those of its slices."""
+    total, power = 0, 1
+    for at in range(0, len(word), LENGTH):
+        part = np.frombuffer(word[at : at + LENGTH], np.uint8).astype(np.uint64) + np.uint64(1)
+        total += int((part * UP[: len(part)]).sum()) * power
+        power = power * pow(STEP, LENGTH, 1 << 64) % (1 << 64)
+    return np.uint64(total % (1 << 64))
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of each word of a lower-cased text, in order.
 
@@ -37,11 +52,16 @@ def word_hashes(text: bytes) -> np.ndarray:
         inside = np.r_[False, WORD[part], False]
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[::2], edges[1::2]
-        if at + LENGTH < len(text):  # a word at the cut is left to the next part, unless it fills this one
-            if len(ends) and ends[-1] == len(part) and starts[-1] > 0:
-                at, starts, ends = at + int(starts[-1]), starts[:-1], ends[:-1]
-            else:
+        if at + LENGTH < len(text):
+            if not len(ends) or ends[-1] < len(part):
                 at += LENGTH
+            elif starts[-1] > 0:  # a word at the cut is left to the next part
+                at, starts, ends = at + int(starts[-1]), starts[:-1], ends[:-1]
+            else:  # a word that fills this part
+                word = WORD_BYTES.match(text, at)
+                found.append(np.array([long_word_hash(word[0])]))
+                at = word.end()
+                continue
         else:
             at = len(text)
         sums = np.r_[np.uint64(0), np.cumsum((part.astype(np.uint64) + np.uint64(1)) * UP[: len(part)])]
@@ -96,7 +116,7 @@ def toxicity_weights(labelled: DataFrame, most_rows: int = 10_000, longest: int
     usable = labelled.where(F.col("toxic").isNotNull() & F.length("text").between(1, longest)).select("doc_id", "toxic", "text")
     rows = usable.select("doc_id").count()
     share = min(1.0, most_rows / max(1, rows))
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = usable.where(F.xxhash64("doc_id") <= int(share * (2**64 - 1)) - 2**63 if share < 1 else F.lit(True))
 
     def make():
         return lambda rows: {"doc_id": rows["doc_id"], "toxic": rows["toxic"], "used": [np.unique(features(t)).astype("<i4").tobytes() for t in lowered(pa.array(rows["text"], pa.string()))]}

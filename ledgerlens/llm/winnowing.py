@@ -20,12 +20,11 @@ from .tables import map_rows
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def winnow(text: str, gram: int = 12, window: int = 53) -> tuple[np.ndarray, np.ndarray]:
+def winnow(text: str, gram: int = 8, window: int = 16) -> tuple[np.ndarray, np.ndarray]:
     """The kept 32-bit hashes of a text and the positions of their character runs.
 
-    A text shorter than a gram counts as one gram, and an empty one keeps nothing.
-    One with few grams is cut into eight windows or more: a smaller window keeps
-    all that a larger one does, so the guarantee holds and short texts compare well.
+    A text shorter than a gram counts as one gram, one with fewer grams than a window as
+    one window, and an empty one keeps nothing.
     """
     letters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     if not len(letters):
@@ -46,7 +45,7 @@ def winnow(text: str, gram: int = 12, window: int = 53) -> tuple[np.ndarray, np.
     hashes = hashes >> np.uint64(32)
     # With the position inverted below the hash, the smallest number is the rightmost smallest hash.
     lows = hashes << np.uint64(32) | (np.uint64(0xFFFFFFFF) - np.arange(len(hashes), dtype=np.uint64))
-    width, reach = min(window, max(1, len(hashes) // 8)), 1
+    width, reach = min(window, len(hashes)), 1
     while 2 * reach <= width:
         lows, reach = np.minimum(lows[:-reach], lows[reach:]), 2 * reach
     if width > reach:
@@ -62,7 +61,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return both / (len(a) + len(b) - both) if len(a) + len(b) else 1.0
 
 
-def document_fingerprints(docs: DataFrame, gram: int = 12, window: int = 53) -> DataFrame:
+def document_fingerprints(docs: DataFrame, gram: int = 8, window: int = 16) -> DataFrame:
     """``(doc_id, hashes, positions)`` for each row of ``docs(doc_id, text)``; a null text counts as empty."""
 
     def make():
@@ -103,14 +102,15 @@ def with_next(docs: DataFrame, parts: int) -> DataFrame:
     return placed.select("doc_id", "text", "at.*").where("part is not null")
 
 
-def edited_likeness(docs: DataFrame, gram: int = 12, window: int = 53, parts: int | None = None) -> DataFrame:
+def edited_likeness(docs: DataFrame, gram: int = 8, window: int = 16, parts: int | None = None) -> DataFrame:
     """Compare each document's fingerprint with that of an edited copy and of the next document.
 
     Takes ``docs(doc_id, text)``. The copy's last quarter, rounded down, is replaced by as
     many characters from the beginning of the document with the next higher
     ``doc_id``, or all of it if it is shorter; the first follows the last.
     Returns per row ``doc_id``, ``n_chars``, the ``edited`` text, the two fingerprints as
-    hexadecimal text, eight digits per kept hash, and the likenesses. A null text
+    hexadecimal text, eight digits per kept hash, the ``positions`` in the text of the first
+    one's hashes, and the likenesses. A null text
     counts as empty. Rows with equal ``doc_id`` follow each other; rows without one
     come first and never follow the last. An empty table gives no rows.
     """
@@ -122,14 +122,14 @@ def edited_likeness(docs: DataFrame, gram: int = 12, window: int = 53, parts: in
             for i in range(batch.num_rows):
                 doc_id, text, part, guest = (batch.column(c)[i].as_py() for c in range(4))
                 text = text or ""
-                marks = winnow(text, gram, window)[0]
+                marks, positions = winnow(text, gram, window)
                 if before and before[2] == part:
-                    last_id, last, _, last_marks = before
+                    last_id, last, _, last_marks, last_positions = before
                     tail = len(last) // 4
                     edited = last[: len(last) - tail] + text[:tail]
                     changed = winnow(edited, gram, window)[0]
-                    rows.append((last_id, len(last), edited, last_marks.astype(">u4").tobytes().hex(), changed.astype(">u4").tobytes().hex(), likeness(last_marks, changed), likeness(last_marks, marks)))
-                before = None if guest else (doc_id, text, part, marks)
+                    rows.append((last_id, len(last), edited, last_marks.astype(">u4").tobytes().hex(), changed.astype(">u4").tobytes().hex(), last_positions, likeness(last_marks, changed), likeness(last_marks, marks)))
+                before = None if guest else (doc_id, text, part, marks, positions)
                 if len(rows) == 500:
                     yield _compared(rows)
                     rows = []
@@ -139,10 +139,10 @@ def edited_likeness(docs: DataFrame, gram: int = 12, window: int = 53, parts: in
     return ordered.mapInArrow(compare, ", ".join(f"{n} {t}" for n, t in COMPARED))
 
 
-COMPARED = [("doc_id", "long"), ("n_chars", "long"), ("edited", "string"), ("fingerprint", "string"), ("edited_fingerprint", "string"), ("near_edited", "double"), ("near_next", "double")]
+COMPARED = [("doc_id", "long"), ("n_chars", "long"), ("edited", "string"), ("fingerprint", "string"), ("edited_fingerprint", "string"), ("positions", "array<long>"), ("near_edited", "double"), ("near_next", "double")]
 
 
 def _compared(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = {"long": pa.int64(), "string": pa.string(), "double": pa.float64()}
+    kinds = {"long": pa.int64(), "string": pa.string(), "double": pa.float64(), "array<long>": pa.list_(pa.int64())}
     columns = list(zip(*rows)) if rows else [[]] * len(COMPARED)
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, (_, k) in zip(columns, COMPARED)], names=[n for n, _ in COMPARED])

@@ -1,5 +1,7 @@
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -107,7 +109,7 @@ def slow_winnow(text, gram, window):
     """Positions kept by the definition, given the hashes of single grams."""
     grams = [text[i : i + gram] for i in range(max(1, len(text) - gram + 1))] if text else []
     values = [int(winnowing.winnow(g, gram, window)[0][0]) for g in grams]
-    window = min(window, max(1, len(grams) // 8))
+    window = min(window, max(1, len(grams)))
     kept = {min(range(i, i + window), key=lambda j: (values[j], -j)) for i in range(len(values) - window + 1)}
     return [(values[j], j) for j in sorted(kept)]
 
@@ -119,7 +121,7 @@ def test_winnowing_keeps_the_rightmost_smallest_hash():
             text = "".join(rng.choices(letters, k=size))
             hashes, positions = winnowing.winnow(text, 12, 53)
             assert list(zip(hashes.tolist(), positions.tolist())) == slow_winnow(text, 12, 53)
-    passage = "".join(rng.choices("abcdefgh ", k=64))
+    passage = "".join(rng.choices("abcdefgh ", k=23))
     for _ in range(20):  # any shared passage of gram + window - 1 characters is found
         a, b = ("".join(rng.choices("ijklmnop ", k=rng.randrange(900))) for _ in range(2))
         assert len(np.intersect1d(winnowing.winnow(a + passage + b)[0], winnowing.winnow(b + passage + a)[0]))
@@ -138,7 +140,12 @@ def test_edited_copies_take_from_the_next_document(spark):
             text, following = text or "", ordered[(at + 1) % len(ordered)][1] or ""
             tail, row = len(text) // 4, found[doc_id]
             assert (row.n_chars, row.edited) == (len(text), text[: len(text) - tail] + following[:tail])
-            assert row.near_next == winnowing.likeness(winnowing.winnow(text)[0], winnowing.winnow(following)[0])
+            marks, changed = set(slow_winnow(text, 8, 16)), {h for h, _ in slow_winnow(row.edited, 8, 16)}
+            assert [(int(row.fingerprint[8 * i : 8 * i + 8], 16), p) for i, p in enumerate(row.positions)] == sorted(marks, key=lambda m: m[1])
+            assert {int(row.edited_fingerprint[i : i + 8], 16) for i in range(0, len(row.edited_fingerprint), 8)} == changed
+            own, other = {h for h, _ in marks}, {h for h, _ in slow_winnow(following, 8, 16)}
+            assert row.near_edited == (len(own & changed) / len(own | changed) if own | changed else 1)
+            assert row.near_next == (len(own & other) / len(own | other) if own | other else 1)
     alone = winnowing.edited_likeness(docs.where(F.col("doc_id") == ids[0])).collect()
     assert [r.near_next for r in alone] == [1.0]
     assert winnowing.edited_likeness(docs.limit(0)).count() == 0
@@ -153,13 +160,36 @@ def test_languages_of_held_out_texts(spark, sf001):
     assert len(hits) > 200 and np.mean(hits) > 0.98
 
 
-def test_code_lengths_follow_the_context_tree():
-    trees = language_id.context_trees({"x": ["abab abab"], "y": ["zzz"]})
-    chances = 2.0 ** -trees.costs
-    assert (chances.sum(axis=1) < 1.0001).all() and (chances > 0).all()  # escapes may go to bytes already seen
-    text = ("abab " * 70_000).encode()  # longer than one slice
-    half = len(text) // 2
-    assert np.allclose(trees.code_lengths(text), 2 * trees.code_lengths(text[:half]), rtol=1e-3)
+def plain_code_length(training, text):
+    """Bits of a text by the definition: one table of counts per context, and an escape to each shorter one."""
+    counts = {}
+    padded = b"\n\n\n" + training
+    for i in range(3, len(padded)):
+        for order in range(4):
+            counts.setdefault(padded[i - order : i], Counter())[padded[i]] += 1
+    bits, padded = 0.0, b"\n\n\n" + text
+    for i in range(3, len(padded)):
+        for order in (3, 2, 1, 0):
+            after = counts.get(padded[i - order : i], {})
+            if padded[i] in after:
+                bits -= math.log2(after[padded[i]] / (sum(after.values()) + len(after)))
+                break
+            if after:
+                bits -= math.log2(len(after) / (sum(after.values()) + len(after)))
+        else:
+            bits += 8
+    return bits
+
+
+def test_code_lengths_equal_the_definition():
+    rng = random.Random(5)
+    letters = "abc é\n1?жи中"
+    samples = {name: ["".join(rng.choices(letters[i:], k=k)) for k in (1, 40, 400)] for i, name in enumerate("xyz")}
+    trees = language_id.context_trees(samples)
+    for text in ["", "a", "zz", "é中ж ", "".join(rng.choices(letters + "Qqß", k=3000)), "abab " * 20_000]:
+        raw = text.lower().encode()
+        plain = [plain_code_length(" ".join(samples[name]).lower().encode(), raw) for name in trees.languages]
+        assert np.allclose(trees.code_lengths(raw), plain, rtol=1e-5)
 
 
 def test_language_of_odd_texts(spark):
@@ -194,7 +224,39 @@ def test_word_hashes_do_not_depend_on_where_a_text_is_cut():
     words = [b"alpha", "é".encode(), b"b2"] * 30_000
     hashes = toxicity.word_hashes(b" ".join(words))
     assert len(hashes) == len(words) and len(set(hashes.tolist())) == 3
-    assert len(toxicity.word_hashes(b"x" * 200_000)) >= 1 and len(toxicity.word_hashes(b"")) == 0
+    assert len(toxicity.word_hashes(b"")) == 0
+    for size in (65_535, 65_536, 65_537, 200_000):  # a long word is one word wherever it stands
+        word = b"xy" * size
+        assert toxicity.word_hashes(b"a " + word + b" b").tolist() == [toxicity.word_hashes(w)[0] for w in (b"a", word, b"b")]
+        assert toxicity.word_hashes(word + b"z") != toxicity.word_hashes(word)
+
+
+def test_features_and_learning_equal_the_definition():
+    def number(*parts):
+        """The weight of a feature: its words' polynomial hashes, each times its factor, mixed."""
+        mixed = sum(f * sum((b + 1) * pow(toxicity.STEP, i, 1 << 64) for i, b in enumerate(w)) for f, w in parts) % (1 << 64)
+        return ((mixed ^ (mixed >> 29)) * toxicity.STEP % (1 << 64)) >> (64 - toxicity.HASH_BITS)
+
+    a, b, c, d = words = [b"one", "zwölf".encode(), b"3", b"one"]
+    plain = [number((1, w)) for w in words]
+    plain += [number((3, x), (5, y)) for x, y in ((a, b), (b, c), (c, d))] + [number((7, x), (11, y)) for x, y in ((a, c), (b, d))]
+    assert toxicity.features("one, zwölf 3 (one)".encode()).tolist() == plain
+
+    rng, model, z, n, bias = random.Random(3), toxicity.Ftrl(l1=0.5), Counter(), Counter(), 1 << toxicity.HASH_BITS
+
+    def weight(i):
+        l1 = 0 if i == bias else model.l1
+        return 0.0 if abs(z[i]) <= l1 else -math.copysign(abs(z[i]) - l1, z[i]) / ((model.beta + math.sqrt(n[i])) / model.alpha + model.l2)
+
+    for _ in range(300):
+        used, label = rng.sample(range(20), 5), rng.randrange(2)
+        model.learn(np.array(used), label)
+        weights = {i: weight(i) for i in [*used, bias]}
+        slope = 1 / (1 + math.exp(-sum(weights.values()))) - label
+        for i, w in weights.items():
+            z[i] += slope - (math.sqrt(n[i] + slope * slope) - math.sqrt(n[i])) / model.alpha * w
+            n[i] += slope * slope
+    assert np.allclose(model.weights(np.array([*range(20), bias])), [weight(i) for i in [*range(20), bias]])
 
 
 def test_main_text_of_new_layouts():
