@@ -9,9 +9,15 @@ table or JDBC read with the same columns works just as well.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.errors import PySparkTypeError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 S, D, L, DB, TS = T.StringType(), T.DateType(), T.LongType(), T.DoubleType(), T.TimestampType()
 I = T.IntegerType()
@@ -78,3 +84,45 @@ def read_source(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one source table with its declared schema, columns in declared order."""
     schema = SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(base, name)).select([f.name for f in schema.fields])
+
+
+def stored_drift(spark: SparkSession, base: str, names: list[str]) -> DataFrame:
+    """Where the stored files of some tables depart from the declared schemas.
+
+    One row per file, ``(table_name, file, missing, mistyped)``, with the places of declared columns
+    that the file lacks or holds with another type, from 1. Tasks read the files' footers, so
+    a table of many files takes no longer on the driver. A table without files has no row.
+    """
+    files = [(name, file) for name in names for file in read_source(spark, base, name).inputFiles()]
+    declared = {name: [(f.name, f.dataType) for f in SCHEMAS[name].fields] for name in names}
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                stored = stored_types(row["file"])
+                missing = [i for i, (name, _) in enumerate(declared[row["table_name"]], 1) if name not in stored]
+                mistyped = [i for i, (name, kind) in enumerate(declared[row["table_name"]], 1) if name in stored and stored[name] != kind]
+                rows.append({**row, "missing": missing, "mistyped": mistyped})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([
+                ("table_name", pa.string()), ("file", pa.string()), ("missing", pa.list_(pa.int32())), ("mistyped", pa.list_(pa.int32())),
+            ]))
+
+    listed = spark.createDataFrame(files, "table_name string, file string")
+    return listed.mapInArrow(compare, "table_name string, file string, missing array<int>, mistyped array<int>")
+
+
+def stored_types(uri: str) -> dict[str, T.DataType | None]:
+    """Spark's type of each column of a Parquet file; None for one that Spark has no type for."""
+    system, path = fs.FileSystem.from_uri(uri)
+    with system.open_input_file(path) as file:
+        parquet = pq.ParquetFile(file)
+        old_times = {parquet.schema.column(i).path for i in range(len(parquet.schema)) if parquet.schema.column(i).physical_type == "INT96"}
+        types: dict[str, T.DataType | None] = {}
+        for field in parquet.schema_arrow:
+            kind = field.type.value_type if pa.types.is_dictionary(field.type) else field.type
+            try:
+                types[field.name] = TS if field.name in old_times else from_arrow_type(kind, prefer_timestamp_ntz=True)
+            except PySparkTypeError:
+                types[field.name] = None
+    return types

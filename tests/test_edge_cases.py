@@ -152,6 +152,25 @@ def test_source_scan_reports_schema_drift(spark, sf0001):
     assert got["fees"] == ("", "")
 
 
+def test_source_scan_names_every_file_that_drifts(spark, sf0001):
+    from ledgerlens.plans.ledger_jobs import SOURCE_TABLES, source_scan
+    from ledgerlens.sources.tables import read_source
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in SOURCE_TABLES:
+        read_source(spark, sf0001, name).coalesce(1).write.parquet(os.path.join(base, f"{name}.parquet"))
+    fees = read_source(spark, sf0001, "fees").limit(5).coalesce(1)
+    folder = os.path.join(base, "fees.parquet")
+    before = set(os.listdir(folder))
+    fees.drop("loaded_at", "fee_id").write.mode("append").parquet(folder)
+    fees.withColumn("units", F.col("units").cast("string")).withColumn("extra", F.lit(1)).write.mode("append").parquet(folder)
+    fees.withColumn("units", F.lit(None).cast("decimal(9,2)")).drop("fee_id").write.mode("append").parquet(folder)
+    new = sorted(f for f in set(os.listdir(folder)) - before if f.endswith(".parquet") and not f.startswith("."))
+    got = {r.table_name: (r.missing_columns, r.mistyped_columns, r.drifting_files) for r in source_scan(spark, base).collect()}
+    assert got["fees"] == ("fee_id,loaded_at", "units", ",".join(new)) and len(new) == 3
+    assert {v for k, v in got.items() if k != "fees"} == {("", "", "")} and len(got) == len(SOURCE_TABLES)
+
+
 def test_kpi_ledger_replaces_the_stored_table(spark, sf0001):
     from ledgerlens.plans import ledger_jobs as LJ
 
