@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import names
 from ledgerlens.operators.levels import adding_up_baselines, best_runs
 from ledgerlens.operators.names import name_groups, similar_forms
 from ledgerlens.plans import ledger_jobs as LJ
@@ -35,6 +36,35 @@ def test_no_link_is_lost_against_all_pairs(spark, threshold):
     assert wanted or threshold == 1
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.6, 0.8])
+def test_no_link_is_lost_where_pieces_are_in_many_forms(spark, monkeypatch, threshold):
+    monkeypatch.setattr(names, "OFTEN", 4)
+    test_no_link_is_lost_against_all_pairs(spark, threshold)
+
+
+def _most_joined_rows(df):
+    """The most rows that a join in the plan of ``df`` gave when it last ran."""
+    most, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        nodes += [children.apply(i) for i in range(children.size())]
+        nodes += [node.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [node.plan()] if kind.endswith("QueryStageExec") else []
+        if "Join" in kind:
+            most = max(most, node.metrics().apply("numOutputRows").value())
+    return most
+
+
+def test_names_that_are_not_alike_are_left_out_where_they_meet(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("bdfgklmnrst") + rng.choice("aeiou") for _ in range(3))
+    forms = [f"{word()} {word()} hauling" for _ in range(3000)]
+    forms += [f + " inc" for f in forms[:500]]
+    found = similar_forms(spark.createDataFrame([(f,) for f in forms], "plain string"), 0.6)
+    assert len(found.collect()) >= 500
+    assert 500 <= _most_joined_rows(found) < 20 * len(forms)
+
+
 def test_names_without_letters_stay_alone(spark):
     rows = [("A-1 Haul", 1.0), ("a 1 haul", None), ("a 1 haul", None), ("-", 2.0), ("", None), (" ", 1.0), (None, 5.0), ("form", 1.0), ("ACME", 1.0)]
     found = name_groups(spark.createDataFrame(rows, "who string, x double"), "who", "x").collect()
